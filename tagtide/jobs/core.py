@@ -77,7 +77,10 @@ def top_hashtags(
     ranking = checkpoint(hashtags.top_hashtags(read_posts(spark, input_path), k)).frame
     if output_path:
         write_report(ranking, output_path, ["rank"])
-    as_list = hashtags.hashtag_list(ranking).first()[0]
+    leaders = sorted(ranking.collect())
+    for row in leaders:
+        log.info("%3d. %s: %d", *row)
+    as_list = ", ".join("null" if row.hashtag is None else row.hashtag for row in leaders)
     log.info("Most used hashtags: %s", as_list)
     return HashtagRanking(ranking, as_list)
 

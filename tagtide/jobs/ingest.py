@@ -1,37 +1,47 @@
 """Jobs that take posts in."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.operators.quality import ACCEPTED, LINE_STATUSES, check_lines
-from tagtide.plans.checkpoints import Measured, write_table
+from tagtide.plans.checkpoints import write_table
 from tagtide.schemas import POST_COLUMNS
 from tagtide.sources.archive import read_archive, reload_day, write_archive
 from tagtide.sources.filesystem import check_paths
-from tagtide.sources.posts import read_posts, write_parquet
+from tagtide.sources.posts import read_posts, stream_lines, write_parquet
+from tagtide.streaming.counts import daily_hashtag_counts
 
 log = logging.getLogger(__name__)
 
 
-def ingest_with_quarantine(lines: DataFrame, posts_path: str, quarantine_path: str) -> Measured:
-    """Save the usable lines as flat posts, and all others unchanged with their `status`, both as Parquet.
+@dataclass(frozen=True)
+class IngestReport:
+    """(line_id, file_name, status, id) of every line, and the number of lines per status."""
 
-    Takes (line_id, file_name, line) and parses each line once. Returns (line_id, file_name, status, id)
-    for every line, with the number of lines per status as metrics.
+    lines: DataFrame
+    counts: dict[str, int]
+
+
+def ingest_with_quarantine(spark: SparkSession, input_path: str, output_path: str, invalid_path: str) -> IngestReport:
+    """Save the usable lines of a collector's log as flat posts, and all others unchanged with their status.
+
+    The log is a Parquet table of (line_id, file_name, line), and both outputs are Parquet. Each line is parsed once.
     """
+    check_paths(spark, input_path, output_path, invalid_path)
     is_accepted = F.col("status") == ACCEPTED
-    statuses = check_lines(lines.select("line_id", "file_name", "line"))
+    statuses = check_lines(spark.read.parquet(input_path).select("line_id", "file_name", "line"))
     checked = write_table(
         statuses.withColumn("line", F.when(~is_accepted, F.col("line"))),
         **{status: F.count_if(F.col("status") == status) for status in LINE_STATUSES},
     )
-    write_parquet(checked.frame.where(is_accepted).select(POST_COLUMNS), posts_path)
-    write_parquet(checked.frame.where(~is_accepted).select("line_id", "file_name", "status", "line"), quarantine_path)
+    write_parquet(checked.frame.where(is_accepted).select(POST_COLUMNS), output_path)
+    write_parquet(checked.frame.where(~is_accepted).select("line_id", "file_name", "status", "line"), invalid_path)
     log.info("Lines per status: %s", checked.metrics)
-    return checked.select("line_id", "file_name", "status", "id")
+    return IngestReport(checked.frame.select("line_id", "file_name", "status", "id"), checked.metrics)
 
 
 def archive_posts(spark: SparkSession, input_path: str, output_path: str, day: date | str | None = None) -> DataFrame:
@@ -43,3 +53,11 @@ def archive_posts(spark: SparkSession, input_path: str, output_path: str, day: d
     else:
         reload_day(posts, output_path, day)
     return read_archive(spark, output_path)
+
+
+def count_new_files(spark: SparkSession, input_path: str, folder: str) -> DataFrame:
+    """Add the raw files that no earlier run has counted to the stored daily hashtag counts per country."""
+    check_paths(spark, input_path, folder)
+    job = daily_hashtag_counts(stream_lines(spark, input_path), folder)
+    job.catch_up()
+    return job.result()

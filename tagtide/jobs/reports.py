@@ -1,8 +1,11 @@
-"""Jobs that publish many reports in one run."""
+"""Reports beyond the standard two."""
+
+from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators import requests, weekly
+from tagtide.operators import requests, views, weekly
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.sources.csv_files import write_csv, write_report_per_value
 from tagtide.sources.filesystem import check_paths
@@ -28,3 +31,11 @@ def answer_country_requests(
     asked = spark.read.parquet(requests_path)
     write_csv(requests.invalid_requests(asked), invalid_path)
     return write_parquet(requests.country_counts_for_requests(read_posts(spark, input_path), asked), output_path)
+
+
+def answer_question(
+    spark: SparkSession, input_path: str, question: str, parameters: Mapping[str, Any] | Iterable[tuple[str, Any]] = ()
+) -> DataFrame:
+    """Answer SQL over flat posts and their topics."""
+    views.register_views(read_posts(spark, input_path))
+    return views.ask(spark, question, dict(parameters))

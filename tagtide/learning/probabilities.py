@@ -4,16 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import terms
+from tagtide.learning.features import common_terms, term_counter
 from tagtide.plans.checkpoints import checkpoint
 
 VOCABULARY_SIZE = 2**16
-MIN_POSTS_PER_TERM = 3
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,7 @@ class TopicProbabilityModel:
             raise ValueError("There is no post with a topic to learn from")
         stages = [
             StringIndexer(inputCol="topic", outputCol="label"),
-            CountVectorizer(
-                inputCol="terms",
-                outputCol="features",
-                vocabSize=vocabulary_size,
-                minDF=min(MIN_POSTS_PER_TERM, examples.rows),
-            ),
+            term_counter(common_terms(examples.frame, vocabulary_size)),
             LogisticRegression(
                 family="multinomial", regParam=penalty / examples.rows, standardization=False, maxIter=iterations
             ),
@@ -71,6 +66,6 @@ class TopicProbabilityModel:
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:
-    """Terms of the text, marked terms of the description, and one that all posts share so that none is empty."""
+    """The terms of the text, and those of the description with a mark that keeps them apart."""
     about_author = F.transform(terms("user_description"), lambda term: F.concat(F.lit("~"), term))
-    return posts.withColumn("terms", F.concat(terms("text"), about_author, F.lit(["*"])))
+    return posts.withColumn("terms", F.concat(terms("text"), about_author))

@@ -1 +1,73 @@
-"""Topics found in the text alone."""
+"""Topics found in the text alone, by online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tagtide.functions.text import terms
+from tagtide.learning.features import common_terms, term_counter
+from tagtide.plans.checkpoints import checkpoint
+from tagtide.plans.rows import on_all_cores
+
+TOPICS = 30
+VOCABULARY_SIZE = 4096
+WORDS_PER_NAME = 6
+
+_SEED = 7
+
+
+@dataclass(frozen=True)
+class TextTopicModel:
+    """A vocabulary, the topics over it, and each topic's likeliest words."""
+
+    counter: CountVectorizerModel
+    topics: LDAModel
+    names: list[str]
+
+    @classmethod
+    def train(
+        cls, posts: DataFrame, topics: int = TOPICS, vocabulary_size: int = VOCABULARY_SIZE, steps: int = 16
+    ) -> "TextTopicModel":
+        """Learn from the posts' texts, without hashtags, links and mentions.
+
+        Each step updates the topics from a fresh mini-batch, and together they come to two passes over the posts.
+        """
+        documents = checkpoint(on_all_cores(posts.select("text")).select(terms("text").alias("terms")))
+        if not documents.rows:
+            raise ValueError("There is no post to learn from")
+        vocabulary = common_terms(documents.frame, vocabulary_size)
+        counter = term_counter(vocabulary)
+        learner = LDA(k=topics, maxIter=steps, subsamplingRate=min(1, 2 / steps), learningOffset=1.0, seed=_SEED)
+        model = learner.fit(counter.transform(documents.frame))
+        names = [
+            " ".join(vocabulary[term] for term in topic.termIndices[: len(vocabulary)])
+            for topic in sorted(model.describeTopics(WORDS_PER_NAME).collect())
+        ]
+        return cls(counter, model, names)
+
+    def with_mix(self, posts: DataFrame) -> DataFrame:
+        """Add `topic_mix`, the shares of all topics, and the largest as `main_topic`, `main_share`, `topic_words`.
+
+        A post without a known word gets an even mix and no main topic.
+        """
+        inferred = self.topics.transform(self.counter.transform(posts.withColumn("terms", terms("text"))))
+        shares = F.col("shares")
+        main_share = F.nullif(F.array_max(shares), F.lit(0.0))
+        main_topic = (F.array_position(shares, main_share) - 1).cast("int")
+        even = F.array_repeat(F.lit(1 / len(self.names)), len(self.names))
+        return inferred.withColumn("shares", vector_to_array("topicDistribution")).select(
+            *posts.columns,
+            main_topic.alias("main_topic"),
+            main_share.alias("main_share"),
+            F.get(F.lit(self.names), main_topic).alias("topic_words"),
+            F.when(main_share.isNull(), even).otherwise(shares).alias("topic_mix"),
+        )
+
+
+def discover_text_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
+    """Learn topics from all posts and give each its mix: (id, main_topic, main_share, topic_words, topic_mix)."""
+    return TextTopicModel.train(posts, topics).with_mix(on_all_cores(posts.select("id", "text"))).drop("text")

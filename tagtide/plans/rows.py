@@ -9,6 +9,15 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(frame: DataFrame) -> DataFrame:
+    """Spread rows that come from fewer files than there are cores, ahead of heavy work on each row.
+
+    A large table has files enough, and is left where it is.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
+
+
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import parse_date
+from tagtide.jobs import reports
 from tagtide.operators import engagement, hashtags, topics, trends, views
 from tagtide.plans.checkpoints import scratch_folder
 from tagtide.queries import sql_parts as sql
-from tagtide.queries.inputs import table
+from tagtide.queries.inputs import table, table_path
 from tagtide.sources.posts import write_parquet
 
 QUESTION_START, QUESTION_END = "01/02/2024", "01/29/2024"
@@ -137,9 +138,8 @@ TOPIC_COVERAGE_CURVE_SQL = f"""
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's share of the posts in a date range, asked in SQL."""
-    views.register_views(table(spark, data_dir, "posts"))
     dates = {"start": parse_date(QUESTION_START), "end": parse_date(QUESTION_END)}
-    return views.ask(spark, views.TOPIC_SHARES_QUESTION, dates)
+    return reports.answer_question(spark, table_path(data_dir, "posts"), views.TOPIC_SHARES_QUESTION, dates)
 
 
 SQL_OVER_VIEWS_SQL = f"""

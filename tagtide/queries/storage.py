@@ -7,7 +7,7 @@ from tagtide.jobs import ingest
 from tagtide.operators import posts, quality, schema_profile
 from tagtide.plans.checkpoints import scratch_folder
 from tagtide.queries import sql_parts as sql
-from tagtide.queries.inputs import WEEK_START, as_json_files, table
+from tagtide.queries.inputs import WEEK_START, as_json_files, table, table_path
 from tagtide.schemas import POST_COLUMNS, TOPIC_POST, TOPIC_POST_COLUMNS
 from tagtide.sources.csv_files import read_csv, write_csv
 from tagtide.sources.post_store import PostStore
@@ -65,9 +65,8 @@ RAW_SCHEMA_PROFILE_SQL = f"""
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw line's status after the usable ones are saved as posts and the others set aside."""
-    folder = scratch_folder(spark, "ingest")
-    lines = table(spark, data_dir, "post_lines")
-    return ingest.ingest_with_quarantine(lines, f"{folder}/posts.parquet", f"{folder}/quarantine.parquet").frame
+    lines, folder = table_path(data_dir, "post_lines"), scratch_folder(spark, "ingest")
+    return ingest.ingest_with_quarantine(spark, lines, f"{folder}/posts.parquet", f"{folder}/quarantine.parquet").lines
 
 
 INGEST_WITH_QUARANTINE_SQL = f"""

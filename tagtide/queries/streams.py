@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.classifier.model import WordModel
+from tagtide.jobs import ingest
 from tagtide.operators.topics import topic_list
 from tagtide.plans.checkpoints import checkpoint, scratch_folder
 from tagtide.plans.joins import lookup
@@ -15,7 +16,7 @@ from tagtide.queries.storage import FLATTEN_NESTED_POSTS_SQL
 from tagtide.sources.post_store import PostStore
 from tagtide.streaming import activity, counts, posts, rankings
 from tagtide.streaming.job import StreamJob
-from tagtide.streaming.replay import Replay, with_batch
+from tagtide.streaming.replay import BATCHES, Replay, with_batch
 
 
 def _in_stored_order(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -41,11 +42,11 @@ def incremental_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     folder = scratch_folder(spark, "incremental")
     replay = Replay(lookup(lines, runs, "file_name"), folder, as_lines=True)
-    job = counts.daily_hashtag_counts(replay.stream, f"{folder}/job")
-    while replay.remaining:
-        replay.deliver()
-        job.catch_up()
-    return job.result()
+    for _ in range(BATCHES):
+        if replay.remaining:
+            replay.deliver()
+        stored = ingest.count_new_files(spark, replay.inbox, f"{folder}/job")
+    return stored
 
 
 INCREMENTAL_HASHTAG_COUNTS_SQL = f"""

@@ -9,6 +9,9 @@ from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 from tagtide.functions.times import day_of, parse_date, post_time
 from tagtide.plans.rows import with_costly_column
 from tagtide.schemas import POST, POST_COLUMNS
+from tagtide.sources.filesystem import Files
+
+_MARKER = "_POSTS_BY_DAY"
 
 ARCHIVED_POST = StructType([*POST, StructField("post_time", TimestampType()), StructField("post_day", DateType())])
 
@@ -18,6 +21,11 @@ def write_archive(posts: DataFrame, path: str) -> None:
     _write(_dated(posts), path, "static")
 
 
+def is_archive(spark: SparkSession, path: str) -> bool:
+    """Whether a folder was written by this module."""
+    return Files(spark).exists(f"{path}/{_MARKER}")
+
+
 def reload_day(posts: DataFrame, path: str, day: date | str) -> None:
     """Replace one day of the archive with that day's rows of `posts`, leaving the other days untouched.
 
@@ -40,3 +48,5 @@ def _write(posts: DataFrame, path: str, overwrite_mode: str) -> None:
     # Rebalancing gathers each day into few files, yet splits a busy day among tasks.
     writer = posts.hint("rebalance", "post_day").write.partitionBy("post_day")
     writer.option("partitionOverwriteMode", overwrite_mode).parquet(path, mode="overwrite")
+    if not is_archive(posts.sparkSession, path):
+        Files(posts.sparkSession).publish_text(f"{path}/{_MARKER}", "")

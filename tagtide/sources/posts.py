@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.schemas import POST
+from tagtide.sources.archive import is_archive, read_archive
 
 FORMATS = ("json", "parquet")
 
@@ -18,7 +19,9 @@ def format_of(path: str) -> str:
 
 
 def read_posts(spark: SparkSession, path: str, schema: StructType = POST) -> DataFrame:
-    """Read flat posts: Parquet if the path ends in .parquet, otherwise JSON Lines."""
+    """Read flat posts from an archive by day, from Parquet if the path ends in .parquet, or else from JSON Lines."""
+    if is_archive(spark, path):
+        return read_archive(spark, path)
     is_parquet = path.rstrip("/").endswith(".parquet")
     return spark.read.schema(schema).format("parquet" if is_parquet else "json").load(path)
 
@@ -29,8 +32,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Like `read_lines`, for files that keep arriving. No file is passed over for being old."""
-    reader = spark.readStream.options(**{"maxFileAge": "36500d", **options})
+    """Like `read_lines`, for files that keep arriving in a folder or below. None is passed over for being old."""
+    reader = spark.readStream.options(**{"recursiveFileLookup": "true", "maxFileAge": "36500d", **options})
     return reader.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 

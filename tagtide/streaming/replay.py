@@ -29,15 +29,15 @@ class Replay:
     def __init__(self, rows: DataFrame, folder: str, as_lines: bool = False):
         spark = rows.sparkSession
         self._files = Files(spark)
-        self._inbox = f"{folder}/inbox"
-        self._files.make_folder(self._inbox)
+        self.inbox = f"{folder}/inbox"
+        self._files.make_folder(self.inbox)
         if as_lines:
             rows.select("line", "batch").write.partitionBy("batch").text(f"{folder}/staged")
-            self.stream = stream_lines(spark, self._inbox, recursiveFileLookup="true")
+            self.stream = stream_lines(spark, self.inbox)
         else:
             rows.write.partitionBy("batch").parquet(f"{folder}/staged")
             reader = spark.readStream.schema(rows.drop("batch").schema).option("recursiveFileLookup", "true")
-            self.stream = reader.parquet(self._inbox)
+            self.stream = reader.parquet(self.inbox)
         staged = self._files.matches(f"{folder}/staged/batch=*")
         self._waiting = sorted((int(path.rpartition("=")[2]), path) for path in staged)
 
@@ -49,7 +49,7 @@ class Replay:
     def deliver(self) -> None:
         """Move the next batch into the inbox."""
         number, path = self._waiting.pop(0)
-        self._files.move(path, f"{self._inbox}/batch-{number}")
+        self._files.move(path, f"{self.inbox}/batch-{number}")
 
     def run(self, define_job: Callable[[DataFrame], StreamJob]) -> DataFrame:
         """Feed all batches to a job, which is stopped and set up anew before the last. Returns its result."""
