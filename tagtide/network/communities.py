@@ -74,7 +74,7 @@ def _modularity(links: Measured, singletons: Measured, volume: int) -> float:
 
 
 def _sweep(links: Measured, nodes: Measured, volume: int) -> Measured:
-    """Move all nodes at once. Moves only go to larger communities, so that two nodes cannot swap places."""
+    """Move all nodes at once. One whose best move is to a smaller community waits, so no two swap places."""
     sizes = nodes.bounding(nodes.frame.groupBy("leader").agg(F.sum("strength").alias("size")))
     placed = checkpoint(lookup(nodes.frame, sizes, "leader"))
     targets = placed.bounding(placed.frame.selectExpr("node AS neighbor", "leader AS target", "size AS target_size"))
@@ -88,9 +88,6 @@ def _sweep(links: Measured, nodes: Measured, volume: int) -> Measured:
     stays = F.col("target") == F.col("leader")
     others = F.col("target_size") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") * (others / volume)
-    return checkpoint(
-        lookup(pulls, placed, "node")
-        .where("(target_size, target) >= (size, leader)")
-        .groupBy("node", "strength")
-        .agg(F.max(F.struct(gain, stays, "target"))["target"].alias("leader"))
-    )
+    outcome = F.expr("if((target_size, target) > (size, leader), target, leader)").alias("outcome")
+    best = F.max(F.struct(gain, stays, "target", outcome))["outcome"]
+    return checkpoint(lookup(pulls, placed, "node").groupBy("node", "strength").agg(best.alias("leader")))

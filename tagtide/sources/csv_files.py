@@ -41,4 +41,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     # Spark turns an unquoted empty field into the null marker, and every field equal to the marker into
     # null. A marker drawn afresh is in no file, so that no string, empty or not, is mistaken for null.
     options = {"multiLine": "true", "nullValue": uuid.uuid4().hex, **_DIALECT}
+    # Left at its default, this option makes the parser swallow NUL characters in quoted fields.
+    options["charToEscapeQuoteEscaping"] = '"'
     return spark.read.schema(schema).options(**options).csv(path)

@@ -17,11 +17,11 @@ from tagtide.sources.post_store import POST_UPDATE
 from tests.building import at
 
 # The last two sort differently by code point and by UTF-16 unit.
-TAGS = ["sun", None, "", "Sun", "it's", "null", "é", "é", "a,b", 'say "hi"', " pad ", "ｚ", "𝐳"]
+TAGS = ["sun", None, "", "Sun", "it's", "null", "é", "e\u0301", "a,b", 'say "hi"', " pad ", "ｚ", "𝐳"]
 RARE_TAGS = [f"tag{number}" for number in range(40)]
 COUNTRIES = [None, "", "NA", "AA", "AA", "AA", "aa"]
 RARE_COUNTRIES = [f"C{number}" for number in range(40)]
-WORDS = ["rain", "Rain", "wind,", "#sun", "a#b", "ok", "😀😀", "😀😀😀", "x y", "ＡＢＣ", "\\n\\", '"q"', "&amp;"]
+WORDS = ["rain", "Rain", "wind,", "#sun", "a#b", "ok", "😀😀", "😀😀😀", "x\u00a0y", "ＡＢＣ", "\\n\\", '"q"', "&amp;"]
 GAPS = [" ", " ", " ", "\t", "\r\n", "\n", "\r", "\x0b", "  "]
 TIMES = [
     None,
