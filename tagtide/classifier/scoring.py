@@ -16,7 +16,7 @@ from tagtide.functions.text import TEXT_COLUMNS, words
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.joins import lookup
 from tagtide.plans.matrix import WeightMatrix
-from tagtide.plans.rows import with_row_key
+from tagtide.plans.rows import on_all_cores, with_row_key
 
 # Up to this many topics are tested for in an expression; more are joined.
 _MAX_LISTED_TOPICS = 1000
@@ -85,7 +85,7 @@ def predict_held_out(topic_posts: DataFrame, model: WordModel, own_label_if_unma
 
 def predict_rows(posts: DataFrame, weights: WeightMatrix, keep: Sequence[str]) -> DataFrame:
     """Score each row alone: (*keep, predicted_label, confidence), both null if no word matches."""
-    rows = with_row_key(posts.select(*keep, *TEXT_COLUMNS))
+    rows = with_row_key(on_all_cores(posts.select(*keep, *TEXT_COLUMNS)))
     row_words = rows.select("row_key", *keep, F.explode_outer(words()).alias("word"))
     best = weights.heaviest_by(row_words, ["row_key", *keep])
     return best.selectExpr(*keep, "best_column AS predicted_label", "best_sum AS confidence")

@@ -15,7 +15,8 @@ _OPTIONS = {
 
 def is_blank(line: str = "line") -> Column:
     """Whether a line is empty or only ASCII white space."""
-    return ~F.col(line).rlike(r"\S")
+    text = F.col(line)
+    return ~text.startswith("{") & ~text.rlike(r"\S")
 
 
 def raw_post(line: str = "line") -> Column:
@@ -32,7 +33,7 @@ def raw_post(line: str = "line") -> Column:
     parsed = F.from_json(envelope, _ENVELOPE, _OPTIONS)
 
     def whole_post(result: Column) -> Column:
-        is_one_object = result["closed"] & (F.size(result["posts"]) == 1) & F.col(line).rlike(r"\A\s*+\{")
+        is_one_object = result["closed"] & (F.size(result["posts"]) == 1)
         is_well_formed = result["flagged"].isNull() | F.try_parse_json(envelope).isNotNull()
         return F.when(is_one_object & is_well_formed, result["posts"][0])
 

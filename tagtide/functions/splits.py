@@ -6,16 +6,13 @@ from pyspark.sql import functions as F
 BUCKETS = 10
 TRAINING_BUCKETS = 7
 
+_ID_HASH = "bigint(hash(bigint(id)))"
 _LOWEST_HASH = -(2**31)
 
 
-def _id_hash() -> Column:
-    return F.hash(F.col("id").cast("long")).cast("long")
-
-
 def id_bucket(buckets: int = BUCKETS) -> Column:
     """The bucket of a post's id, from 0; null for a null id."""
-    return F.when(F.col("id").isNotNull(), (F.abs(_id_hash()) % buckets).cast("int"))
+    return F.expr(f"if(id IS NULL, NULL, int(abs({_ID_HASH}) % {buckets:d}))")
 
 
 def is_training(training_buckets: int = TRAINING_BUCKETS, buckets: int = BUCKETS) -> Column:
@@ -24,4 +21,4 @@ def is_training(training_buckets: int = TRAINING_BUCKETS, buckets: int = BUCKETS
     Posts without an id always train, since a prediction could not be attached to them. So does
     the one hash that has no 32-bit absolute value, as it does in splits made with 32-bit arithmetic.
     """
-    return F.col("id").isNull() | (id_bucket(buckets) < training_buckets) | (_id_hash() == _LOWEST_HASH)
+    return F.expr(f"id IS NULL OR {_ID_HASH} = {_LOWEST_HASH}") | (id_bucket(buckets) < training_buckets)

@@ -23,12 +23,6 @@ def words(min_length: int = MIN_WORD_LENGTH) -> Column:
     return F.regexp_extract_all(_lower_text(*TEXT_COLUMNS), F.lit(rf"\S{{{min_length:d},}}"), 0)
 
 
-def words_without_hashtags(min_length: int = MIN_WORD_LENGTH) -> Column:
-    """Like `words`, without those that contain '#' and so could give a post's topic away."""
-    whole_word = rf"(?<!\S)[^\s#]{{{min_length:d},}}+(?!#)"
-    return F.regexp_extract_all(_lower_text(*TEXT_COLUMNS), F.lit(whole_word), 0)
-
-
 def terms(*columns: str) -> Column:
     """The distinct runs of letters and digits in some text columns, without hashtags, links and mentions."""
     prose = F.regexp_replace(_lower_text(*columns), _MARKUP, " ")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagtide.operators.quality import ACCEPTED, LINE_STATUSES, check_lines
 from tagtide.plans.checkpoints import write_table
-from tagtide.schemas import POST_COLUMNS
+from tagtide.schemas import POST_COLUMNS, POST_LINE
 from tagtide.sources.archive import read_archive, reload_day, write_archive
 from tagtide.sources.filesystem import check_paths
 from tagtide.sources.posts import read_posts, stream_lines, write_parquet
@@ -33,7 +33,7 @@ def ingest_with_quarantine(spark: SparkSession, input_path: str, output_path: st
     """
     check_paths(spark, input_path, output_path, invalid_path)
     is_accepted = F.col("status") == ACCEPTED
-    statuses = check_lines(spark.read.parquet(input_path).select("line_id", "file_name", "line"))
+    statuses = check_lines(spark.read.schema(POST_LINE).parquet(input_path).drop("received_at"))
     checked = write_table(
         statuses.withColumn("line", F.when(~is_accepted, F.col("line"))),
         **{status: F.count_if(F.col("status") == status) for status in LINE_STATUSES},
@@ -57,7 +57,7 @@ def archive_posts(spark: SparkSession, input_path: str, output_path: str, day: d
 
 def count_new_files(spark: SparkSession, input_path: str, folder: str) -> DataFrame:
     """Add the raw files that no earlier run has counted to the stored daily hashtag counts per country."""
-    check_paths(spark, input_path, folder)
+    check_paths(spark, input_path, folder, replacing=False)
     job = daily_hashtag_counts(stream_lines(spark, input_path), folder)
     job.catch_up()
     return job.result()

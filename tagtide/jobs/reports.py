@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.operators import requests, views, weekly
 from tagtide.plans.checkpoints import checkpoint
+from tagtide.schemas import REPORT_REQUEST
 from tagtide.sources.csv_files import write_csv, write_report_per_value
 from tagtide.sources.filesystem import check_paths
 from tagtide.sources.posts import read_posts, write_parquet
@@ -28,7 +29,7 @@ def answer_country_requests(
     """Count posts per country for a Parquet table of date-range requests, and set the invalid ones aside as CSV."""
     for source in (input_path, requests_path):
         check_paths(spark, source, output_path, invalid_path)
-    asked = spark.read.parquet(requests_path)
+    asked = spark.read.schema(REPORT_REQUEST).parquet(requests_path)
     write_csv(requests.invalid_requests(asked), invalid_path)
     return write_parquet(requests.country_counts_for_requests(read_posts(spark, input_path), asked), output_path)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import ratio, total
 from tagtide.functions.times import parse_date
-from tagtide.operators.countries import daily_country_counts, fill_days
+from tagtide.operators.countries import daily_country_counts
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.joins import lookup
 
@@ -15,8 +15,10 @@ from tagtide.plans.joins import lookup
 WEEKLY_DECAY = 0.7
 # At this many posts a day, a country's own last week counts as much as the smooth estimate.
 CREDIBLE_DAILY_POSTS = 400
+# A day counts for at most this many times its country's median day, plus a few posts for small countries.
+SPIKE_FACTOR, SPIKE_ALLOWANCE = 3, 5
 # The worldwide growth from week to week is trusted only within these limits.
-GROWTH_LIMITS = (0.9, 1.1)
+LEAST_GROWTH, MOST_GROWTH = 0.9, 1.1
 
 
 def forecast_country_volume(posts: DataFrame, first_day: date | str) -> DataFrame:
@@ -25,34 +27,40 @@ def forecast_country_volume(posts: DataFrame, first_day: date | str) -> DataFram
     The smooth estimate is the country's recent share of all posts times the worldwide count of a week
     before, which averages out the noise of small countries. The busier a country is, the more its own
     count of a week before takes over. Both are scaled by the median worldwide growth per week.
+    Spikes, such as a flood of copies, are not expected to come back.
     """
     first_day = parse_date(first_day)
     last_day = first_day + timedelta(days=6)
-    day, count = F.col("post_day"), F.col("count")
+    day, count, usual = F.col("post_day"), F.col("count"), F.col("usual")
     is_past = day < first_day
-    recency = F.pow(F.lit(WEEKLY_DECAY), F.datediff(F.lit(first_day), day) / 7)
-    daily = checkpoint(daily_country_counts(posts).where(day <= last_day), recent=total(count * recency, is_past))
-    history = daily.frame.where(is_past)
-
-    share = ratio(F.sum(count * recency), F.lit(daily.metrics["recent"]))
-    shares = checkpoint(history.groupBy("country_code").agg(share.alias("share")))
+    ceiling = SPIKE_FACTOR * F.median(F.when(is_past, count)).over(Window.partitionBy("country_code")) + SPIKE_ALLOWANCE
+    recent = usual * F.pow(F.lit(WEEKLY_DECAY), F.datediff(F.lit(first_day), day) / 7)
+    # `usual` is what is learned from, and is null on the days to forecast.
+    daily = checkpoint(
+        daily_country_counts(posts).where(day <= last_day).withColumn("usual", F.when(is_past, F.least(count, ceiling))),
+        recent=total(recent),
+    )
 
     week_before = Window.orderBy(F.unix_date(day)).rangeBetween(-7, -7)
-    worldwide = history.groupBy("post_day").agg(F.sum(count).alias("world_count"))
+    worldwide = daily.frame.where(is_past).groupBy(F.date_add(day, 7).alias("post_day")).agg(F.sum(usual).alias("world"))
     world = checkpoint(
-        worldwide.withColumn("growth", F.col("world_count") / F.sum("world_count").over(week_before)),
-        growth=F.median("growth"),
+        worldwide.withColumn("growth", F.col("world") / F.sum("world").over(week_before)), growth=F.median("growth")
     )
-    growth = min(max(world.metrics["growth"] or 1.0, GROWTH_LIMITS[0]), GROWTH_LIMITS[1])
+    growth = min(max(world.metrics["growth"] or 1.0, LEAST_GROWTH), MOST_GROWTH)
 
-    days = (
-        fill_days(daily.frame, first_day - timedelta(days=7), last_day)
-        .withColumn("own_count", F.lag(count, 7).over(Window.partitionBy("country_code").orderBy(day)))
-        .where(~is_past)
+    countries = daily.frame.groupBy("country_code").agg(
+        F.sum(recent).alias("recent"),
+        F.map_from_entries(F.collect_list(F.struct(day, F.struct(count, usual)))).alias("by_day"),
     )
-    days = lookup(days, shares, "country_code")
-    days = lookup(days, world.select(F.date_add(day, 7).alias("post_day"), "world_count"), "post_day", "left")
-    smooth = F.col("share") * F.coalesce("world_count", F.lit(0))
+    week = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    days = lookup(countries.where(F.col("recent").isNotNull()).withColumn("post_day", week), world, "post_day", "left")
+
+    smooth = ratio("recent", F.lit(daily.metrics["recent"])) * F.coalesce("world", F.lit(0))
+    own = F.coalesce(F.try_element_at("by_day", F.date_sub(day, 7))["usual"], F.lit(0))
     credibility = smooth / (smooth + CREDIBLE_DAILY_POSTS)
-    forecast = growth * (credibility * F.col("own_count") + (1 - credibility) * smooth)
-    return days.select("country_code", "post_day", count.alias("actual"), forecast.alias("forecast"))
+    return days.select(
+        "country_code",
+        day,
+        F.coalesce(F.try_element_at("by_day", day)["count"], F.lit(0)).alias("actual"),
+        F.bround(growth * (credibility * own + (1 - credibility) * smooth), 6).alias("forecast"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.classifier.labels import with_label, with_topic_name
 from tagtide.functions.numbers import total
 from tagtide.functions.splits import is_training
-from tagtide.functions.text import TEXT_COLUMNS, words_without_hashtags
+from tagtide.functions.text import TEXT_COLUMNS, words
 from tagtide.plans.checkpoints import Measured, checkpoint
 from tagtide.plans.joins import lookup
 from tagtide.plans.matrix import WeightMatrix
@@ -34,7 +34,8 @@ def naive_bayes_topics(topic_posts: DataFrame) -> DataFrame:
 
 
 def _words(posts: DataFrame, *columns: str) -> DataFrame:
-    return posts.select(*columns, F.explode(F.array_append(words_without_hashtags(), _PRIOR_WORD)).alias("word"))
+    occurrences = posts.select(*columns, F.explode(F.array_append(words(), _PRIOR_WORD)).alias("word"))
+    return occurrences.where(~F.col("word").contains("#"))
 
 
 def _train(posts: DataFrame) -> tuple[Measured, WeightMatrix]:

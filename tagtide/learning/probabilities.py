@@ -4,14 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import terms
-from tagtide.learning.features import common_terms, term_counter
+from tagtide.learning.features import common_terms
 from tagtide.plans.checkpoints import checkpoint
+from tagtide.plans.rows import one_task_per_core
 
 VOCABULARY_SIZE = 2**16
 
@@ -39,12 +40,12 @@ class TopicProbabilityModel:
             raise ValueError("There is no post with a topic to learn from")
         stages = [
             StringIndexer(inputCol="topic", outputCol="label"),
-            term_counter(common_terms(examples.frame, vocabulary_size)),
+            CountVectorizerModel.from_vocabulary(common_terms(examples.frame, vocabulary_size), "terms", "features"),
             LogisticRegression(
                 family="multinomial", regParam=penalty / examples.rows, standardization=False, maxIter=iterations
             ),
         ]
-        return cls(Pipeline(stages=stages).fit(examples.frame))
+        return cls(Pipeline(stages=stages).fit(one_task_per_core(examples.frame)))
 
     @classmethod
     def load(cls, path: str) -> "TopicProbabilityModel":

@@ -5,18 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.tags import tag_set
 from tagtide.functions.text import TEXT_COLUMNS, terms
 from tagtide.functions.times import parse_date
+from tagtide.learning.features import count_tags_with_terms
 from tagtide.operators.hashtags import rank_hashtags
 from tagtide.operators.posts import timed_posts
 from tagtide.plans.checkpoints import Measured, checkpoint
 from tagtide.plans.joins import lookup
-from tagtide.plans.ranking import top_k_per_group
-from tagtide.plans.rows import with_row_key
+from tagtide.plans.rows import on_all_cores, with_row_key
 
 SUGGESTIONS = 5
 
+_COLUMNS = ["id", "hashtags", "country_code", *TEXT_COLUMNS]
 # A cue that every post has.
 _ANY_POST = ""
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
@@ -27,7 +27,8 @@ def suggest_hashtags(posts: DataFrame, first_test_day: date | str, k: int = SUGG
     """Learn from tagged posts before a day, and suggest tags for those from then on: (id, hashtags, suggestions)."""
     tagged = timed_posts(posts.where(F.exists("hashtags", lambda tag: tag.isNotNull())))
     is_earlier = F.col("post_day") < parse_date(first_test_day)
-    return apply_rules(tagged.where(~is_earlier), learn_rules(tagged.where(is_earlier), k), k)
+    earlier, later = (on_all_cores(tagged.where(side).select(_COLUMNS)) for side in (is_earlier, ~is_earlier))
+    return apply_rules(later, learn_rules(earlier, k), k)
 
 
 def learn_rules(
@@ -39,48 +40,37 @@ def learn_rules(
     damped as if the cue had `caution` more posts. It needs two posts and `min_gain`. The most common tags
     also get votes on every post, so that there is always something to suggest.
     """
-    # With a null tag and a cue on every post, one pass counts pairs, cues, tags and posts.
-    sightings = posts.select(F.array_append(tag_set(), None).alias("tags"), _cues().alias("cues"))
-    count, is_any_post, is_any_tag = F.col("count"), F.col("cue") == _ANY_POST, F.col("hashtag").isNull()
-    counts = checkpoint(
-        sightings.select("tags", F.explode("cues").alias("cue"))
-        .select("cue", F.explode("tags").alias("hashtag"))
-        .groupBy("cue", "hashtag")
-        .count()
-        .where((count > 1) | is_any_post),
-        posts=F.max(count),
-    )
+    count, is_any_term, is_any_tag = F.col("count"), F.col("term").isNull(), F.col("hashtag").isNull()
+    counts = checkpoint(count_tags_with_terms(posts, _cues()).where((count > 1) | is_any_term), posts=F.max(count))
+    totals = checkpoint(counts.frame.where(is_any_term != is_any_tag))
     share = count / (counts.metrics["posts"] or 1)
-    tags = counts.where(is_any_post & ~is_any_tag)
-    pairs = counts.frame.where(~is_any_post & ~is_any_tag)
-    pairs = lookup(pairs, counts.where(is_any_tag).select("cue", count.alias("cue_posts")), "cue")
-    pairs = lookup(pairs, tags.select("hashtag", share.alias("share")), "hashtag")
+    pairs = lookup(counts.frame, totals.select("term", count.alias("term_posts")), "term")
+    pairs = lookup(pairs, totals.select("hashtag", share.alias("share")), "hashtag")
 
-    gain = (count - F.col("cue_posts") * F.col("share")) / (F.col("cue_posts") + caution)
-    learned = pairs.select("cue", "hashtag", gain.alias("gain")).where(F.col("gain") >= min_gain)
-    fallback = rank_hashtags(tags.frame, [], fallback_tags).select(F.lit(_ANY_POST), "hashtag", share)
-    votes = F.ceil(F.col("gain") * _VOTES_PER_UNIT).alias("votes")
-    return checkpoint(learned.union(fallback).select("cue", "hashtag", votes))
+    gain = (count - F.col("term_posts") * F.col("share")) / (F.col("term_posts") + caution)
+    learned = pairs.select("term", "hashtag", gain.alias("gain")).where(F.col("gain") >= min_gain)
+    common = rank_hashtags(totals.frame.where(is_any_term), [], fallback_tags)
+    rules = learned.union(common.select(F.lit(_ANY_POST), "hashtag", share))
+    votes = F.ceil(F.col("gain") * _VOTES_PER_UNIT)
+    return checkpoint(rules.select(F.col("term").alias("cue"), "hashtag", votes.alias("votes")))
 
 
 def apply_rules(posts: DataFrame, rules: Measured, k: int = SUGGESTIONS) -> DataFrame:
     """Each post's `k` tags with most votes, best first. Its own hashtags are only passed through."""
     post = ["row_key", "id", "hashtags"]
-    rows = with_row_key(posts.select("id", "hashtags", "country_code", *TEXT_COLUMNS))
-    votes = (
-        lookup(rows.select(*post, F.explode(_cues()).alias("cue")), rules, "cue", "left")
+    cue = F.explode(F.array_append(_cues(), _ANY_POST)).alias("cue")
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "hashtag")))["hashtag"]
+    return (
+        lookup(with_row_key(posts.select(_COLUMNS)).select(*post, cue), rules, "cue", "left")
+        .where(F.col("hashtag").isNotNull() | (F.col("cue") == _ANY_POST))
+        .repartition("row_key")
         .groupBy(*post, "hashtag")
         .agg(F.sum("votes").alias("votes"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "hashtag")))["hashtag"]
-    return (
-        top_k_per_group(votes, ["row_key"], [F.desc("votes"), "hashtag"], k)
         .groupBy(post)
-        .agg(F.array_compact(in_order).alias("suggestions"))
+        .agg(F.array_compact(F.slice(in_order, 1, k)).alias("suggestions"))
         .drop("row_key")
     )
 
 
 def _cues() -> Column:
-    country = F.concat_ws(":", F.lit("@country"), "country_code")
-    return F.concat(terms(*TEXT_COLUMNS), F.array(country, F.lit(_ANY_POST)))
+    return F.array_append(terms(*TEXT_COLUMNS), F.concat_ws(":", F.lit("@country"), "country_code"))

@@ -1,73 +1,162 @@
-"""Topics found in the text alone, by online latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""Topics found in the text alone. A topic is a distribution over terms, and a post is a mix of topics.
 
+The model (Hofmann, 1999) is fitted by expectation-maximization. A pass leaves the posts where they are: each
+task shares out their terms among the topics, and only a table of terms by topics is shuffled and summed.
+Topics start from anchor terms (Arora et al., 2013) instead of from noise, so a few passes are enough.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import terms
-from tagtide.learning.features import common_terms, term_counter
+from tagtide.learning.features import common_terms
 from tagtide.plans.checkpoints import checkpoint
-from tagtide.plans.rows import on_all_cores
+from tagtide.plans.rows import on_all_cores, one_task_per_core, send_with_tasks
 
 TOPICS = 30
-VOCABULARY_SIZE = 4096
+VOCABULARY_SIZE = 8192
 WORDS_PER_NAME = 6
 
-_SEED = 7
+_ANCHOR_CANDIDATES = 512
+_MIX_STEPS = 5
+_MIX_PRIOR = 0.05
+_TERM_PRIOR = 0.01
+
+send_with_tasks(__name__)
 
 
 @dataclass(frozen=True)
 class TextTopicModel:
-    """A vocabulary, the topics over it, and each topic's likeliest words."""
+    """The most common terms, and their probabilities with a row per term and a column per topic."""
 
-    counter: CountVectorizerModel
-    topics: LDAModel
-    names: list[str]
+    vocabulary: list[str]
+    probabilities: np.ndarray
 
     @classmethod
     def train(
-        cls, posts: DataFrame, topics: int = TOPICS, vocabulary_size: int = VOCABULARY_SIZE, steps: int = 16
+        cls, posts: DataFrame, topics: int = TOPICS, vocabulary_size: int = VOCABULARY_SIZE, passes: int = 3
     ) -> "TextTopicModel":
-        """Learn from the posts' texts, without hashtags, links and mentions.
+        """Learn from the texts of all posts, without hashtags, links and mentions."""
+        documents = checkpoint(on_all_cores(posts.select("text")).select(terms("text").alias("terms"))).frame
+        vocabulary = common_terms(documents, vocabulary_size)
+        candidates = vocabulary[:_ANCHOR_CANDIDATES]
+        seeds = _seed_topics(_sum_over(documents, partial(_co_occurrences, candidates)), topics)
+        # The rarer terms start out undecided, and take after the company they keep.
+        probabilities = np.vstack([seeds, np.ones((len(vocabulary) - len(candidates), seeds.shape[1]))])
+        for _ in range(passes):
+            counts = _sum_over(documents, partial(_topic_counts, vocabulary, probabilities)) + _TERM_PRIOR
+            probabilities = counts / counts.sum(axis=0)
+        return cls(vocabulary, probabilities)
 
-        Each step updates the topics from a fresh mini-batch, and together they come to two passes over the posts.
-        """
-        documents = checkpoint(on_all_cores(posts.select("text")).select(terms("text").alias("terms")))
-        if not documents.rows:
-            raise ValueError("There is no post to learn from")
-        vocabulary = common_terms(documents.frame, vocabulary_size)
-        counter = term_counter(vocabulary)
-        learner = LDA(k=topics, maxIter=steps, subsamplingRate=min(1, 2 / steps), learningOffset=1.0, seed=_SEED)
-        model = learner.fit(counter.transform(documents.frame))
-        names = [
-            " ".join(vocabulary[term] for term in topic.termIndices[: len(vocabulary)])
-            for topic in sorted(model.describeTopics(WORDS_PER_NAME).collect())
-        ]
-        return cls(counter, model, names)
+    @property
+    def names(self) -> list[str]:
+        """Each topic's likeliest terms."""
+        likeliest = np.argsort(-self.probabilities, axis=0, kind="stable")[:WORDS_PER_NAME]
+        return [" ".join(self.vocabulary[term] for term in topic) for topic in likeliest.T]
 
     def with_mix(self, posts: DataFrame) -> DataFrame:
         """Add `topic_mix`, the shares of all topics, and the largest as `main_topic`, `main_share`, `topic_words`.
 
-        A post without a known word gets an even mix and no main topic.
+        A post without a known term gets an even mix and no main topic.
         """
-        inferred = self.topics.transform(self.counter.transform(posts.withColumn("terms", terms("text"))))
-        shares = F.col("shares")
-        main_share = F.nullif(F.array_max(shares), F.lit(0.0))
-        main_topic = (F.array_position(shares, main_share) - 1).cast("int")
-        even = F.array_repeat(F.lit(1 / len(self.names)), len(self.names))
-        return inferred.withColumn("shares", vector_to_array("topicDistribution")).select(
+        share_out = partial(_share_out, self.vocabulary, self.probabilities)
+        mix = F.arrow_udf(lambda documents: _as_lists(share_out(documents)[-1]), "ARRAY<DOUBLE>")
+        largest = F.array_max("topic_mix")
+        main_share = F.when(largest > F.array_min("topic_mix"), largest)
+        main_topic = (F.array_position("topic_mix", main_share) - 1).cast("int")
+        return posts.withColumn("topic_mix", mix(terms("text"))).select(
             *posts.columns,
             main_topic.alias("main_topic"),
             main_share.alias("main_share"),
             F.get(F.lit(self.names), main_topic).alias("topic_words"),
-            F.when(main_share.isNull(), even).otherwise(shares).alias("topic_mix"),
+            "topic_mix",
         )
 
 
 def discover_text_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Learn topics from all posts and give each its mix: (id, main_topic, main_share, topic_words, topic_mix)."""
     return TextTopicModel.train(posts, topics).with_mix(on_all_cores(posts.select("id", "text"))).drop("text")
+
+
+def _sum_over(documents: DataFrame, matrix_of: Callable[[pa.ListArray], np.ndarray]) -> np.ndarray:
+    """Add up a matrix of fixed shape over all batches of documents: first within tasks, then row by row."""
+    zeros = matrix_of(pa.array([], pa.list_(pa.string())))
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrix = sum(matrix_of(batch["terms"]) for batch in batches)
+        if np.ndim(matrix):
+            yield pa.record_batch({"row": np.arange(len(matrix)), "values": _as_lists(matrix)})
+
+    sums = (
+        one_task_per_core(documents)
+        .mapInArrow(task_sums, "row BIGINT, values ARRAY<DOUBLE>")
+        .groupBy("row")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
+    )
+    values = sums.toArrow().sort_by("row")["values"].combine_chunks().flatten().to_numpy()
+    return values.reshape(zeros.shape) if len(values) else zeros
+
+
+def _occurrences(vocabulary: list[str], documents: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the term number of every occurrence of a known term."""
+    numbers = pc.index_in(documents.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
+    return pc.list_parent_indices(documents).to_numpy()[numbers >= 0], numbers[numbers >= 0]
+
+
+def _co_occurrences(vocabulary: list[str], documents: pa.ListArray) -> np.ndarray:
+    """How often two terms share a document, with long documents weighing no more per term than short ones."""
+    present = np.zeros((len(documents), len(vocabulary)), np.float32)
+    present[_occurrences(vocabulary, documents)] = 1
+    return (present.T @ (present / present.sum(axis=1, keepdims=True).clip(min=1))).astype(float)
+
+
+def _seed_topics(together: np.ndarray, topics: int) -> np.ndarray:
+    """Pick, one by one, the term whose company the earlier picks explain least. That company is a topic."""
+    totals = together.sum(axis=0) + _TERM_PRIOR
+    by_chance = np.outer(totals, totals) / totals.sum()
+    surprise = (together - by_chance) / np.sqrt(by_chance + 1)
+    anchors = []
+    for _ in range(min(topics, len(together))):
+        np.fill_diagonal(surprise, 0)
+        surprise[:, anchors] = 0
+        unexplained = (surprise**2).sum(axis=1)
+        unexplained[anchors] = -1
+        anchors.append(unexplained.argmax())
+        direction = surprise[anchors[-1]] / (np.sqrt(unexplained.max()) or 1)
+        surprise -= np.outer(surprise @ direction, direction)
+    seeds = ((together - by_chance).clip(min=0) + _TERM_PRIOR * by_chance)[:, anchors]
+    return seeds / seeds.sum(axis=0)
+
+
+def _share_out(vocabulary: list[str], probabilities: np.ndarray, documents: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """The term numbers of all occurrences, each topic's share of each of them, and each document's mix."""
+    owners, numbers = _occurrences(vocabulary, documents)
+    likelihoods = probabilities.T.take(numbers, axis=1)
+    mixes = np.ones((len(likelihoods), len(documents)))
+    for _ in range(_MIX_STEPS):
+        shares = likelihoods * mixes.take(owners, axis=1)
+        shares /= shares.sum(axis=0)
+        mixes = _add_by(owners, shares, len(documents)) + _MIX_PRIOR
+    return numbers, shares, (mixes / mixes.sum(axis=0)).T
+
+
+def _topic_counts(vocabulary: list[str], probabilities: np.ndarray, documents: pa.ListArray) -> np.ndarray:
+    numbers, shares, _ = _share_out(vocabulary, probabilities, documents)
+    return _add_by(numbers, shares, len(vocabulary)).T
+
+
+def _add_by(groups: np.ndarray, shares: np.ndarray, group_count: int) -> np.ndarray:
+    return np.array([np.bincount(groups, topic, group_count) for topic in shares], float)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))

@@ -10,7 +10,7 @@ from tagtide.network.tag_sets import members, tag_sets
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.joins import Lookups
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 5
 
 
 def hashtag_centrality(posts: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -21,35 +21,49 @@ def hashtag_centrality(posts: DataFrame, damping: float = 0.85, tolerance: float
     """
     if not 0 <= damping < 1 or tolerance < 1e-9:
         raise ValueError("The damping must lie in [0, 1) and the tolerance be at least 1e-9")
-    memberships = members(tag_sets(posts, min_size=2))
-    strengths = memberships.groupBy("hashtag").agg(F.sum(F.col("weight") * (F.col("set_size") - 1)).alias("strength"))
-    # Scores are scaled to a mean of 1 until the end.
-    state = checkpoint(strengths.withColumns(dict.fromkeys(("guess", "last_guess", "score"), F.lit(1.0))))
-    by_tag = Lookups(memberships.drop("set_size"), "hashtag")
-
-    # If no tag's residual exceeds a fraction of its base score, no score is off by more than that fraction.
-    worst_error = F.max(F.abs(F.col("score") - F.col("last_guess"))) / (1 - damping)
-    boosts = _chebyshev_boosts(damping)
+    sets = tag_sets(posts, min_size=2)
+    strength = F.col("strength")
+    state = checkpoint(
+        members(sets).groupBy("hashtag").agg(F.sum(F.col("weight") * (F.col("set_size") - 1)).alias("strength")),
+        mean_strength=F.avg(strength),
+    )
+    # Scores are scaled to a mean of 1 until the end. On an undirected graph they are close to the strengths.
+    start = 1 - damping + damping * strength / F.lit(state.metrics["mean_strength"])
+    state = checkpoint(state.frame.withColumns(dict.fromkeys(("guess", "last_guess", "score"), start)))
+    by_tag = Lookups(members(sets).drop("set_size"), "hashtag")
+
+    boosts, rate = _chebyshev_boosts(damping), 0.0
     while state.rows:
         for boost in islice(boosts, _STEPS_PER_CHECKPOINT):
             state = state.bounding(_step(by_tag.join(state), damping, boost))
-        state = checkpoint(state.frame, worst_error=worst_error)
-        if state.metrics["worst_error"] <= tolerance:
+        residual = F.abs(F.col("score") - F.col("last_guess")) / (1 - damping) / (1 + rate * strength)
+        state = checkpoint(state.frame, residual=F.max(residual), lowest_rate=F.min(F.col("score") / strength))
+        if _is_within(tolerance, rate, **state.metrics):
             break
-    return state.frame.select("hashtag", "strength", (F.col("score") / state.rows).alias("score"))
+        rate = max(state.metrics["lowest_rate"], 0.0)
+    return state.frame.select("hashtag", strength, (F.col("score") / state.rows).alias("score"))
+
+
+def _is_within(tolerance: float, rate: float, residual: float, lowest_rate: float) -> bool:
+    """Whether every score is certain to be within the tolerance.
+
+    The walk leaves the vector of strengths unchanged. So if no tag misses its equation by more than
+    residual * (1 - damping) * (1 + rate * strength), none is off by more than residual * (true score +
+    rate * strength), and `lowest_rate`, the least score per strength, turns that into a relative error.
+    """
+    return lowest_rate > 0 and residual * (1 + (1 + tolerance) * rate / lowest_rate) <= tolerance
 
 
 def _step(scored_members: DataFrame, damping: float, boost: float) -> DataFrame:
     """Apply the PageRank equation to the guess, giving `score`, and extrapolate the next guess from it."""
     payment = F.col("guess") / F.col("strength")
     income = F.col("weight") * (F.sum(payment).over(Window.partitionBy("set_key")) - payment)
+    next_guess = f"last_guess + {boost!r}D * (score - last_guess)"
     return (
         scored_members.withColumn("income", income)
         .groupBy("hashtag", "strength", "guess", "last_guess")
         .agg((1 - damping + damping * F.sum("income")).alias("score"))
-        .selectExpr(
-            "hashtag", "strength", f"last_guess + {boost!r}D * (score - last_guess) AS guess", "guess AS last_guess", "score"
-        )
+        .selectExpr("hashtag", "strength", f"{next_guess} AS guess", "guess AS last_guess", "score")
     )
 
 

@@ -9,14 +9,12 @@ from tagtide.network.tag_sets import linked_pairs, members, tag_sets
 from tagtide.plans.checkpoints import Measured, checkpoint, write_table
 from tagtide.plans.joins import lookup
 
-_SWEEPS_PER_LEVEL = 2
-
 
 def hashtag_communities(posts: DataFrame, min_rows: int = 2, min_gain: float = 0.02) -> DataFrame:
     """Every tag that is ever posted with another: (hashtag, community, community_size, strength).
 
-    A community is named after its most strongly linked tag. Nodes move to the neighboring community that
-    raises modularity most, and communities then become the nodes of the next level, until a level adds
+    A community is named after its most strongly linked tag. Nodes move twice to the neighboring community
+    that raises modularity most, and communities then become the nodes of the next level, until a level adds
     less than `min_gain` to the modularity.
     """
     links = _summed(_links(tag_sets(posts, min_size=2), min_rows))
@@ -24,9 +22,7 @@ def hashtag_communities(posts: DataFrame, min_rows: int = 2, min_gain: float = 0
     nodes = _singletons(links)
     layers, modularity = [], _modularity(links, nodes, volume)
     while True:
-        for _ in range(_SWEEPS_PER_LEVEL):
-            nodes = _sweep(links, nodes, volume)
-        layer = nodes
+        layer = _sweep(links, _with_sizes(_sweep(links, nodes, volume)), volume)
         links = _summed(contract(links.frame, layer))
         nodes = _singletons(links)
         gain = _modularity(links, nodes, volume) - modularity
@@ -64,8 +60,9 @@ def _summed(links: DataFrame) -> Measured:
 
 
 def _singletons(links: Measured) -> Measured:
-    """Every node in a community of its own: (node, strength, leader)."""
-    nodes = links.frame.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("leader", F.col("node"))
+    """Every node in a community of its own: (node, strength, leader, size)."""
+    strengths = links.frame.groupBy("node").agg(F.sum("weight").alias("strength"))
+    nodes = strengths.selectExpr("*", "node AS leader", "strength AS size")
     return checkpoint(nodes, squares=total(F.col("strength") ** 2))
 
 
@@ -73,10 +70,14 @@ def _modularity(links: Measured, singletons: Measured, volume: int) -> float:
     return links.metrics["inside"] / volume - singletons.metrics["squares"] / volume**2
 
 
-def _sweep(links: Measured, nodes: Measured, volume: int) -> Measured:
-    """Move all nodes at once. One whose best move is to a smaller community waits, so no two swap places."""
+def _with_sizes(nodes: Measured) -> Measured:
+    """Add `size`, the summed strength of each node's community."""
     sizes = nodes.bounding(nodes.frame.groupBy("leader").agg(F.sum("strength").alias("size")))
-    placed = checkpoint(lookup(nodes.frame, sizes, "leader"))
+    return checkpoint(lookup(nodes.frame, sizes, "leader"))
+
+
+def _sweep(links: Measured, placed: Measured, volume: int) -> Measured:
+    """Move all nodes at once. One whose best move is to a smaller community waits, so no two swap places."""
     targets = placed.bounding(placed.frame.selectExpr("node AS neighbor", "leader AS target", "size AS target_size"))
     pulls = (
         lookup(links.frame.where("node != neighbor"), targets, "neighbor")

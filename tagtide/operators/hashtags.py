@@ -52,12 +52,8 @@ def hashtag_occurrences(posts: DataFrame) -> DataFrame:
 def hashtag_counts(posts: DataFrame) -> DataFrame:
     """Every tag's occurrences, the rows that hold it, and the distinct post ids among them."""
     # The list is followed by its distinct tags, so that one pass counts both occurrences and rows.
-    lists = posts.select(
-        "id",
-        F.size("hashtags").alias("length"),
-        F.concat("hashtags", F.array_distinct("hashtags")).alias("tags"),
-    )
-    entries = lists.select("id", "length", F.posexplode("tags").alias("place", "hashtag"))
+    tags = F.concat("hashtags", F.array_distinct("hashtags"))
+    entries = posts.select("id", F.size("hashtags").alias("length"), F.posexplode(tags).alias("place", "hashtag"))
     is_occurrence = F.col("place") < F.col("length")
     return entries.groupBy("hashtag").agg(
         F.count_if(is_occurrence).alias("count"),

@@ -1,8 +1,17 @@
 """The fields and types that raw JSON lines really hold."""
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.plans.rows import send_with_tasks
+
+_KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+
+send_with_tasks(__name__)
+
 
 def raw_schema_profile(lines: DataFrame) -> DataFrame:
     """For every `path` and `kind` of value at any depth: the lines that have one, and the first file that does.
@@ -12,8 +21,9 @@ def raw_schema_profile(lines: DataFrame) -> DataFrame:
 
     Nearly all lines have one of a few shapes, so they are counted by shape before shapes are taken apart.
     """
+    shape = F.arrow_udf(_shapes, "STRING")("line")
     shapes = (
-        lines.select(_shape("line").alias("shape"), F.struct("received_at", "line_id", "file_name").alias("arrival"))
+        lines.select(shape.alias("shape"), F.struct("received_at", "line_id", "file_name").alias("arrival"))
         .groupBy("shape")
         .agg(F.count("*").alias("lines"), F.min("arrival").alias("arrival"))
     )
@@ -25,38 +35,34 @@ def raw_schema_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _shape(line: str) -> Column:
-    """The distinct paths and kinds of a line as JSON text. No built-in walks a document of unknown depth."""
-
-    # Self-contained, so that executors need not have this package installed.
-    def shapes_of(lines):
-        import json
-        from functools import cache
-
-        kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-        def refuse(constant):
-            raise ValueError(f"{constant} is not JSON")
-
-        decode = json.JSONDecoder(parse_int=float, parse_constant=refuse).decode
+def _shapes(lines: pa.Array) -> pa.Array:
+    """The distinct paths and kinds of each line as JSON text. No built-in walks a document of unknown depth."""
+    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+    described, shapes = {}, []
+    for line in lines.to_pylist():
+        try:
+            fields = _fields(decoder.decode(line or ""))
+        except (ValueError, RecursionError):
+            fields = frozenset()
+        if fields not in described:
+            described[fields] = json.dumps([{"path": path, "kind": kind} for path, kind in sorted(fields)])
+        shapes.append(described[fields])
+    return pa.array(shapes, pa.string())
 
-        @cache
-        def describe(fields):
-            return json.dumps([{"path": path, "kind": kind} for path, kind in sorted(fields)])
 
-        def shape_of(text):
-            try:
-                document = decode(text)
-            except (ValueError, TypeError, RecursionError):
-                return None
-            values = list(document.items()) if type(document) is dict else []
-            for path, value in values:
-                if type(value) is dict:
-                    values += [(f"{path}.{name}", member) for name, member in value.items()]
-                elif type(value) is list:
-                    values += [(f"{path}[]", element) for element in value]
-            return describe(frozenset([(path, kinds[type(value)]) for path, value in values]))
+def _fields(document: object) -> frozenset[tuple[str, str]]:
+    waiting = list(document.items()) if isinstance(document, dict) else []
+    found = []
+    while waiting:
+        path, value = waiting.pop()
+        kind = _KINDS[type(value)]
+        found.append((path, kind))
+        if kind == "object":
+            waiting += [(f"{path}.{name}", member) for name, member in value.items()]
+        elif kind == "array":
+            waiting += [(f"{path}[]", element) for element in value]
+    return frozenset(found)
 
-        return lines.map(shape_of)
 
-    return F.pandas_udf(shapes_of, "string")(line)
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

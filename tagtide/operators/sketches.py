@@ -12,7 +12,7 @@ from tagtide.plans.joins import lookup
 # 2^14 registers: at most 16 KiB a sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
 # The rank of a percentile is off by at most one in this many rows.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 10_000
 
 
 def frequent_hashtags(posts: DataFrame, one_in: int = 1000) -> DataFrame:

@@ -1,5 +1,8 @@
-"""Helpers for working row by row."""
+"""Helpers for work that is done row by row, and for how it is divided among tasks."""
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,16 @@ def on_all_cores(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
 
 
+def one_task_per_core(frame: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, ahead of a pass in which every task emits a model-sized result."""
+    return frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+
+
+def send_with_tasks(module: str) -> None:
+    """Have a module's functions travel with the tasks that call them, so executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

@@ -2,9 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide import schemas
 from tagtide.plans.checkpoints import scratch_folder
 from tagtide.sources.posts import write_json, write_lines
 
+TABLES = {
+    "posts": schemas.POST,
+    "topic_posts": schemas.TOPIC_POST,
+    "raw_posts": schemas.NESTED_POST,
+    "post_lines": schemas.POST_LINE,
+    "post_updates": schemas.POST_UPDATE,
+    "report_requests": schemas.REPORT_REQUEST,
+}
+
 RANGE_START, RANGE_END = "12/28/2023", "01/31/2024"
 WEEK_START = "01/08/2024"
 FIRST_TEST_DAY = "01/29/2024"
@@ -17,7 +27,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def as_json_files(spark: SparkSession, data_dir: str, name: str) -> str:

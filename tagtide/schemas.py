@@ -1,6 +1,6 @@
 """Declared schemas. Nothing is inferred, so no input is scanned twice and sparse files keep their types."""
 
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 
 def _flat_post(subject: StructField) -> StructType:
@@ -21,19 +21,32 @@ def _flat_post(subject: StructField) -> StructType:
 
 POST = _flat_post(StructField("hashtags", ArrayType(StringType())))
 TOPIC_POST = _flat_post(StructField("topic", StringType()))
+POST_UPDATE = StructType(
+    [
+        StructField("update_id", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("is_deleted", BooleanType()),
+        *POST,
+    ]
+)
 
 POST_COLUMNS = POST.fieldNames()
 TOPIC_POST_COLUMNS = TOPIC_POST.fieldNames()
 
-# The members of a collector's nested post that are read. Hashtag entries are variants,
-# so that one entry of an unexpected shape does not take the rest of the list with it.
-RAW_POST = """
+# The members of a collector's nested post that are read.
+_NESTED_POST = """
     id BIGINT, text STRING, created_at STRING,
     place STRUCT<country_code: STRING>,
-    entities STRUCT<hashtags: ARRAY<VARIANT>>,
+    entities STRUCT<hashtags: ARRAY<{hashtag}>>,
     user STRUCT<description: STRING>,
     retweet_count BIGINT, reply_count BIGINT, quoted_status_id BIGINT
 """
+NESTED_POST = _NESTED_POST.format(hashtag="STRUCT<text: STRING>")
+# In JSON, hashtag entries are read as variants, so that one of an unexpected shape does not take the list with it.
+RAW_POST = _NESTED_POST.format(hashtag="VARIANT")
+
+POST_LINE = "line_id BIGINT, file_name STRING, received_at TIMESTAMP, line STRING"
+REPORT_REQUEST = "request_id BIGINT, start_date STRING, end_date STRING"
 
 HASHTAG_RANKING = "rank INT, hashtag STRING, count BIGINT"
 PREDICTION = "id BIGINT, text STRING, topic STRING, user_description STRING, label INT, prediction INT"

@@ -31,6 +31,14 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
+    def holds_only_spark_output(self, path: str) -> bool:
+        """Whether a path is a folder with nothing but part files, partition folders and hidden files in it."""
+        system, location = self._locate(path)
+        if not system.getFileStatus(location).isDirectory():
+            return False
+        written = system.globStatus(self._path_class(location, "{part-*,*=*,_*,.*}"))
+        return len(written or []) == len(system.listStatus(location))
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)
@@ -73,8 +81,12 @@ class Files:
         return facts
 
 
-def check_paths(spark: SparkSession, input_path: str, *output_paths: str) -> None:
-    """Refuse a missing input, and outputs whose replacement would touch the input or each other."""
+def check_paths(spark: SparkSession, input_path: str, *output_paths: str, replacing: bool = True) -> None:
+    """Refuse a missing input, and outputs that overlap it or each other.
+
+    An output that is to be replaced must not exist yet or look like an earlier output, so that a
+    mistyped path cannot cost anyone their files.
+    """
     if not input_path or not all(output_paths):
         raise ValueError("A path is missing")
     files = Files(spark)
@@ -86,4 +98,6 @@ def check_paths(spark: SparkSession, input_path: str, *output_paths: str) -> Non
             shorter, longer = sorted((output.rstrip("/") + "/", other.rstrip("/") + "/"), key=len)
             if longer.startswith(shorter):
                 raise ValueError(f"The output {output} overlaps {other}")
+        if replacing and files.exists(output) and not files.holds_only_spark_output(output):
+            raise ValueError(f"{output} is not the output of an earlier run, so it will not be replaced")
         taken.append(output)

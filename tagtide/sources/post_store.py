@@ -1,22 +1,12 @@
 """A stored table of posts into which later deliveries are merged."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
 from tagtide.operators.updates import apply_updates, latest_updates
 from tagtide.plans.checkpoints import measure
-from tagtide.schemas import POST, POST_COLUMNS
+from tagtide.schemas import POST, POST_COLUMNS, POST_UPDATE
 from tagtide.sources.versioned import VersionedTable
 
-POST_UPDATE = StructType(
-    [
-        StructField("update_id", LongType()),
-        StructField("received_at", TimestampType()),
-        StructField("is_deleted", BooleanType()),
-        *POST,
-    ]
-)
-
 
 class PostStore:
     """The posts as first loaded, and beside them the latest update of every id that has had one.

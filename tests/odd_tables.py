@@ -12,8 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tagtide.schemas import POST, TOPIC_POST
-from tagtide.sources.post_store import POST_UPDATE
+from tagtide.schemas import POST, POST_UPDATE, TOPIC_POST
 from tests.building import at
 
 # The last two sort differently by code point and by UTF-16 unit.

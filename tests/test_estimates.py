@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.learning.clusters import cluster_countries
-from tagtide.learning.embeddings import hashtag_embeddings
+from tagtide.learning.embeddings import hashtag_embeddings, similar_hashtags
 from tagtide.learning.forecast import forecast_country_volume
 from tagtide.learning.probabilities import TopicProbabilityModel
 from tagtide.learning.suggestions import suggest_hashtags
 from tagtide.learning.text_topics import discover_text_topics
 from tagtide.queries import estimates
 from tagtide.queries import sql_parts as sql
-from tests.building import at, posts, topic_posts
+from tests.building import at, frame, posts, topic_posts
 from tests.comparing import assert_rows, duckdb_over, rows_of
 
 
@@ -142,6 +142,13 @@ def test_the_forecast_does_not_look_ahead(spark):
     assert_rows(informed.agg(F.count("*"), F.sum("actual")), [(7, 2)])
 
 
+def test_a_flood_of_copies_is_not_forecast_to_come_back(spark):
+    days = [{"country_code": code, "created_at": at(f"2024-01-{day}")} for code in ("AA", "BB") for day in range(15, 29)]
+    flood = [{"country_code": "AA", "created_at": at("2024-01-24")}] * 5000
+    found = rows_of(forecast_country_volume(posts(spark, days * 10 + flood), "01/29/2024"))
+    assert all(8 < forecast < 30 for *_, forecast in found)
+
+
 THEMES = {"pets": "purr bark leash paw fur", "food": "soup bread salt oven rice", "sky": "cloud rain wind star moon"}
 
 
@@ -176,3 +183,10 @@ def test_embeddings_find_synonyms_that_never_meet(spark):
     assert similar == {"cats": "felines", "kittens": "felines", "dinner": "supper", "supper": "dinner", "mute": None}
     assert found["dinner"][3] == pytest.approx(np.dot(found["dinner"][1], found["supper"][1]), abs=1e-5)
     assert np.linalg.norm(found["cats"][1]) == pytest.approx(1) and not any(found["mute"][1])
+
+
+def test_the_tags_closest_to_one_tag(spark):
+    rows = [("a", [1.0, 0.0]), ("b", [0.5, 0.5]), ("c", [0.0, 1.0]), ("d", [0.75, 0.25])]
+    vectors = frame(spark, "hashtag STRING, vector ARRAY<FLOAT>", rows)
+    assert_rows(similar_hashtags(vectors, "a", k=2), [("d", 0.75), ("b", 0.5)])
+    assert_rows(similar_hashtags(vectors, "unknown"), [])

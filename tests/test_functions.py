@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtide.functions.splits import id_bucket, is_training
-from tagtide.functions.text import terms, words, words_without_hashtags
+from tagtide.functions.text import terms, words
 from tagtide.functions.times import day_of, hour_of, parse_date, post_time, report_date, week_of
 from tagtide.operators.posts import flatten_lines
 from tests.building import at, frame
@@ -65,20 +65,16 @@ def test_words_and_terms(spark):
     post = frame(spark, "text STRING, user_description STRING", [(text, None), (None, "Über"), (None, None)])
     links = ["@name", "https://l.example/a", "fish&amp;chips"]
     expected = [
-        (
-            ["hi,", "the", "#tag", "ab#cd", "x\u00a0y", "the", *links],
-            ["hi,", "the", "x\u00a0y", "the", *links],
-            ["hi", "the", "to", "fish", "chips"],
-        ),
-        (["über"], ["über"], []),
-        ([], [], []),
+        (["hi,", "the", "#tag", "ab#cd", "x\u00a0y", "the", *links], ["hi", "the", "to", "fish", "chips"]),
+        (["über"], []),
+        ([], []),
     ]
-    assert_rows(post.select(words(), words_without_hashtags(), terms("text")), expected)
+    assert_rows(post.select(words(), terms("text")), expected)
 
 
 def test_a_long_text_is_read_to_its_end(spark):
     post = frame(spark, "text STRING, user_description STRING", [("word " * 50_000 + "x" * 50_000, "last")])
-    assert_rows(post.select(F.size(words()), F.element_at(words_without_hashtags(), -1)), [(50_002, "last")])
+    assert_rows(post.select(F.size(words()), F.element_at(terms("text", "user_description"), -1)), [(50_002, "last")])
 
 
 def test_the_split_follows_the_hash_of_the_64_bit_id(spark):

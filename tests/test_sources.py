@@ -7,10 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tagtide.operators.countries import country_counts
+from tagtide.schemas import POST_UPDATE
 from tagtide.sources.archive import read_archive, reload_day, write_archive
 from tagtide.sources.csv_files import read_csv, write_csv
 from tagtide.sources.filesystem import check_paths
-from tagtide.sources.post_store import POST_UPDATE, PostStore
+from tagtide.sources.post_store import PostStore
 from tagtide.sources.posts import read_posts
 from tagtide.sources.versioned import VersionedTable
 from tests.building import at, data_files, frame, posts, write_lines
@@ -45,6 +46,17 @@ def test_outputs_may_not_overlap_the_input_or_each_other(spark, tmp_path):
         check_paths(spark, f"{tmp_path}/none*", f"{tmp_path}/out")
 
 
+def test_only_an_earlier_output_may_be_replaced(spark, tmp_path):
+    source = write_lines(tmp_path / "posts.json", ["{}"])
+    for name in ("part-00000.json", "_SUCCESS", "day=1/part-00000.json"):
+        write_lines(tmp_path / "out" / name, [])
+    check_paths(spark, source, str(tmp_path / "out"))
+    notes = write_lines(tmp_path / "out" / "notes.txt", [])
+    for output in (str(tmp_path / "out"), notes):
+        with pytest.raises(ValueError, match="will not be replaced"):
+            check_paths(spark, source, output)
+
+
 @pytest.fixture
 def archive(spark, tmp_path) -> str:
     times = [at("2024-01-08"), at("2024-01-09 08:00", "+0900"), at("2024-01-09"), "unknown"]

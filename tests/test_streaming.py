@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tagtide.schemas import POST
-from tagtide.sources.post_store import POST_UPDATE, PostStore
+from tagtide.schemas import POST, POST_UPDATE
+from tagtide.sources.post_store import PostStore
 from tagtide.streaming import activity, counts, posts, rankings
 from tagtide.streaming.job import STATE_SETTINGS, StreamJob
 from tagtide.streaming.replay import Replay
