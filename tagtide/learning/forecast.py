@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tagtide.functions.numbers import ratio, total
 from tagtide.functions.times import parse_date
 from tagtide.operators.countries import daily_country_counts
-from tagtide.plans.checkpoints import checkpoint
+from tagtide.plans.checkpoints import Measured, checkpoint
 from tagtide.plans.joins import lookup
 
-# Weight of a past week relative to the one after it.
-WEEKLY_DECAY = 0.7
-# At this many posts a day, a country's own last week counts as much as the smooth estimate.
-CREDIBLE_DAILY_POSTS = 400
+# Weight of a past week relative to the one after it. It is halved for a country with BUSY_DAILY_POSTS,
+# whose counts have little noise to average out.
+WEEKLY_DECAY = 0.8
+BUSY_DAILY_POSTS = 400
+# At this many posts a day, a country's own weekly rhythm counts as much as the worldwide one.
+CREDIBLE_DAILY_POSTS = 15
 # A day counts for at most this many times its country's median day, plus a few posts for small countries.
 SPIKE_FACTOR, SPIKE_ALLOWANCE = 3, 5
 # The worldwide growth from week to week is trusted only within these limits.
@@ -24,43 +26,56 @@ LEAST_GROWTH, MOST_GROWTH = 0.9, 1.1
 def forecast_country_volume(posts: DataFrame, first_day: date | str) -> DataFrame:
     """(country_code, post_day, actual, forecast) for the seven days from `first_day`, learned from earlier days.
 
-    The smooth estimate is the country's recent share of all posts times the worldwide count of a week
-    before, which averages out the noise of small countries. The busier a country is, the more its own
-    count of a week before takes over. Both are scaled by the median worldwide growth per week.
+    A day's forecast is a weighted mean of the same weekday in earlier weeks, scaled by the median worldwide
+    growth. For small countries it leans towards their share of the worldwide count, which is less noisy.
     Spikes, such as a flood of copies, are not expected to come back.
     """
     first_day = parse_date(first_day)
     last_day = first_day + timedelta(days=6)
-    day, count, usual = F.col("post_day"), F.col("count"), F.col("usual")
-    is_past = day < first_day
-    ceiling = SPIKE_FACTOR * F.median(F.when(is_past, count)).over(Window.partitionBy("country_code")) + SPIKE_ALLOWANCE
-    recent = usual * F.pow(F.lit(WEEKLY_DECAY), F.datediff(F.lit(first_day), day) / 7)
-    # `usual` is what is learned from, and is null on the days to forecast.
-    daily = checkpoint(
-        daily_country_counts(posts).where(day <= last_day).withColumn("usual", F.when(is_past, F.least(count, ceiling))),
-        recent=total(recent),
-    )
-
-    week_before = Window.orderBy(F.unix_date(day)).rangeBetween(-7, -7)
-    worldwide = daily.frame.where(is_past).groupBy(F.date_add(day, 7).alias("post_day")).agg(F.sum(usual).alias("world"))
-    world = checkpoint(
-        worldwide.withColumn("growth", F.col("world") / F.sum("world").over(week_before)), growth=F.median("growth")
-    )
+    daily = _daily_counts(posts, first_day, last_day)
+    world = _worldwide_counts(daily.frame, first_day)
     growth = min(max(world.metrics["growth"] or 1.0, LEAST_GROWTH), MOST_GROWTH)
 
     countries = daily.frame.groupBy("country_code").agg(
-        F.sum(recent).alias("recent"),
-        F.map_from_entries(F.collect_list(F.struct(day, F.struct(count, usual)))).alias("by_day"),
+        ratio(F.sum("recent"), F.lit(daily.metrics["recent"])).alias("share"),
+        F.max("typical").alias("typical"),
+        F.map_from_entries(F.collect_list(F.struct("post_day", "count"))).alias("by_day"),
     )
     week = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
-    days = lookup(countries.where(F.col("recent").isNotNull()).withColumn("post_day", week), world, "post_day", "left")
+    days = lookup(countries.dropna(subset=["typical"]).withColumn("post_day", week), world, "post_day", "left")
 
-    smooth = ratio("recent", F.lit(daily.metrics["recent"])) * F.coalesce("world", F.lit(0))
-    own = F.coalesce(F.try_element_at("by_day", F.date_sub(day, 7))["usual"], F.lit(0))
+    actual, own = (F.coalesce(F.try_element_at("by_day", day), F.lit(0)) for day in ("post_day", "past_day"))
+    smooth = F.col("share") * F.col("worldwide")
     credibility = smooth / (smooth + CREDIBLE_DAILY_POSTS)
-    return days.select(
-        "country_code",
-        day,
-        F.coalesce(F.try_element_at("by_day", day)["count"], F.lit(0)).alias("actual"),
-        F.bround(growth * (credibility * own + (1 - credibility) * smooth), 6).alias("forecast"),
+    estimate = (credibility * own + (1 - credibility) * smooth) * growth ** F.col("weeks_back")
+    weight = (WEEKLY_DECAY / (1 + F.col("typical") / BUSY_DAILY_POSTS)) ** F.col("weeks_back")
+    forecast = F.bround(ratio(F.sum(weight * estimate), F.sum(weight)), 6)
+    return days.groupBy("country_code", "post_day", actual.alias("actual")).agg(forecast.alias("forecast"))
+
+
+def _daily_counts(posts: DataFrame, first_day: date, last_day: date) -> Measured:
+    """Daily counts with past spikes cut down, the country's `typical` past day, and `recent`, the count by age."""
+    count, age = F.col("count"), F.datediff(F.lit(first_day), "post_day")
+    ceiling = F.floor(SPIKE_FACTOR * F.col("typical")) + SPIKE_ALLOWANCE
+    return checkpoint(
+        daily_country_counts(posts)
+        .where(F.col("post_day") <= last_day)
+        .withColumn("typical", F.median(F.when(age > 0, count)).over(Window.partitionBy("country_code")))
+        .withColumn("count", F.when(age > 0, F.least(count, ceiling)).otherwise(count))
+        .withColumn("recent", F.when(age > 0, count * WEEKLY_DECAY ** (age / 7))),
+        recent=total("recent"),
+    )
+
+
+def _worldwide_counts(daily: DataFrame, first_day: date) -> Measured:
+    """Each `past_day`'s total, beside the `post_day` of the forecast week that has the same weekday."""
+    week_before = Window.orderBy(F.unix_date("past_day")).rangeBetween(-7, -7)
+    return checkpoint(
+        daily.where(F.col("post_day") < first_day)
+        .groupBy(F.col("post_day").alias("past_day"))
+        .agg(F.sum("count").alias("worldwide"))
+        .withColumn("growth", F.col("worldwide") / F.sum("worldwide").over(week_before))
+        .withColumn("weeks_back", F.ceil(F.datediff(F.lit(first_day), "past_day") / 7).cast("int"))
+        .withColumn("post_day", F.date_add("past_day", 7 * F.col("weeks_back"))),
+        growth=F.median("growth"),
     )

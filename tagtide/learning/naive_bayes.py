@@ -1,5 +1,7 @@
 """Multinomial naive Bayes over the whole training vocabulary, which stays a distributed table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +44,16 @@ def _train(posts: DataFrame) -> tuple[Measured, WeightMatrix]:
     """Topic labels in code-point order, and the log probability of every word under every topic."""
     is_prior = F.col("word") == _PRIOR_WORD
     counts = checkpoint(_words(posts, "topic").groupBy("topic", "word").count(), posts=total("count", is_prior))
-    labels = number_rows(counts.frame.groupBy("topic").agg(total("count", ~is_prior).alias("words")), ["topic"], "label")
-
-    packed = WeightMatrix.pack(with_label(counts.frame, labels), ["word"], "label", "count", labels.rows, every_block=True)
-    distinct_words = packed.table.rows // packed.blocks - 1
-    topic_words = WeightMatrix.pack(labels.frame, [], "label", "words", labels.rows).table
-    log_prior = packed.each_slot(f"ln(weights[{{slot}}] / {counts.metrics['posts']})")
-    log_likelihood = packed.each_slot(f"ln((coalesce(weights[{{slot}}], 0) + 1) / (words[{{slot}}] + {distinct_words}))")
-    weights = lookup(packed.table.frame, topic_words.select("block", F.col("weights").alias("words")), "block").select(
+    sizes = counts.frame.groupBy("topic").agg(total("count", ~is_prior).alias("words"))
+    labels = number_rows(sizes, ["topic"], "label")
+
+    labeled = with_label(counts.frame, labels)
+    matrix = WeightMatrix.pack(labeled, ["word"], "label", "count", labels.rows, every_block=True)
+    distinct_words = matrix.table.rows // matrix.blocks - 1
+    divisors = WeightMatrix.pack(labels.frame, [], "label", f"words + {distinct_words}", labels.rows).table
+    log_prior = matrix.each_slot(f"ln(weights[{{slot}}] / {counts.metrics['posts']})")
+    log_likelihood = matrix.each_slot("ln((coalesce(weights[{slot}], 0) + 1) / divisors[{slot}])")
+    logs = lookup(matrix.table.frame, divisors.select("block", F.col("weights").alias("divisors")), "block").select(
         "word", "block", F.when(is_prior, log_prior).otherwise(log_likelihood).alias("weights")
     )
-    return labels, WeightMatrix(packed.table.bounding(weights), packed.keys, packed.width, packed.blocks)
+    return labels, replace(matrix, table=matrix.table.bounding(logs))

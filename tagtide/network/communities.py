@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import total
-from tagtide.network.contraction import both_ways, contract, last_leaders
+from tagtide.network.contraction import between_leaders, both_ways, last_leaders
 from tagtide.network.tag_sets import linked_pairs, members, tag_sets
 from tagtide.plans.checkpoints import Measured, checkpoint, write_table
 from tagtide.plans.joins import lookup
@@ -23,7 +23,7 @@ def hashtag_communities(posts: DataFrame, min_rows: int = 2, min_gain: float = 0
     layers, modularity = [], _modularity(links, nodes, volume)
     while True:
         layer = _sweep(links, _with_sizes(_sweep(links, nodes, volume)), volume)
-        links = _summed(contract(links.frame, layer))
+        links = _summed(between_leaders(links.frame, layer))
         nodes = _singletons(links)
         gain = _modularity(links, nodes, volume) - modularity
         modularity += gain

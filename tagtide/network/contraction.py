@@ -24,7 +24,7 @@ def follow(rows: DataFrame, layer: Measured, column: str) -> DataFrame:
     return followed.select(rows.columns)
 
 
-def contract(links: DataFrame, layer: Measured) -> DataFrame:
+def between_leaders(links: DataFrame, layer: Measured) -> DataFrame:
     """The links between leaders, with repeats, and with loops for links among the followers of one leader."""
     return follow(follow(links, layer, "node"), layer, "neighbor")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.network.contraction import both_ways, contract, last_leaders
+from tagtide.network.contraction import between_leaders, both_ways, last_leaders
 from tagtide.network.tag_sets import linked_pairs, tag_sets
 from tagtide.plans.checkpoints import checkpoint, write_table
 from tagtide.plans.joins import lookup
@@ -22,7 +22,7 @@ def hashtag_groups(posts: DataFrame, min_rows: int = 2) -> DataFrame:
     while links.rows or not layers:
         first = F.min(F.least(_in_order("node", len(layers)), _in_order("neighbor", len(layers))))
         layers.append(write_table(links.frame.groupBy("node").agg(first["node"].alias("leader"))))
-        links = checkpoint(contract(links.frame, layers[-1]).where("node != neighbor").distinct())
+        links = checkpoint(between_leaders(links.frame, layers[-1]).where("node != neighbor").distinct())
 
     tags = last_leaders(layers).frame.select("node.hashtag", "leader")
     groups = tags.groupBy("leader").agg(F.min("hashtag").alias("group_tag"), F.count("*").alias("group_size"))

@@ -24,8 +24,8 @@ def hashtag_waves(posts: DataFrame, folder: str, gap_seconds: int = WAVE_GAP_SEC
 
     Waves of fewer than `min_count` occurrences are stored, since they may yet grow, but not reported.
     """
-    last_week = _week("unix_seconds(last_time)")
-    waves = VersionedTable.open_or_create(posts.sparkSession, f"{folder}/waves", activity_spans(posts).schema, last_week)
+    schema, last_week = activity_spans(posts).schema, _week("unix_seconds(last_time)")
+    waves = VersionedTable.open_or_create(posts.sparkSession, f"{folder}/waves", schema, last_week)
 
     def extend(arrived: DataFrame, batch: int) -> None:
         if waves.has_batch(batch):

@@ -99,13 +99,14 @@ def _posts(random: Random, count: int) -> list[dict]:
 
 
 def _nested(post: dict, random: Random) -> dict:
-    entries = post["hashtags"] and [None if tag is None and random.random() < 0.5 else {"text": tag} for tag in post["hashtags"]]
+    tags = post["hashtags"]
+    entries = tags and [None if tag is None and random.random() < 0.5 else {"text": tag} for tag in tags]
     parents = {
         "place": {"country_code": post["country_code"]},
         "entities": {"hashtags": entries},
         "user": {"description": post["user_description"]},
     }
-    rest = {name: post[name] for name in ("id", "text", "created_at", "retweet_count", "reply_count", "quoted_status_id")}
+    rest = {name: post[name] for name in post if name not in ("country_code", "hashtags", "user_description")}
     return {**rest, **{name: None if random.random() < 0.05 else parent for name, parent in parents.items()}}
 
 
@@ -143,7 +144,7 @@ def tables() -> dict[str, pa.Table]:
         ),
         "post_updates": pa.Table.from_pylist(updates + updates[:9], to_arrow_schema(POST_UPDATE)),
         "report_requests": pa.Table.from_pylist(
-            [{"request_id": number, "start_date": first, "end_date": last} for number, (first, last) in enumerate(RANGES)]
+            [{"request_id": number, "start_date": ends[0], "end_date": ends[1]} for number, ends in enumerate(RANGES)]
         ),
     }
 

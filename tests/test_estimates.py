@@ -143,7 +143,8 @@ def test_the_forecast_does_not_look_ahead(spark):
 
 
 def test_a_flood_of_copies_is_not_forecast_to_come_back(spark):
-    days = [{"country_code": code, "created_at": at(f"2024-01-{day}")} for code in ("AA", "BB") for day in range(15, 29)]
+    times = [at(f"2024-01-{day}") for day in range(15, 29)]
+    days = [{"country_code": code, "created_at": time} for code in ("AA", "BB") for time in times]
     flood = [{"country_code": "AA", "created_at": at("2024-01-24")}] * 5000
     found = rows_of(forecast_country_volume(posts(spark, days * 10 + flood), "01/29/2024"))
     assert all(8 < forecast < 30 for *_, forecast in found)

@@ -35,7 +35,8 @@ def test_post_time_applies_the_offset_and_refuses_other_layouts(spark):
 
 
 def test_days_weeks_and_hours_are_utc(spark):
-    times = frame(spark, "created_at STRING", [(at("2024-01-07 23:59:59"),), (at("2024-01-08"),), (at("1969-12-31 23:30"),)])
+    clock_times = ["2024-01-07 23:59:59", "2024-01-08", "1969-12-31 23:30"]
+    times = frame(spark, "created_at STRING", [(at(time),) for time in clock_times])
     time = post_time()
     expected = [
         (date(2024, 1, 7), date(2024, 1, 1), datetime(2024, 1, 7, 23)),
@@ -55,7 +56,8 @@ def test_malformed_date_arguments_are_refused(text):
 
 
 def test_date_columns_follow_the_same_rules_as_arguments(spark):
-    cases = [(text, parse_date(text)) for text in ("01/08/2024", "1/8/2024")] + [(text, None) for text in MALFORMED_DATES]
+    cases = [(text, parse_date(text)) for text in ("01/08/2024", "1/8/2024")]
+    cases += [(text, None) for text in MALFORMED_DATES]
     assert cases[0][1] == date(2024, 1, 8)
     assert_rows(frame(spark, "day STRING", [(text,) for text, _ in cases]).select("day", report_date("day")), cases)
 

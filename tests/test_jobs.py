@@ -5,6 +5,7 @@ import pytest
 
 from tagtide import cli
 from tagtide.jobs import chains, core, ingest, reports
+from tagtide.schemas import POST_LINE
 from tests.building import at, data_files, frame, raw_line, write_lines, write_posts
 from tests.comparing import assert_rows, rows_of
 from tests.test_classifier import PETS
@@ -75,7 +76,7 @@ def test_the_accuracy_is_zero_without_test_posts(spark, tmp_path):
 
 def test_every_line_ends_in_exactly_one_output(spark, tmp_path):
     lines = [raw_line(1), " ", "{cut", '{"limit": 5}', '{"id": 2, "created_at": "soon"}']
-    log = frame(spark, "line_id INT, file_name STRING, line STRING", [(n, "feed", line) for n, line in enumerate(lines)])
+    log = frame(spark, POST_LINE, [(n, "feed", None, line) for n, line in enumerate(lines)])
     log.write.parquet(str(tmp_path / "log"))
     report = ingest.ingest_with_quarantine(spark, *(str(tmp_path / name) for name in ("log", "posts", "rest")))
 
@@ -87,7 +88,8 @@ def test_every_line_ends_in_exactly_one_output(spark, tmp_path):
 
 def test_new_files_are_counted_once_and_old_ones_are_not_read_again(spark, tmp_path):
     def count() -> list[tuple]:
-        return rows_of(ingest.count_new_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).select("hashtag", "count"))
+        stored = ingest.count_new_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        return rows_of(stored.select("hashtag", "count"))
 
     write_lines(tmp_path / "in" / "monday.json", [raw_line(1, ("a",))])
     assert count() == count() == [("a", 1)]

@@ -4,6 +4,7 @@ import pytest
 
 from tagtide.operators import countries, hashtags, requests, topics, views, weekly
 from tagtide.operators.quotes import quote_cascades
+from tagtide.schemas import REPORT_REQUEST
 from tests.building import at, frame, posts, tagged
 from tests.comparing import assert_rows
 
@@ -40,7 +41,7 @@ def test_invalid_requests_get_a_reason(spark):
         (4, "01/02/2024", "01/01/2024", "start_after_end"),
     ]
     rows = [case[:3] for case in cases] + [(5, "1/1/2024", "1/1/2024")]
-    assert_rows(requests.invalid_requests(frame(spark, "request_id INT, start_date STRING, end_date STRING", rows)), cases)
+    assert_rows(requests.invalid_requests(frame(spark, REPORT_REQUEST, rows)), cases)
 
 
 def test_parameters_are_values_and_never_sql(spark):

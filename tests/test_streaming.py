@@ -78,8 +78,8 @@ def test_a_late_post_joins_two_waves_across_stored_weeks(spark, tmp_path):
     def use(time: str) -> dict:
         return {"created_at": at(time), "hashtags": ["a"]}
 
-    batches = [[use("2024-01-10 23:00"), use("2024-01-11 01:00"), use("2024-01-11 02:00:01")], [use("2024-01-11 00:00")]]
-    replay = _replay(spark, tmp_path, POST, batches)
+    on_time = [use("2024-01-10 23:00"), use("2024-01-11 01:00"), use("2024-01-11 02:00:01")]
+    replay = _replay(spark, tmp_path, POST, [on_time, [use("2024-01-11 00:00")]])
     job = activity.hashtag_waves(replay.stream, str(tmp_path / "job"))
     _step(replay, job)
     assert_rows(job.result(), [])
