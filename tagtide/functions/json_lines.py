@@ -1,11 +1,12 @@
 """Strict parsing of a collector's JSON lines."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagtide.schemas import RAW_POST
+from tagtide.schemas import LOOSE_POST, NESTED_POST
 
-_ENVELOPE = f"posts ARRAY<STRUCT<{RAW_POST}>>, closed BOOLEAN, flagged STRING"
 _OPTIONS = {
     "columnNameOfCorruptRecord": "flagged",
     "allowSingleQuotes": "false",
@@ -26,16 +27,28 @@ def raw_post(line: str = "line") -> Column:
 
     Left to itself, Spark's parser ignores whatever follows the first value and keeps the first
     members of a broken object. The line is therefore parsed inside an envelope whose last member is
-    only reached if the line ends where it should. The few lines that the parser flags are checked a
-    second time, to tell a wrong type from broken syntax.
+    only reached if the line ends where it should. The few lines that the parser flags get a second,
+    slower reading, which tells a wrong type from broken syntax.
     """
     envelope = F.concat(F.lit('{"posts":['), line, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, _ENVELOPE, _OPTIONS)
+    clean = _only_post(envelope, NESTED_POST, lambda parsed: parsed["flagged"].isNull())
+    flagged = _only_post(envelope, LOOSE_POST, lambda _: F.try_parse_json(envelope).isNotNull())
+    return F.coalesce(clean, _using(flagged, _with_parsed_hashtags))
+
+
+def _only_post(envelope: Column, schema: str, is_sound: Callable[[Column], Column]) -> Column:
+    def pick(parsed: Column) -> Column:
+        return F.when(parsed["closed"] & (F.size(parsed["posts"]) == 1) & is_sound(parsed), parsed["posts"][0])
+
+    layout = f"posts ARRAY<STRUCT<{schema}>>, closed BOOLEAN, flagged STRING"
+    return _using(F.from_json(envelope, layout, _OPTIONS), pick)
+
+
+def _with_parsed_hashtags(post: Column) -> Column:
+    entries = F.transform(post["entities"]["hashtags"], lambda entry: F.from_json(entry, "text STRING"))
+    return post.withField("entities.hashtags", entries)
 
-    def whole_post(result: Column) -> Column:
-        is_one_object = result["closed"] & (F.size(result["posts"]) == 1)
-        is_well_formed = result["flagged"].isNull() | F.try_parse_json(envelope).isNotNull()
-        return F.when(is_one_object & is_well_formed, result["posts"][0])
 
-    # Passing the result through a lambda parses the line once, however often the result is used.
-    return F.transform(F.array(parsed), whole_post)[0]
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once, however often `use` mentions it, by passing it through a lambda."""
+    return F.transform(F.array(value), use)[0]

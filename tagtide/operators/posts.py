@@ -1,29 +1,37 @@
 """From nested posts to flat ones, and from flat posts to those of a time and place."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.json_lines import is_blank, raw_post
 from tagtide.functions.times import day_of, parse_date, post_time
 from tagtide.plans.rows import with_costly_column
+from tagtide.schemas import POST_COLUMNS
 
+# Where a nested post keeps the flat columns that are not at its top level.
+_NESTED_PATHS = {
+    "country_code": "place.country_code",
+    "hashtags": "entities.hashtags.text",
+    "user_description": "user.description",
+}
 
-def flatten(nested_posts: DataFrame) -> DataFrame:
+
+def flatten(nested_posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The nine flat columns of every nested post. A null parent gives null, and tags keep their order."""
-    return nested_posts.select(_flat_columns(F.col("entities.hashtags.text")))
+    return nested_posts.select(*keep, *(F.col(_NESTED_PATHS.get(name, name)).alias(name) for name in POST_COLUMNS))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the nine flat columns and `is_object` to rows with a JSON `line`.
+    """Add `is_object` and the nine flat columns to rows with a JSON `line`.
 
     Where the line is not one complete JSON object, all nine are null.
     """
     parsed = with_costly_column(lines, "post", raw_post())
     members = parsed.select(*lines.columns, F.col("post").isNotNull().alias("is_object"), "post.*")
-    tags = F.transform("entities.hashtags", lambda entry: F.try_variant_get(entry, "$.text", "string"))
-    return members.select(*lines.columns, "is_object", *_flat_columns(tags))
+    return flatten(members, keep=[*lines.columns, "is_object"])
 
 
 def flatten_lines(lines: DataFrame) -> DataFrame:
@@ -31,20 +39,6 @@ def flatten_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines.select("line").where(~is_blank())).drop("line", "is_object")
 
 
-def _flat_columns(tags: Column) -> list[Column | str]:
-    return [
-        "id",
-        "text",
-        "created_at",
-        F.col("place.country_code").alias("country_code"),
-        tags.alias("hashtags"),
-        F.col("user.description").alias("user_description"),
-        "retweet_count",
-        "reply_count",
-        "quoted_status_id",
-    ]
-
-
 def with_post_time(posts: DataFrame) -> DataFrame:
     """Add `post_time`, null where `created_at` is unreadable. Archived posts have it already."""
     return posts if "post_time" in posts.columns else with_costly_column(posts, "post_time", post_time())

@@ -42,8 +42,9 @@ _NESTED_POST = """
     retweet_count BIGINT, reply_count BIGINT, quoted_status_id BIGINT
 """
 NESTED_POST = _NESTED_POST.format(hashtag="STRUCT<text: STRING>")
-# In JSON, hashtag entries are read as variants, so that one of an unexpected shape does not take the list with it.
-RAW_POST = _NESTED_POST.format(hashtag="VARIANT")
+# With hashtag entries left as JSON text, so that one of an unexpected shape does not take the list with it.
+# A variant would not do: Spark decodes its strings in the JVM's default charset.
+LOOSE_POST = _NESTED_POST.format(hashtag="STRING")
 
 POST_LINE = "line_id BIGINT, file_name STRING, received_at TIMESTAMP, line STRING"
 REPORT_REQUEST = "request_id BIGINT, start_date STRING, end_date STRING"

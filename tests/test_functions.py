@@ -110,7 +110,8 @@ def test_a_member_of_the_wrong_type_leaves_the_others_intact(spark):
     line = (
         '{"retweet_count": "100+", "reply_count": 2.0, "place": "here", "id": 9223372036854775807,'
         ' "quoted_status": {"id": 5, "text": "inner"}, "quoted_status_id": {"a": [1]}, "text": "\\u00e9 &amp;\\n",'
-        ' "entities": {"hashtags": [{"text": "a"}, null, {}, "bare", {"text": "a"}]}, "user": {"description": ""}}'
+        ' "entities": {"hashtags": [{"text": "a"}, null, {}, "bare", {"text": "é😀"}, {"text": ""}]},'
+        ' "user": {"description": ""}}'
     )
-    expected = (2**63 - 1, "é &amp;\n", None, None, ["a", None, None, None, "a"], "", None, None, None)
+    expected = (2**63 - 1, "é &amp;\n", None, None, ["a", None, None, None, "é😀", ""], "", None, None, None)
     assert_rows(flatten_lines(frame(spark, "line STRING", [(line,)])), [expected])
