@@ -118,10 +118,12 @@ def topic_predictions(
     check_paths(spark, input_path, output_path)
     posts = read_posts(spark, input_path, schemas.TOPIC_POST)
     predictions = predict_held_out(posts, WordModel.train(posts, top_words), own_label_if_unmatched=not strict)
+    if single_file:
+        predictions = predictions.repartition(1)
 
     score = Observation()
     correct = F.count_if(F.col("prediction") == F.col("label")).alias("correct")
-    write_csv(predictions.observe(score, F.count("*").alias("total"), correct), output_path, single_file)
+    write_csv(predictions.observe(score, F.count("*").alias("total"), correct), output_path)
 
     saved = read_csv(spark, output_path, schemas.PREDICTION)
     result = SavedPredictions(saved, saved.take(SAMPLE_SIZE), **score.get)

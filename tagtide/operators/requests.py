@@ -37,11 +37,15 @@ def country_counts_for_requests(
     posts: DataFrame, requests: DataFrame, more_than: int = REPORT_THRESHOLD
 ) -> DataFrame:
     """Posts per request and country, for the countries above the threshold."""
-    daily = checkpoint(daily_country_counts(posts)).frame
+    daily = _with_span(daily_country_counts(posts))
     valid = _valid_requests(requests)
-    counts = _in_ranges(daily, valid).groupBy(*RANGE, "country_code").agg(F.sum("count").alias("count"))
-    answers = lookup(counts.where(F.col("count") > more_than), valid, RANGE)
-    return answers.select("request_id", "country_code", "count")
+    counts = (
+        lookup(daily.frame, checkpoint(_range_days(valid, daily)), "post_day")
+        .groupBy(*RANGE, "country_code")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > more_than)
+    )
+    return lookup(counts, valid, RANGE).select("request_id", "country_code", "count")
 
 
 def top_hashtags_for_requests(posts: DataFrame, requests: DataFrame, k: int = TOP_HASHTAGS) -> DataFrame:
@@ -50,17 +54,16 @@ def top_hashtags_for_requests(posts: DataFrame, requests: DataFrame, k: int = TO
     A range's last place needs at least the count that took last place on any one of its days. A tag whose
     total over all time is below that bar cannot place, so the long tail is never copied into the ranges.
     """
-    by_day = count_hashtags(timed_posts(posts), "post_day")
-    daily = checkpoint(by_day.withColumn("overall", F.sum("count").over(Window.partitionBy("hashtag")))).frame
-    last_place = F.max(F.when(F.col("rank") == k, F.col("count")).otherwise(0))
-    bars = rank_hashtags(daily, ["post_day"], k).groupBy("post_day").agg(last_place.alias("bar"))
+    overall = F.sum("count").over(Window.partitionBy("hashtag"))
+    daily = _with_span(count_hashtags(timed_posts(posts), "post_day").withColumn("overall", overall))
+    last_places = rank_hashtags(daily.frame, ["post_day"], k).where(F.col("rank") == k)
+    bars = checkpoint(last_places.select("post_day", F.col("count").alias("bar")))
 
     valid = _valid_requests(requests)
-    range_days = checkpoint(
-        _in_ranges(bars, valid).withColumn("bar", F.max("bar").over(Window.partitionBy(*RANGE)))
-    )
+    bar = F.coalesce(F.max("bar").over(Window.partitionBy(*RANGE)), F.lit(0))
+    range_days = checkpoint(lookup(_range_days(valid, daily), bars, "post_day", "left").withColumn("bar", bar))
     counts = (
-        lookup(daily, range_days, "post_day")
+        lookup(daily.frame, range_days, "post_day")
         .where(F.col("overall") >= F.col("bar"))
         .groupBy(*RANGE, "hashtag")
         .agg(F.sum("count").alias("count"))
@@ -69,15 +72,16 @@ def top_hashtags_for_requests(posts: DataFrame, requests: DataFrame, k: int = TO
 
 
 def _valid_requests(requests: DataFrame) -> Measured:
-    """The valid requests with the `years` that each touches, and a size that allows for a row per year."""
-    valid = check_requests(requests).where(F.col("reason").isNull())
-    years = F.sequence(F.year("first_day"), F.year("last_day"))
-    entries = F.transform(years, lambda year: F.struct(year.alias("year"), *RANGE))
-    return checkpoint(valid.select("request_id", *RANGE, entries.alias("years")))
-
-
-def _in_ranges(daily: DataFrame, valid: Measured) -> DataFrame:
-    """Repeat rows with a `post_day` for each distinct range that holds the day, by a join on the year."""
-    ranges = valid.bounding(valid.frame.select(F.inline("years")).distinct())
-    nearby = lookup(daily.withColumn("year", F.year("post_day")), ranges, "year")
-    return nearby.where(F.col("post_day").between(F.col("first_day"), F.col("last_day"))).drop("year")
+    return checkpoint(check_requests(requests).where(F.col("reason").isNull()).select("request_id", *RANGE))
+
+
+def _with_span(daily: DataFrame) -> Measured:
+    return checkpoint(daily, earliest=F.min(F.unix_date("post_day")), latest=F.max(F.unix_date("post_day")))
+
+
+def _range_days(valid: Measured, daily: Measured) -> DataFrame:
+    """A row for each `post_day` of each distinct range, as far as there are posts. It makes the join one on days."""
+    earliest, latest = (F.date_from_unix_date(F.lit(daily.metrics[end] or 0)) for end in ("earliest", "latest"))
+    first, last = F.greatest("first_day", earliest), F.least("last_day", latest)
+    ranges = valid.frame.select(*RANGE).distinct().where(first <= last)
+    return ranges.withColumn("post_day", F.explode(F.sequence(first, last)))

@@ -22,7 +22,7 @@ def on_all_cores(frame: DataFrame) -> DataFrame:
 
 
 def one_task_per_core(frame: DataFrame) -> DataFrame:
-    """Merge partitions, without a shuffle, ahead of a pass in which every task emits a model-sized result."""
+    """Merge partitions without a shuffle, where every task has a fixed cost: a file, or a model-sized result."""
     return frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
 
 

@@ -19,9 +19,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace a folder with CSV files. With `single_file`, one task writes what all tasks computed."""
-    (rows.repartition(1) if single_file else rows).write.options(**_DIALECT).csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace a folder with CSV files, one per partition."""
+    rows.write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
 def write_report(report: DataFrame, path: str, order: Order) -> None:

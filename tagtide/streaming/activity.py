@@ -74,13 +74,18 @@ def _week(seconds: str) -> str:
 
 
 def _matches_of(arrived: Measured, earlier: DataFrame, max_lag_seconds: int) -> DataFrame:
-    """The matches in which the quote or the quoted post has just arrived."""
+    """The matches in which the quote or the quoted post has just arrived.
+
+    Time is cut into slots as long as the largest lag, and a quote only meets the rows of its own slot and the last.
+    """
+    slot = f"floor(seconds / {max_lag_seconds + 1:d})"
     quoted_ids = arrived.bounding(arrived.frame.select(F.col("quoted_status_id").alias("id")).dropna().distinct())
     targets = _flagged(arrived.frame, lookup(earlier, quoted_ids, "id", "left_semi")).selectExpr(
-        "id AS quoted_status_id", "seconds AS target_seconds", "is_new AS target_is_new"
+        "id AS quoted_status_id", f"{slot} AS slot", "seconds AS target_seconds", "is_new AS target_is_new"
     )
+    quotes = _flagged(arrived.frame, earlier).dropna().selectExpr("*", f"explode(array({slot}, {slot} - 1)) AS slot")
     return (
-        lookup(_flagged(arrived.frame, earlier).dropna(), checkpoint(targets), "quoted_status_id")
+        lookup(quotes, checkpoint(targets), ["quoted_status_id", "slot"])
         .withColumn("lag_seconds", F.col("seconds") - F.col("target_seconds"))
         .where((F.col("is_new") | F.col("target_is_new")) & F.col("lag_seconds").between(0, max_lag_seconds))
         .select(*_MATCH)

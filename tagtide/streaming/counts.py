@@ -12,7 +12,7 @@ from tagtide.operators.posts import flatten_lines, located_posts, parse_lines, t
 from tagtide.operators.updates import UPDATE_COLUMNS, apply_updates, latest_updates
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.joins import lookup
-from tagtide.plans.rows import shuffle_partitions
+from tagtide.plans.rows import one_task_per_core, shuffle_partitions
 from tagtide.sources.post_store import PostStore
 from tagtide.sources.versioned import VersionedTable
 from tagtide.streaming.job import StreamJob
@@ -40,7 +40,7 @@ def country_daily_counts(posts: DataFrame, folder: str) -> StreamJob:
 
     def upsert(changed: DataFrame, batch: int) -> None:
         both = changed.unionByName(table.read()).groupBy("post_day", "country_code")
-        table.replace(both.agg(F.max("count").alias("count")), batch=batch)
+        table.replace(one_task_per_core(both.agg(F.max("count").alias("count"))), batch=batch)
 
     return StreamJob(totals, folder, table.read, upsert, "update")
 

@@ -1,9 +1,11 @@
 """Starting a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # State lives on the executors' disks, not their heaps, and only its changes are saved after a batch.
@@ -15,6 +17,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -45,18 +49,23 @@ class StreamJob:
             writer = writer.foreachBatch(self.on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-
-        # A query copies the session's settings as it starts, so they can be put back at once.
-        settings = self.stream.sparkSession.conf
-        unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-        try:
-            for name in unset:
-                settings.set(name, STATE_SETTINGS[name])
+        with _state_settings(self.stream.sparkSession):
             return writer.start()
-        finally:
-            for name in unset:
-                settings.unset(name)
 
     def catch_up(self) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be put back at once."""
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

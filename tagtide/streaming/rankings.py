@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagtide.classifier.model import TOP_WORDS, count_words, rank_words
 from tagtide.operators.hashtags import TOP_HASHTAGS, count_hashtags, rank_hashtags
 from tagtide.operators.weekly import WEEK_AND_COUNTRY, WEEKLY_TOPICS, counts_by_week
+from tagtide.plans.rows import one_task_per_core
 from tagtide.sources.versioned import VersionedTable, empty_frame
 from tagtide.streaming.job import StreamJob
 
@@ -40,6 +41,7 @@ def _ranking_job(totals: DataFrame, folder: str, rank: Callable[[DataFrame], Dat
 
     def publish(raised: DataFrame, batch: int) -> None:
         contenders = raised.union(table.read().select(totals.columns))
-        table.replace(rank(contenders.groupBy(keys).agg(F.max(count).alias(count))), batch=batch)
+        ranking = rank(contenders.groupBy(keys).agg(F.max(count).alias(count)))
+        table.replace(one_task_per_core(ranking), batch=batch)
 
     return StreamJob(totals, folder, table.read, publish, "update")

@@ -44,12 +44,10 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture
-def without_broadcasts(spark) -> Iterator[None]:
-    """Treat every table as too large to broadcast, as it would be on a cluster."""
-    settings = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def salting_spark(spark) -> SparkSession:
+    """A session in which every table is too large to broadcast, as it could be on a cluster."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

@@ -98,6 +98,13 @@ def test_new_files_are_counted_once_and_old_ones_are_not_read_again(spark, tmp_p
     assert count() == [("a", 2), ("b", 1)]
 
 
+def test_a_chain_on_new_input_leaves_nothing_of_the_run_before(spark, tmp_path):
+    for lines in ([raw_line(1, ("old",)), raw_line(2, ("old",))], [raw_line(3, ("new",))]):
+        ranking, saved = chains.raw_to_topics(spark, write_lines(tmp_path / "raw.json", lines), str(tmp_path / "out"))
+    assert (ranking.as_list, saved.count) == ("new", 1)
+    assert not any("old" in file.read_text() for file in data_files(tmp_path / "out"))
+
+
 def test_a_full_run_checks_its_arguments_before_any_job(spark, tmp_path):
     source = write_lines(tmp_path / "raw.json", [raw_line(1)])
     with pytest.raises(ValueError):

@@ -49,23 +49,21 @@ def test_the_measured_size_decides_on_a_broadcast(spark, plan_of):
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, how):
-    rows = spark.range(0, 3000, 1, 4).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
-    table = checkpoint(spark.range(2000).selectExpr("int(id DIV 2) AS key", "id AS value"))
+def test_a_salted_lookup_equals_a_plain_join(salting_spark, how):
+    rows = salting_spark.range(0, 3000, 1, 4).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    table = checkpoint(salting_spark.range(2000).selectExpr("int(id DIV 2) AS key", "id AS value"))
     assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table.frame, "key", how))
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_a_hot_key_is_spread_over_the_tasks(spark):
-    rows = spark.range(0, 32_000, 1, 32).selectExpr("if(id % 10 = 0, id, 7L) AS key")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+def test_a_hot_key_is_spread_over_the_tasks(salting_spark):
+    rows = salting_spark.range(0, 32_000, 1, 32).selectExpr("if(id % 10 = 0, id, 7L) AS key")
+    salting_spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        joined = lookup(rows, checkpoint(spark.range(32_000).toDF("key")), "key")
+        joined = lookup(rows, checkpoint(salting_spark.range(32_000).toDF("key")), "key")
         sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
     finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
+        salting_spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(sizes) == 32_000
     assert max(sizes) < 32_000 / 3
 

@@ -1,34 +1,35 @@
 """Every query that has SQL beside it returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tagtide.queries import classifier, estimates, hashtags, networks, reports, standard, storage, streams
 from tests.comparing import assert_matches_sql
 
-
-def _stated(*modules) -> list:
-    return [
-        pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
-        for module in modules
-        for name, sql in vars(module).items()
-        if name.endswith("_SQL") and hasattr(module, name.removesuffix("_SQL").lower())
-    ]
-
-
-ALL = _stated(standard, storage, hashtags, reports, classifier, streams, networks, estimates)
+STATED = {
+    name: (query, getattr(module, f"{name.upper()}_SQL"))
+    for module in (standard, storage, hashtags, reports, classifier, streams, networks, estimates)
+    for name, query in vars(module).items()
+    if hasattr(module, f"{name.upper()}_SQL")
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), ALL)
-def test_on_sample_tables(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, salting_spark, data_dir, odd_dir, empty_dir) -> dict[tuple[str, str], Future]:
+    """The selected comparisons, run side by side: on small tables, one query keeps only one core busy."""
+    setups = {"sample": (spark, data_dir), "odd": (salting_spark, odd_dir), "empty": (spark.newSession(), empty_dir)}
 
+    def compare(tables: str, name: str) -> None:
+        (session, folder), (query, sql) = setups[tables], STATED[name]
+        assert_matches_sql(query(session, folder), folder, sql)
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize(("query", "sql"), ALL)
-def test_on_odd_rows_with_salted_joins(spark, odd_dir, query, sql):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
 
 
-@pytest.mark.parametrize(("query", "sql"), _stated(standard))
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -30,7 +30,7 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 
 def test_other_programs_can_read_the_csv(spark, tmp_path):
-    write_csv(frame(spark, "id INT, text STRING", [(1, 'a "b",\nc\\'), (2, None)]), str(tmp_path), single_file=True)
+    write_csv(frame(spark, "id INT, text STRING", [(1, 'a "b",\nc\\'), (2, None)]).coalesce(1), str(tmp_path))
     (file,) = data_files(tmp_path)
     with file.open(newline="") as lines:
         assert sorted(csv.reader(lines)) == [["1", 'a "b",\nc\\'], ["2", ""], ["id", "text"]]
