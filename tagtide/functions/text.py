@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 MIN_WORD_LENGTH = 3
 TEXT_COLUMNS = ("text", "user_description")
 
-# Whole words that are hashtags, links or mentions, and HTML entities anywhere.
-_MARKUP = r"(?<!\S)(?:https?://|@|[^\s#]*+#)\S*+|&\w++;"
+# Whole words that are links, mentions or hashtags, with the space before them; and HTML entities anywhere.
+_MARKUP = r"\s(?:https?://|@|[^\s#]*+#)\S*+|&\w++;"
 _TERM = r"[\p{L}\p{M}\p{N}]{2,}"
 
 
@@ -25,5 +25,5 @@ def words(min_length: int = MIN_WORD_LENGTH) -> Column:
 
 def terms(*columns: str) -> Column:
     """The distinct runs of letters and digits in some text columns, without hashtags, links and mentions."""
-    prose = F.regexp_replace(_lower_text(*columns), _MARKUP, " ")
+    prose = F.regexp_replace(F.concat(F.lit(" "), _lower_text(*columns)), _MARKUP, " ")
     return F.array_distinct(F.regexp_extract_all(prose, F.lit(_TERM), 0))
