@@ -13,6 +13,7 @@ from tagtide.functions.text import words
 from tagtide.plans.checkpoints import Measured, measure
 from tagtide.plans.matrix import WeightMatrix
 from tagtide.plans.ranking import top_k_per_group
+from tagtide.sources.filesystem import replacing
 
 TOP_WORDS = 200
 
@@ -64,7 +65,7 @@ class WordModel:
         """Replace the model at `path`. Both parts go in one write, so they always belong together."""
         labels = self.labels.frame.select("label", "topic", F.lit("labels").alias("part"))
         parts = labels.unionByName(self.vocabulary.withColumn("part", F.lit("vocabulary")), allowMissingColumns=True)
-        parts.write.partitionBy("part").option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+        replacing(parts, path).partitionBy("part").save(format="parquet")
 
     def describe(self) -> DataFrame:
         """The vocabulary with topic names: (label, topic, word, word_count, rank)."""

@@ -125,8 +125,8 @@ def _receipt(files: Files, folder: str, job: str, source: str, dates: tuple[date
     facts = json.dumps(
         {
             "dates": list(map(str, dates)),
-            "input": files.fingerprint(source) + files.fingerprint(f"{source}/_SUCCESS"),
-            "output": files.fingerprint(output) + files.fingerprint(f"{output}/_SUCCESS"),
+            "input": files.describe(source) + files.describe(f"{source}/_SUCCESS"),
+            "output": files.describe(output) + files.describe(f"{output}/_SUCCESS"),
         }
     )
     return f"{folder.rstrip('/')}/finished/{job}-{sha256(facts.encode()).hexdigest()}.json", facts

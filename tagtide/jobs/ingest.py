@@ -57,7 +57,7 @@ def archive_posts(spark: SparkSession, input_path: str, output_path: str, day: d
 
 def count_new_files(spark: SparkSession, input_path: str, folder: str) -> DataFrame:
     """Add the raw files that no earlier run has counted to the stored daily hashtag counts per country."""
-    check_paths(spark, input_path, folder, replacing=False)
+    check_paths(spark, input_path, folder, replaced=False)
     job = daily_hashtag_counts(stream_lines(spark, input_path), folder)
     job.catch_up()
     return job.result()

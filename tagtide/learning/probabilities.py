@@ -6,13 +6,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import terms
 from tagtide.learning.features import common_terms
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.rows import one_task_per_core
+from tagtide.sources.filesystem import check_replaceable
 
 VOCABULARY_SIZE = 2**16
 
@@ -54,6 +55,7 @@ class TopicProbabilityModel:
 
     def save(self, path: str) -> None:
         """Replace the model at `path`."""
+        check_replaceable(SparkSession.active(), path, "{metadata,stages}")
         self.stages.write().overwrite().save(path)
 
     def predict(self, posts: DataFrame) -> DataFrame:

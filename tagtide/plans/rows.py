@@ -12,18 +12,24 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(frame: DataFrame) -> int:
+    """The number of tasks that the cluster runs at once. One that grows on demand is sized by its shuffles."""
+    spark = frame.sparkSession
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(frame) if can_grow else 1)
+
+
 def on_all_cores(frame: DataFrame) -> DataFrame:
     """Spread rows that come from fewer files than there are cores, ahead of heavy work on each row.
 
     A large table has files enough, and is left where it is.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 0 < len(frame.inputFiles()) < cores else frame
+    return frame.repartition(cores(frame)) if 0 < len(frame.inputFiles()) < cores(frame) else frame
 
 
 def one_task_per_core(frame: DataFrame) -> DataFrame:
     """Merge partitions without a shuffle, where every task has a fixed cost: a file, or a model-sized result."""
-    return frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.coalesce(cores(frame))
 
 
 def send_with_tasks(module: str) -> None:

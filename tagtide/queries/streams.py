@@ -174,7 +174,7 @@ STREAM_HASHTAG_WAVES_SQL = f"""
         SELECT *, date_diff('second', lag(post_time) OVER (PARTITION BY hashtag ORDER BY post_time), post_time) AS gap
         FROM (SELECT post_time, unnest(hashtags) AS hashtag FROM dated)
         WHERE hashtag IS NOT NULL AND post_time IS NOT NULL),
-    waves AS (SELECT *, count(*) FILTER (gap > 3600) OVER (PARTITION BY hashtag ORDER BY post_time) AS wave FROM steps)
+    waves AS (SELECT *, sum(if(gap > 3600, 1, 0)) OVER (PARTITION BY hashtag ORDER BY post_time) AS wave FROM steps)
     SELECT hashtag, min(post_time) AS first_time, max(post_time) AS last_time, count(*) AS count
     FROM waves GROUP BY hashtag, wave HAVING count(*) >= 3"""
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 from tagtide.functions.times import day_of, parse_date, post_time
 from tagtide.plans.rows import with_costly_column
 from tagtide.schemas import POST, POST_COLUMNS
-from tagtide.sources.filesystem import Files
+from tagtide.sources.filesystem import Files, replacing
 
 _MARKER = "_POSTS_BY_DAY"
 
@@ -46,7 +46,7 @@ def _dated(posts: DataFrame) -> DataFrame:
 
 def _write(posts: DataFrame, path: str, overwrite_mode: str) -> None:
     # Rebalancing gathers each day into few files, yet splits a busy day among tasks.
-    writer = posts.hint("rebalance", "post_day").write.partitionBy("post_day")
-    writer.option("partitionOverwriteMode", overwrite_mode).parquet(path, mode="overwrite")
+    writer = replacing(posts.hint("rebalance", "post_day"), path).partitionBy("post_day")
+    writer.save(format="parquet", partitionOverwriteMode=overwrite_mode)
     if not is_archive(posts.sparkSession, path):
         Files(posts.sparkSession).publish_text(f"{path}/{_MARKER}", "")

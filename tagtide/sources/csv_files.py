@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagtide.plans.ranking import Order
+from tagtide.sources.filesystem import replacing
 
 _DIALECT = {
     "header": "true",
@@ -21,7 +22,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder with CSV files, one per partition."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite")
+    replacing(rows, path).save(format="csv", **_DIALECT)
 
 
 def write_report(report: DataFrame, path: str, order: Order) -> None:
@@ -32,8 +33,7 @@ def write_report(report: DataFrame, path: str, order: Order) -> None:
 def write_report_per_value(reports: DataFrame, path: str, column: str, order: Order) -> None:
     """Replace a folder with one sorted CSV file for each value of a column, in a subfolder of its own."""
     arranged = reports.repartition(column).sortWithinPartitions(column, *order)
-    writer = arranged.write.partitionBy(column).options(partitionOverwriteMode="static", **_DIALECT)
-    writer.csv(path, mode="overwrite")
+    replacing(arranged, path).partitionBy(column).save(format="csv", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

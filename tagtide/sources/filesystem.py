@@ -1,15 +1,27 @@
 """Small-file operations on any file system that the Spark session can reach."""
 
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark puts in an output folder: part files, partition folders and hidden bookkeeping.
+SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
+
+class Content(NamedTuple):
+    """A file or folder: the files and bytes in it, and the millisecond of its last change."""
+
+    path: str
+    files: int
+    size: int
+    changed: int
 
 
 class Files:
     """Bookkeeping files and folder listings. The data itself is always read and written by Spark."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
 
@@ -31,13 +43,12 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    def holds_only_spark_output(self, path: str) -> bool:
-        """Whether a path is a folder with nothing but part files, partition folders and hidden files in it."""
+    def holds_only(self, path: str, pattern: str) -> bool:
+        """Whether a path is a folder whose entries all match a glob pattern."""
         system, location = self._locate(path)
         if not system.getFileStatus(location).isDirectory():
             return False
-        written = system.globStatus(self._path_class(location, "{part-*,*=*,_*,.*}"))
-        return len(written or []) == len(system.listStatus(location))
+        return len(system.globStatus(self._path_class(location, pattern)) or []) == len(system.listStatus(location))
 
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
@@ -70,23 +81,19 @@ class Files:
             stream.close()
         self.move(draft, path)
 
-    def fingerprint(self, pattern: str) -> list[tuple[str, int, int, int]]:
-        """Path, number of files, bytes and time of change of everything that the pattern matches."""
+    def describe(self, pattern: str) -> list[Content]:
+        """The content of every file or folder that the pattern matches."""
         facts = []
         for path in self.matches(pattern):
             system, location = self._locate(path)
             content = system.getContentSummary(location)
             changed = system.getFileStatus(location).getModificationTime()
-            facts.append((path, content.getFileCount(), content.getLength(), changed))
+            facts.append(Content(path, content.getFileCount(), content.getLength(), changed))
         return facts
 
 
-def check_paths(spark: SparkSession, input_path: str, *output_paths: str, replacing: bool = True) -> None:
-    """Refuse a missing input, and outputs that overlap it or each other.
-
-    An output that is to be replaced must not exist yet or look like an earlier output, so that a
-    mistyped path cannot cost anyone their files.
-    """
+def check_paths(spark: SparkSession, input_path: str, *output_paths: str, replaced: bool = True) -> None:
+    """Before any work is done, refuse a missing input, and outputs that overlap it, each other or other files."""
     if not input_path or not all(output_paths):
         raise ValueError("A path is missing")
     files = Files(spark)
@@ -98,6 +105,19 @@ def check_paths(spark: SparkSession, input_path: str, *output_paths: str, replac
             shorter, longer = sorted((output.rstrip("/") + "/", other.rstrip("/") + "/"), key=len)
             if longer.startswith(shorter):
                 raise ValueError(f"The output {output} overlaps {other}")
-        if replacing and files.exists(output) and not files.holds_only_spark_output(output):
-            raise ValueError(f"{output} is not the output of an earlier run, so it will not be replaced")
+        if replaced:
+            check_replaceable(spark, output)
         taken.append(output)
+
+
+def check_replaceable(spark: SparkSession, path: str, entries: str = SPARK_OUTPUT) -> None:
+    """Refuse a path that holds anything but an earlier output, so that a typing error cannot cost anyone files."""
+    files = Files(spark)
+    if files.exists(path) and not files.holds_only(path, entries):
+        raise ValueError(f"{path} is not the output of an earlier run, so it will not be replaced")
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose `save()` puts the rows in the place of the earlier output at `path`, if there is one."""
+    check_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite").options(path=path, partitionOverwriteMode="static")

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tagtide.schemas import POST
 from tagtide.sources.archive import is_archive, read_archive
+from tagtide.sources.filesystem import replacing
 
 FORMATS = ("json", "parquet")
 
@@ -45,11 +46,12 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def write_json(posts: DataFrame, path: str) -> int:
     """Replace a folder with JSON Lines files, leaving null fields out. Returns the number of rows."""
     written = Observation()
-    posts.observe(written, F.count("*").alias("rows")).write.json(path, mode="overwrite", ignoreNullFields=True)
+    counted = posts.observe(written, F.count("*").alias("rows"))
+    replacing(counted, path).save(format="json", ignoreNullFields=True)
     return written.get["rows"]
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace a folder with a Parquet table, and return the table."""
-    rows.write.parquet(path, mode="overwrite")
+    replacing(rows, path).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,8 @@ from tagtide.operators.posts import flatten_lines, located_posts, parse_lines, t
 from tagtide.operators.updates import UPDATE_COLUMNS, apply_updates, latest_updates
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.joins import lookup
-from tagtide.plans.rows import one_task_per_core, shuffle_partitions
+from tagtide.plans.rows import cores, one_task_per_core
+from tagtide.sources.filesystem import replacing
 from tagtide.sources.post_store import PostStore
 from tagtide.sources.versioned import VersionedTable
 from tagtide.streaming.job import StreamJob
@@ -76,7 +77,7 @@ def hourly_late_counts(lines: DataFrame, folder: str, allowed_delay: int = ALLOW
     def record(rows: DataFrame, batch: int) -> None:
         rows = checkpoint(rows).frame
         late_rows = rows.where(F.col("late_row").isNotNull()).select("late_row.*")
-        late_rows.write.parquet(f"{folder}/late_lines/batch={batch}", mode="overwrite")
+        replacing(late_rows, f"{folder}/late_lines/batch={batch}").save(format="parquet")
         add_counts(table, count(rows), ["on_time", "late"], batch)
 
     return StreamJob(arrivals, folder, table.read, record)
@@ -87,7 +88,7 @@ def corrected_hashtag_counts(updates: DataFrame, folder: str, store: PostStore)
 
     A batch withdraws the tags that its ids had and adds those they have now; no other post is counted again.
     """
-    buckets = f"pmod(xxhash64(hashtag), {shuffle_partitions(updates)})"
+    buckets = f"pmod(xxhash64(hashtag), {cores(updates)})"
     schema = count_hashtags(store.originals).schema
     table = VersionedTable.open_or_create(updates.sparkSession, f"{folder}/counts", schema, buckets)
     if table.is_new:

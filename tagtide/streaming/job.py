@@ -39,8 +39,11 @@ class StreamJob:
         """A job that only appends the stream's rows."""
         return cls(stream, folder, lambda: stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/rows"))
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start, or go on from where the last run stopped. `trigger` is passed to `DataStreamWriter.trigger`."""
+    def start(self, partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start, or go on from where the last run stopped. `trigger` is passed to `DataStreamWriter.trigger`.
+
+        The state is split into `partitions`, by default the session's shuffle partitions, as of the first start.
+        """
         writer = self.stream.writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         if self.on_batch is None:
@@ -49,7 +52,7 @@ class StreamJob:
             writer = writer.foreachBatch(self.on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _state_settings(self.stream.sparkSession):
+        with _state_settings(self.stream.sparkSession, partitions):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -58,14 +61,20 @@ class StreamJob:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back at once."""
     with _starting:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        changes = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if partitions is not None:
+            changes["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in changes}
         try:
-            for name in unset:
-                spark.conf.set(name, STATE_SETTINGS[name])
+            for name, value in changes.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -10,7 +10,7 @@ from tagtide.classifier.scoring import classify_posts
 from tagtide.functions.text import TEXT_COLUMNS
 from tagtide.operators.posts import flatten, flatten_lines, parse_lines
 from tagtide.operators.topics import with_topic
-from tagtide.sources.filesystem import Files
+from tagtide.sources.filesystem import Files, replacing
 from tagtide.streaming.job import StreamJob
 
 
@@ -62,6 +62,6 @@ def _appending_per_batch(
     Files(spark).make_folder(path)
 
     def append(rows: DataFrame, batch: int) -> None:
-        finish(rows).write.parquet(f"{path}/batch={batch}", mode="overwrite")
+        replacing(finish(rows), f"{path}/batch={batch}").save(format="parquet")
 
     return StreamJob(stream, folder, lambda: spark.read.schema(schema).parquet(path).drop("batch"), append, mode)

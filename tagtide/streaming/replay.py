@@ -5,12 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.plans.rows import cores, shuffle_partitions
 from tagtide.sources.filesystem import Files
 from tagtide.sources.posts import stream_lines
 from tagtide.streaming.job import StreamJob
 
 BATCHES = 3
 
+_BYTES_PER_PARTITION = 16 * 1024 * 1024
+
 
 def with_batch(rows: DataFrame, order: Column, batches: int = BATCHES) -> DataFrame:
     """Cut rows into batches of about equal size, numbered in `batch` from 0 by a rising number."""
@@ -38,8 +41,11 @@ class Replay:
             rows.write.partitionBy("batch").parquet(f"{folder}/staged")
             reader = spark.readStream.schema(rows.drop("batch").schema).option("recursiveFileLookup", "true")
             self.stream = reader.parquet(self.inbox)
-        staged = self._files.matches(f"{folder}/staged/batch=*")
-        self._waiting = sorted((int(path.rpartition("=")[2]), path) for path in staged)
+        staged = self._files.describe(f"{folder}/staged/batch=*")
+        self._waiting = sorted((int(batch.path.rpartition("=")[2]), batch.path) for batch in staged)
+        # Spark cannot merge a stream's small partitions, but here the size of the whole stream is known.
+        needed = sum(batch.size for batch in staged) // _BYTES_PER_PARTITION
+        self._partitions = min(shuffle_partitions(rows), max(cores(rows), needed))
 
     @property
     def remaining(self) -> int:
@@ -55,7 +61,7 @@ class Replay:
         """Feed all batches to a job, which is stopped and set up anew before the last. Returns its result."""
         for held_back in (1, 0):
             job = define_job(self.stream)
-            query = job.start()
+            query = job.start(self._partitions)
             try:
                 while self.remaining > held_back:
                     self.deliver()
