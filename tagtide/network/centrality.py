@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tagtide.network.tag_sets import members, tag_sets
 from tagtide.plans.checkpoints import checkpoint
-from tagtide.plans.joins import Lookups
+from tagtide.plans.joins import Lookups, lookup
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -23,25 +23,31 @@ def hashtag_centrality(posts: DataFrame, damping: float = 0.85, tolerance: float
         raise ValueError("The damping must lie in [0, 1) and the tolerance be at least 1e-9")
     sets = tag_sets(posts, min_size=2)
     strength = F.col("strength")
-    state = checkpoint(
-        members(sets).groupBy("hashtag").agg(F.sum(F.col("weight") * (F.col("set_size") - 1)).alias("strength")),
+    # The steps join and shuffle numbers, which is much cheaper than doing so with the tags themselves.
+    tags = checkpoint(
+        members(sets)
+        .groupBy("hashtag")
+        .agg(F.sum(F.col("weight") * (F.col("set_size") - 1)).alias("strength"))
+        .withColumn("node", F.monotonically_increasing_id()),
         mean_strength=F.avg(strength),
     )
-    # Scores are scaled to a mean of 1 until the end. On an undirected graph they are close to the strengths.
-    start = 1 - damping + damping * strength / F.lit(state.metrics["mean_strength"])
-    state = checkpoint(state.frame.withColumns(dict.fromkeys(("guess", "last_guess", "score"), start)))
-    by_tag = Lookups(members(sets).drop("set_size"), "hashtag")
+    memberships = lookup(members(sets), tags, "hashtag").select("set_key", "weight", "node")
+    by_node = Lookups(checkpoint(memberships).frame, "node")
 
+    # Scores are scaled to a mean of 1 until the end. On an undirected graph they are close to the strengths.
+    start = 1 - damping + damping * strength / F.lit(tags.metrics["mean_strength"])
+    state = checkpoint(tags.frame.drop("hashtag").withColumns(dict.fromkeys(("guess", "last_guess", "score"), start)))
     boosts, rate = _chebyshev_boosts(damping), 0.0
     while state.rows:
         for boost in islice(boosts, _STEPS_PER_CHECKPOINT):
-            state = state.bounding(_step(by_tag.join(state), damping, boost))
+            state = state.bounding(_step(by_node.join(state), damping, boost))
         residual = F.abs(F.col("score") - F.col("last_guess")) / (1 - damping) / (1 + rate * strength)
         state = checkpoint(state.frame, residual=F.max(residual), lowest_rate=F.min(F.col("score") / strength))
         if _is_within(tolerance, rate, **state.metrics):
             break
         rate = max(state.metrics["lowest_rate"], 0.0)
-    return state.frame.select("hashtag", strength, (F.col("score") / state.rows).alias("score"))
+    scores = state.select("node", (F.col("score") / state.rows).alias("score"))
+    return lookup(tags.frame, scores, "node").drop("node")
 
 
 def _is_within(tolerance: float, rate: float, residual: float, lowest_rate: float) -> bool:
@@ -61,9 +67,9 @@ def _step(scored_members: DataFrame, damping: float, boost: float) -> DataFrame:
     next_guess = f"last_guess + {boost!r}D * (score - last_guess)"
     return (
         scored_members.withColumn("income", income)
-        .groupBy("hashtag", "strength", "guess", "last_guess")
+        .groupBy("node", "strength", "guess", "last_guess")
         .agg((1 - damping + damping * F.sum("income")).alias("score"))
-        .selectExpr("hashtag", "strength", f"{next_guess} AS guess", "guess AS last_guess", "score")
+        .selectExpr("node", "strength", f"{next_guess} AS guess", "guess AS last_guess", "score")
     )
 
 
