@@ -66,9 +66,10 @@ def weekly_topic_top_posts(topic_posts: DataFrame, k: int = 3) -> DataFrame:
         top_k_per_group(peaks, ["week_start", "topic"], [F.desc("retweet_count"), "id"], k),
         fewest_reposts=F.min("retweet_count"),
     )
-    contenders = dated.where(F.col("retweet_count") >= F.lit(winners.metrics["fewest_reposts"]))
+    contenders = rated.where(F.col("retweet_count") >= F.lit(winners.metrics["fewest_reposts"]))
     return (
-        lookup(contenders, winners, peaks.columns)
+        timed_posts(lookup(contenders, winners, ["topic", "id", "retweet_count"]))
+        .where(F.col("week_start") == week_of("post_time"))
         .groupBy("week_start", "topic", "rank", "id", "retweet_count")
         .agg(F.min("text").alias("text"))
     )

@@ -6,10 +6,12 @@ null elements form a tag of their own unless a function says that it ignores the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.operators.posts import with_post_time
+from tagtide.plans.checkpoints import checkpoint
+from tagtide.plans.joins import lookup
 from tagtide.plans.ranking import top_k_per_group
 
 TOP_HASHTAGS = 20
@@ -32,6 +34,20 @@ def rank_hashtags(counts: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     return ranked.select(*group, "rank", "hashtag", "count")
 
 
+def contenders(daily_counts: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+    """Of the counts per `post_day`, group and tag, those that can matter to the top `k` of any range of days.
+
+    Last place in a range takes at least the count that took last place on any one of its days. A tag whose total
+    over all time is below a day's bar cannot place in any range with that day, which rules out the long tail.
+    """
+    overall = F.sum("count").over(Window.partitionBy(*group, "hashtag"))
+    daily = checkpoint(daily_counts.withColumn("overall", overall)).frame
+    day = ["post_day", *group]
+    bars = rank_hashtags(daily, day, k).where(F.col("rank") == k).select(*day, F.col("count").alias("bar"))
+    barred = lookup(daily, checkpoint(bars), day, "left")
+    return barred.where(F.col("overall") >= F.coalesce("bar", F.lit(0))).select(daily_counts.columns)
+
+
 def top_hashtags(posts: DataFrame, k: int = TOP_HASHTAGS) -> DataFrame:
     """The `k` most used tags: (rank, hashtag, count)."""
     return rank_hashtags(count_hashtags(posts), [], k)

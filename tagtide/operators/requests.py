@@ -3,12 +3,12 @@
 Posts are counted by day, and each distinct range adds up its days.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import report_date
 from tagtide.operators.countries import REPORT_THRESHOLD, daily_country_counts
-from tagtide.operators.hashtags import TOP_HASHTAGS, count_hashtags, rank_hashtags
+from tagtide.operators.hashtags import TOP_HASHTAGS, contenders, count_hashtags, rank_hashtags
 from tagtide.operators.posts import timed_posts
 from tagtide.plans.checkpoints import Measured, checkpoint
 from tagtide.plans.joins import lookup
@@ -37,37 +37,15 @@ def country_counts_for_requests(
     posts: DataFrame, requests: DataFrame, more_than: int = REPORT_THRESHOLD
 ) -> DataFrame:
     """Posts per request and country, for the countries above the threshold."""
-    daily = _with_span(daily_country_counts(posts))
     valid = _valid_requests(requests)
-    counts = (
-        lookup(daily.frame, checkpoint(_range_days(valid, daily)), "post_day")
-        .groupBy(*RANGE, "country_code")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > more_than)
-    )
+    counts = _sum_by_range(daily_country_counts(posts), "country_code", valid).where(F.col("count") > more_than)
     return lookup(counts, valid, RANGE).select("request_id", "country_code", "count")
 
 
 def top_hashtags_for_requests(posts: DataFrame, requests: DataFrame, k: int = TOP_HASHTAGS) -> DataFrame:
-    """The `k` most used tags worldwide for each request.
-
-    A range's last place needs at least the count that took last place on any one of its days. A tag whose
-    total over all time is below that bar cannot place, so the long tail is never copied into the ranges.
-    """
-    overall = F.sum("count").over(Window.partitionBy("hashtag"))
-    daily = _with_span(count_hashtags(timed_posts(posts), "post_day").withColumn("overall", overall))
-    last_places = rank_hashtags(daily.frame, ["post_day"], k).where(F.col("rank") == k)
-    bars = checkpoint(last_places.select("post_day", F.col("count").alias("bar")))
-
+    """The `k` most used tags worldwide for each request."""
     valid = _valid_requests(requests)
-    bar = F.coalesce(F.max("bar").over(Window.partitionBy(*RANGE)), F.lit(0))
-    range_days = checkpoint(lookup(_range_days(valid, daily), bars, "post_day", "left").withColumn("bar", bar))
-    counts = (
-        lookup(daily.frame, range_days, "post_day")
-        .where(F.col("overall") >= F.col("bar"))
-        .groupBy(*RANGE, "hashtag")
-        .agg(F.sum("count").alias("count"))
-    )
+    counts = _sum_by_range(contenders(count_hashtags(timed_posts(posts), "post_day"), [], k), "hashtag", valid)
     return lookup(rank_hashtags(counts, RANGE, k), valid, RANGE).select("request_id", "rank", "hashtag", "count")
 
 
@@ -75,13 +53,12 @@ def _valid_requests(requests: DataFrame) -> Measured:
     return checkpoint(check_requests(requests).where(F.col("reason").isNull()).select("request_id", *RANGE))
 
 
-def _with_span(daily: DataFrame) -> Measured:
-    return checkpoint(daily, earliest=F.min(F.unix_date("post_day")), latest=F.max(F.unix_date("post_day")))
-
-
-def _range_days(valid: Measured, daily: Measured) -> DataFrame:
-    """A row for each `post_day` of each distinct range, as far as there are posts. It makes the join one on days."""
+def _sum_by_range(daily_counts: DataFrame, key: str, valid: Measured) -> DataFrame:
+    """Each distinct range is spelled out into days, as far as there are posts, so that the join is one on days."""
+    day_number = F.unix_date("post_day")
+    daily = checkpoint(daily_counts, earliest=F.min(day_number), latest=F.max(day_number))
     earliest, latest = (F.date_from_unix_date(F.lit(daily.metrics[end] or 0)) for end in ("earliest", "latest"))
     first, last = F.greatest("first_day", earliest), F.least("last_day", latest)
     ranges = valid.frame.select(*RANGE).distinct().where(first <= last)
-    return ranges.withColumn("post_day", F.explode(F.sequence(first, last)))
+    range_days = checkpoint(ranges.withColumn("post_day", F.explode(F.sequence(first, last))))
+    return lookup(daily.frame, range_days, "post_day").groupBy(*RANGE, key).agg(F.sum("count").alias("count"))

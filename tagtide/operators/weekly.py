@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.times import midnight, parse_date, week_of
-from tagtide.operators.hashtags import count_hashtags, rank_hashtags
+from tagtide.operators.hashtags import contenders, count_hashtags, rank_hashtags
 from tagtide.operators.posts import located_posts, within_days
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.ranking import top_k_per_group
@@ -49,7 +49,7 @@ def top_hashtags_by_week(posts: DataFrame, k: int = WEEKLY_TOPICS) -> DataFrame:
 
 def rolling_week_top_hashtags(posts: DataFrame, k: int = WEEKLY_TOPICS) -> DataFrame:
     """Each country's `k` most used tags in the seven days from every `start_day`."""
-    daily = count_hashtags(located_posts(posts), "post_day", "country_code")
+    daily = contenders(count_hashtags(located_posts(posts), "post_day", "country_code"), ["country_code"], k)
     # Shuffling before a day is copied into its seven windows moves a seventh of the rows.
     counts = (
         daily.repartition("country_code", "hashtag")

@@ -75,16 +75,23 @@ class WeightMatrix:
         With `across`, the rows that agree in those columns compete and all get the same answer.
         Both columns are null where all sums are.
         """
-        rivals = Window.partitionBy(*across)
-        largest = F.array_max("sums")
-        scored = sums.withColumn("best_sum", F.max(largest).over(rivals) if across else largest)
         best_sum = F.col("best_sum")
         if tolerance:
             place = F.array_position(F.transform("sums", lambda value: value >= best_sum - tolerance), True)
         else:
             place = F.array_position("sums", best_sum)
-        column = F.when(place > 0, self.column_at(place - 1))
-        return scored.withColumn("best_column", F.min(column).over(rivals) if across else column).drop("sums")
+        winners = sums.withColumn("best_sum", F.array_max("sums")).withColumn("best_column", self.column_at(place - 1))
+        if not across:
+            return winners.drop("sums")
+        rivals = Window.partitionBy(*across)
+        overall = F.max(best_sum).over(rivals)
+        column = F.min(F.when(best_sum >= F.col("overall") - tolerance, F.col("best_column"))).over(rivals)
+        return (
+            winners.drop("sums")
+            .withColumn("overall", overall)
+            .withColumns({"best_column": column, "best_sum": F.col("overall")})
+            .drop("overall")
+        )
 
     def heaviest_by(self, rows: DataFrame, group: Sequence[str], tolerance: float = 0) -> DataFrame:
         """One row of (*group, best_column, best_sum) for each group of rows."""
