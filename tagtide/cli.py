@@ -7,10 +7,12 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.times import parse_date
-from tagtide.jobs import chains, core, ingest, models, reports
+from tagtide.jobs import chains, core, ingest, live, models, reports
+from tagtide.queries import catalog
 from tagtide.session import start_session
 
 SHOWN_ROWS = 100
@@ -48,6 +50,10 @@ ARGUMENTS = {
     "end": {"type": _date, "help": "last day, as month/day/year"},
     "week_start": {"type": _date, "help": "first day of the weekly report, as month/day/year"},
     "question": {"help": "SQL over the views flat_posts and posts_with_topic"},
+    "result": {"choices": list(live.RESULTS), "help": "what to keep current"},
+    "name": {"choices": list(catalog.QUERIES), "metavar": "name", "help": "one of the queries below"},
+    "data_dir": {"help": "folder of Parquet tables"},
+    "--every": {"type": _positive, "metavar": "SECONDS", "help": "keep running, and look for new files this often"},
     "--parameters": {"type": _parameter, "nargs": "+", "metavar": "NAME=VALUE", "help": "values for :NAME markers"},
     "--output-path": {"help": "folder in which to save the ranking as CSV"},
     "-k": {"type": _positive, "help": "number of hashtags to keep"},
@@ -79,6 +85,8 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "sql": (reports.answer_question, "input_path question --parameters"),
     "train": (models.train_model, "input_path model_path --top-words --hold-out"),
     "label": (models.label_topicless_posts, "input_path model_path output_path"),
+    "follow": (live.follow_raw_files, "result input_path folder --every"),
+    "query": (catalog.run_query, "name data_dir output_path"),
 }
 
 
@@ -92,6 +100,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for argument in arguments.split():
             command.add_argument(argument, **ARGUMENTS[argument])
+    query = commands.choices["query"]
+    query.epilog, query.formatter_class = catalog.describe_queries(), argparse.RawDescriptionHelpFormatter
     return parser
 
 
@@ -103,7 +113,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tagtide").setLevel(logging.INFO)
     try:
         result = job(spark or start_session(), **arguments)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         print(f"tagtide: {error}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame):

@@ -136,6 +136,14 @@ def test_the_command_line_runs_a_job(spark, flat_posts, tmp_path, capsys):
     assert cli.main(["flatten", str(tmp_path / "none"), str(tmp_path / "out")], spark) == 1
 
 
+def test_the_command_line_follows_raw_files_and_runs_queries(spark, odd_dir, tmp_path, capsys):
+    write_lines(tmp_path / "in" / "feed.json", [raw_line(1, ("trending",))])
+    assert cli.main(["follow", "top-hashtags", str(tmp_path / "in"), str(tmp_path / "live")], spark) == 0
+    assert "trending" in capsys.readouterr().out
+    assert cli.main(["query", "top_hashtags", odd_dir, str(tmp_path / "out")], spark) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 20
+
+
 @pytest.mark.parametrize("arguments", [[], ["weekly-topics", "in"], ["weekly-topics", "in", "2024-01-08", "out"]])
 def test_the_command_line_refuses_missing_and_malformed_arguments(arguments):
     with pytest.raises(SystemExit, match="2"):

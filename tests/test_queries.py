@@ -1,17 +1,17 @@
 """Every query that has SQL beside it returns what DuckDB makes of that SQL."""
 
+import inspect
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tagtide.queries import classifier, estimates, hashtags, networks, reports, standard, storage, streams
+from tagtide.queries.catalog import QUERIES
 from tests.comparing import assert_matches_sql
 
 STATED = {
-    name: (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in (standard, storage, hashtags, reports, classifier, streams, networks, estimates)
-    for name, query in vars(module).items()
-    if hasattr(module, f"{name.upper()}_SQL")
+    name: (query, sql)
+    for name, query in QUERIES.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 
