@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.plans.checkpoints import Measured
-from tagtide.plans.rows import shuffle_partitions
+from tagtide.plans.rows import one_task_per_core, shuffle_partitions
 
 # A key is hot if it holds this share of the rows, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
@@ -43,7 +43,8 @@ class Lookups:
     @cached_property
     def _is_hot(self) -> Column:
         key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in self._keys))
-        hashes = self._rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
+        keys = one_task_per_core(self._rows.selectExpr(f"{key_hash} AS key"))
+        hashes = keys.freqItems(["key"], HOT_SHARE).first()[0]
         if not hashes:
             return F.lit(False)
         return F.expr("{} IN ({})".format(key_hash, ", ".join(f"{value:d}L" for value in hashes)))

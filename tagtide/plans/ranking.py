@@ -1,6 +1,7 @@
 """Rankings in which no task sees a whole table or a whole group."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,28 +12,41 @@ from tagtide.plans.rows import shuffle_partitions
 
 Order = Sequence[Column | str]
 
-ONE_TASK_ROWS = 100_000
+# A table of up to this many rows is numbered in one task.
+ONE_TASK_ROWS = 10_000
+# The most leaders that one task is asked to merge.
+MERGE_ROWS = 10_000_000
 
 
 def top_k(frame: DataFrame, order: Order, k: int) -> DataFrame:
     """The first `k` rows with a `rank` from 1. Each task passes on only its own first `k`."""
+    if k * shuffle_partitions(frame) > MERGE_ROWS:
+        frame = _thinned(frame, [], order, k)
     return frame.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def top_k_per_group(frame: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first `k` rows of each group with a `rank` from 1.
 
-    Up to a threshold on `k`, Spark cuts each group to `k` rows before the shuffle. Above it, groups
-    are cut in two steps, first within salted parts, so that a large group is still shared among tasks.
+    Spark cuts each group to `k` rows before the shuffle, but only up to a threshold on `k`.
     """
     if not group:
         return top_k(frame, order, k)
     if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*frame.columns), F.lit(shuffle_partitions(frame))))
-        frame = _first_rows(salted, [*group, "_salt"], order, k).drop("_salt", "rank")
+        frame = _thinned(frame, group, order, k)
     return _first_rows(frame, group, order, k)
 
 
+def _thinned(frame: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
+    """Keep the first `k` rows of ever fewer salted parts of each group, until one task can merge what is left."""
+    parts, parts_per_task = shuffle_partitions(frame), max(2, MERGE_ROWS // k)
+    while parts > 1:
+        salted = frame.withColumn("_salt", F.pmod(F.xxhash64(*frame.columns), F.lit(parts)))
+        frame = _first_rows(salted, [*group, "_salt"], order, k).drop("_salt", "rank")
+        parts = ceil(parts / parts_per_task)
+    return frame
+
+
 def _first_rows(frame: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     ranked = frame.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return ranked.where(F.col("rank") <= k)

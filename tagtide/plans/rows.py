@@ -28,7 +28,7 @@ def on_all_cores(frame: DataFrame) -> DataFrame:
 
 
 def one_task_per_core(frame: DataFrame) -> DataFrame:
-    """Merge partitions without a shuffle, where every task has a fixed cost: a file, or a model-sized result."""
+    """Merge partitions without a shuffle, where every task emits something of fixed size: a file, sketch or model."""
     return frame.coalesce(cores(frame))
 
 

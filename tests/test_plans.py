@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tagtide.plans.checkpoints import BROADCAST_LIMIT_SETTING, checkpoint, shared_folder, write_table
 from tagtide.plans.joins import lookup
 from tagtide.plans.matrix import BLOCK_WIDTH, WeightMatrix
-from tagtide.plans.ranking import number_rows, top_k_per_group
+from tagtide.plans.ranking import number_rows, top_k, top_k_per_group
 from tagtide.plans.rows import with_row_key
 from tagtide.queries import classifier, hashtags, reports, storage
 from tests.building import frame
@@ -75,6 +75,13 @@ def test_top_k_per_group(spark, k):
     assert_rows(top_k_per_group(rows, ["parity"], [F.desc("id")], k), expected)
 
 
+def test_a_long_ranking_is_merged_in_several_steps(spark, monkeypatch, plan_of):
+    monkeypatch.setattr("tagtide.plans.ranking.MERGE_ROWS", 100)
+    ranking = top_k(spark.range(3000), [F.desc("id")], 50)
+    assert plan_of(ranking).count("hashpartitioning(_salt") == 3
+    assert_rows(ranking, [(3000 - rank, rank) for rank in range(1, 51)])
+
+
 @pytest.mark.parametrize("one_task_rows", [10, 1000])
 def test_rows_are_numbered_without_gaps(spark, one_task_rows):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
