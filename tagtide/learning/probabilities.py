@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import terms
@@ -28,14 +28,16 @@ class TopicProbabilityModel:
     def train(
         cls,
         topic_posts: DataFrame,
+        path: str,
         vocabulary_size: int = VOCABULARY_SIZE,
         penalty: float = 1.0,
         iterations: int = 20,
     ) -> "TopicProbabilityModel":
-        """Learn from all given posts that have a topic.
+        """Learn from all given posts that have a topic, replace the model at `path`, and return it as loaded.
 
         `penalty` is the precision of a normal prior on the weights, so it matters less the more posts there are.
         """
+        check_replaceable(topic_posts.sparkSession, path, "{metadata,stages}")
         examples = checkpoint(_with_terms(topic_posts.where(F.col("topic").isNotNull())).select("topic", "terms"))
         if not examples.rows:
             raise ValueError("There is no post with a topic to learn from")
@@ -46,18 +48,15 @@ class TopicProbabilityModel:
                 family="multinomial", regParam=penalty / examples.rows, standardization=False, maxIter=iterations
             ),
         ]
-        return cls(Pipeline(stages=stages).fit(one_task_per_core(examples.frame)))
+        # A freshly fitted model of two topics holds on to the session and cannot be sent to tasks. A loaded one can.
+        Pipeline(stages=stages).fit(one_task_per_core(examples.frame)).write().overwrite().save(path)
+        return cls.load(path)
 
     @classmethod
     def load(cls, path: str) -> "TopicProbabilityModel":
-        """Read a model that `save` wrote."""
+        """Read a model that `train` saved."""
         return cls(PipelineModel.load(path))
 
-    def save(self, path: str) -> None:
-        """Replace the model at `path`."""
-        check_replaceable(SparkSession.active(), path, "{metadata,stages}")
-        self.stages.write().overwrite().save(path)
-
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add `predicted_topic` and the `probability` that it is right. Needs no shuffle."""
         topics, vocabulary, regression = self.stages.stages

@@ -71,11 +71,11 @@ def test_learned_topics_beat_the_majority_and_know_how_sure_they_are(spark, data
     assert np.mean([probability for *_, probability in found]) == pytest.approx(accuracy, abs=0.15)
 
 
-def test_learned_topics_never_see_hashtags(spark):
+def test_learned_topics_never_see_hashtags(spark, tmp_path):
     training = [{"topic": topic, "text": f"#{topic} {word}"} for topic, word in (("cats", "purr"), ("", "bark"))] * 5
-    model = TopicProbabilityModel.train(topic_posts(spark, [*training, {"text": "no topic"}]))
+    model = TopicProbabilityModel.train(topic_posts(spark, [*training, {"text": "no topic"}]), str(tmp_path))
     texts = ["bark", "bark #cats", "purr#cats bark", None]
-    predictions = model.predict(posts(spark, [{"text": text} for text in texts]))
+    predictions = model.predict(posts(spark, [{"text": text} for text in texts]).repartition(2))
     answers = {text: rest for text, *rest in rows_of(predictions.select("text", "predicted_topic", "probability"))}
     assert answers["bark"] == answers["bark #cats"] == answers["purr#cats bark"]
     assert answers["bark"][0] == "" and answers["bark"][1] > answers[None][1] == pytest.approx(0.5, abs=0.01)
