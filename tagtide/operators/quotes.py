@@ -1,6 +1,8 @@
 """Posts that quote other posts."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.plans.checkpoints import Measured, write_table
@@ -73,16 +75,29 @@ def _climb_to_roots(nodes: Measured) -> Measured:
     """
     at_root = F.col("root_collected").isNotNull()
     rooted, climbing = nodes.where(at_root), nodes.where(~at_root)
-    pointers = nodes
-    while True:
-        moved = climbing.frame
-        for _ in range(_JUMPS_PER_BROADCAST if pointers.is_small else 1):
-            moved = _jump(moved, pointers)
-        result = write_table(moved, arrived=F.count_if(at_root))
-        pointers = rooted.union(result)
-        rooted, climbing = pointers.where(at_root), result.where(~at_root)
-        if result.metrics["arrived"] in (0, result.rows):
-            return rooted
+    while climbing.rows:
+        moved = write_table(_advance(climbing, rooted.union(climbing)), arrived=F.count_if(at_root))
+        arrived = moved.metrics["arrived"]
+        if not arrived:
+            break
+        rooted = rooted.union(_part(moved, at_root, arrived))
+        climbing = _part(moved, ~at_root, moved.rows - arrived)
+    return rooted
+
+
+def _part(nodes: Measured, condition: Column, rows: int) -> Measured:
+    """The given number of rows that meet a condition. All nodes are of one size, so that of the part is known."""
+    return Measured(nodes.frame.where(condition), rows, nodes.size // nodes.rows * rows)
+
+
+def _advance(climbing: Measured, pointers: Measured) -> DataFrame:
+    """One pass, with no shuffle if either side is small."""
+    if pointers.is_small:
+        return reduce(_jump, [pointers] * _JUMPS_PER_BROADCAST, climbing.frame)
+    if climbing.is_small:
+        ancestors = climbing.select(F.col("ancestor").alias("id"))
+        pointers = climbing.bounding(lookup(pointers.frame, ancestors, "id", "left_semi"))
+    return _jump(climbing.frame, pointers)
 
 
 def _jump(nodes: DataFrame, pointers: Measured) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from tagtide.operators import countries, hashtags, requests, topics, views, weekly
 from tagtide.operators.quotes import quote_cascades
+from tagtide.plans.checkpoints import BROADCAST_LIMIT_SETTING
 from tagtide.schemas import REPORT_REQUEST
 from tests.building import at, frame, posts, tagged
 from tests.comparing import assert_rows
@@ -51,7 +52,10 @@ def test_parameters_are_values_and_never_sql(spark):
     assert_rows(views.ask(spark, question, {"topic": "x' OR '1' = '1"}), [])
 
 
-def test_cascades_reach_distant_roots_and_give_up_on_loops(spark):
+@pytest.mark.parametrize("broadcast_limit", [40_000, 10**6])
+def test_cascades_reach_distant_roots_and_give_up_on_loops(spark, broadcast_limit):
+    spark = spark.newSession()
+    spark.conf.set(BROADCAST_LIMIT_SETTING, broadcast_limit)
     chain = [(number, number - 1) for number in range(1, 700)]
     loops = [(1000, 1000), (1001, 1002), (1002, 1003), (1003, 1001), (1004, 1003)]
     others = [(2000, None), (2001, 2000), (2001, 2005), (None, 1)]
