@@ -1,24 +1,22 @@
 """Joins of many rows, any share of which may hold one key, with a measured table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.plans.checkpoints import Measured
-from tagtide.plans.rows import one_task_per_core, shuffle_partitions
-
-# A key is hot if it holds this share of the rows, so there are at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
+from tagtide.plans.checkpoints import Measured, checkpoint
+from tagtide.plans.rows import shuffle_partitions, unused_name
 
 
 class Lookups:
     """Rows that look values up by key, in one table or in a series of them.
 
-    A small table is broadcast and the rows stay where they are. A large one is joined through a
-    shuffle in which the rows of hot keys are spread over all tasks, each of which gets its own copy of
-    their entries. The hot keys are found on first need, in one pass and in bounded memory.
+    A small table is broadcast and the rows stay where they are. A large one is joined through a shuffle.
+    There, a key with over half the rows of an average task is split into parts of at most that size, and each
+    part gets its own copy of the key's entries. The keys are counted on first need, before they are shuffled.
     """
 
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
@@ -32,22 +30,25 @@ class Lookups:
         if table.is_small:
             return self._rows.join(F.broadcast(table.frame), self._keys, how)
 
-        salts = shuffle_partitions(self._rows)
-        rows = self._rows.withColumn("_salt", F.when(self._is_hot, F.spark_partition_id() % salts).otherwise(0))
+        salt = unused_name("_salt", self._rows, table.frame)
+        rows = self._rows.withColumn(salt, F.spark_partition_id() % self.parts)
         # Equal keys only hash alike if their types agree.
         entries = table.frame.withColumns(
             {key: F.col(key).cast(rows.schema[key].dataType) for key in self._keys}
-        ).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(self._is_hot, salts - 1).otherwise(0))))
-        return rows.join(entries.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        ).withColumn(salt, F.explode(F.sequence(F.lit(0), self.parts - 1)))
+        return rows.join(entries.hint("merge"), [*self._keys, salt], how).drop(salt)
 
     @cached_property
-    def _is_hot(self) -> Column:
+    def parts(self) -> Column:
+        """Into how many parts a row's key is split. At most two keys per shuffle partition get more than one."""
         key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in self._keys))
-        keys = one_task_per_core(self._rows.selectExpr(f"{key_hash} AS key"))
-        hashes = keys.freqItems(["key"], HOT_SHARE).first()[0]
-        if not hashes:
-            return F.lit(False)
-        return F.expr("{} IN ({})".format(key_hash, ", ".join(f"{value:d}L" for value in hashes)))
+        counts = checkpoint(self._rows.groupBy(F.expr(key_hash).alias("key")).count(), total=F.sum("count"))
+        part_rows = max(1, -(-(counts.metrics["total"] or 0) // (2 * shuffle_partitions(self._rows))))
+        hashes = defaultdict(list)
+        for key, count in counts.frame.where(F.col("count") > part_rows).collect():
+            hashes[1 << ((count - 1) // part_rows).bit_length()].append(f"{key:d}L")
+        cases = [f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {parts}" for parts, keys in hashes.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
 
 def lookup(rows: DataFrame, table: Measured, keys: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -37,6 +37,14 @@ def send_with_tasks(module: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

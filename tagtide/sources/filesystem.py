@@ -71,12 +71,15 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, path)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.plans.checkpoints import BROADCAST_LIMIT_SETTING, checkpoint, shared_folder, write_table
-from tagtide.plans.joins import lookup
+from tagtide.plans.joins import Lookups, lookup
 from tagtide.plans.matrix import BLOCK_WIDTH, WeightMatrix
 from tagtide.plans.ranking import number_rows, top_k, top_k_per_group
 from tagtide.plans.rows import with_row_key
@@ -68,6 +68,15 @@ def test_a_hot_key_is_spread_over_the_tasks(salting_spark):
     assert max(sizes) < 32_000 / 3
 
 
+def test_only_keys_with_many_rows_are_split_and_each_by_its_count(salting_spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 9 = 1 THEN -2 ELSE id DIV 3 END AS key"
+    rows = salting_spark.range(0, 9000, 1, 4).selectExpr(key, "'mine' AS _salt")
+    lookups = Lookups(rows, "key")
+    assert_rows(rows.select("key", lookups.parts.alias("parts")).where("parts > 1").distinct(), [(-1, 8), (-2, 2)])
+    joined = lookups.join(checkpoint(rows.select("key").distinct()))
+    assert_rows(joined.groupBy("_salt").count(), [("mine", 9000)])
+
+
 @pytest.mark.parametrize("k", [3, 1200])
 def test_top_k_per_group(spark, k):
     rows = spark.range(3000).selectExpr("id % 2 AS parity", "id")
