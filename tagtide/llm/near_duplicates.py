@@ -29,6 +29,7 @@ DEFAULT_MINHASH = MinHash()
 
 # A document weighs its shingles plus a fixed part. So a block has about 2 million shingles or 2,000 documents at most.
 BLOCK_WEIGHT, DOCUMENT_WEIGHT = 2_000_000, 1000
+GUESTS_PER_MEETING = 128
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) -> DataFrame:
@@ -79,7 +80,7 @@ def _link_documents(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, Measu
 
     involved = lookup(texts, checkpoint(members.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
     with_sets = with_text_columns(involved, partial(_whole_sets, minhash=minhash), "signature BINARY, shingles BINARY")
-    sets = write_table(with_sets.drop("text"))
+    sets = write_table(with_sets.drop("text")).frame
 
     first_links = _compare(_seats_with_first_members(members), sets, minhash)
     components = connected_components(first_links.union(marked.select("doc_id", "first")))
@@ -119,7 +120,7 @@ def _with_component(rows: DataFrame, components: Measured) -> DataFrame:
 def _seats_with_first_members(members: DataFrame) -> DataFrame:
     """Meetings in which the first member of a bucket receives the others. A large bucket takes many meetings."""
     pairs = members.where("doc_id != first").groupBy("doc_id", "first").agg(F.max("size").alias("size"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") * DOCUMENT_WEIGHT / BLOCK_WEIGHT))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GUESTS_PER_MEETING))
     seats = pairs.select(
         F.xxhash64("first", part).alias("meeting"), F.expr("stack(2, false, first, true, doc_id) AS (is_guest, doc_id)")
     )
@@ -164,9 +165,12 @@ def _seats_in_blocks(unsettled: DataFrame) -> DataFrame:
     )
 
 
-def _compare(seats: DataFrame, sets: Measured, minhash: MinHash) -> DataFrame:
-    """The links between components that turn up when each meeting's hosts are compared with all who attend."""
-    attending = lookup(seats, sets, "doc_id").repartition("meeting")
+def _compare(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The links between components that turn up when each meeting's hosts are compared with all who attend.
+
+    A document has one seat per meeting, not per partner, so no key of this join is hot.
+    """
+    attending = seats.join(sets.hint("merge"), "doc_id").repartition("meeting")
     in_order = attending.sortWithinPartitions("meeting", "is_guest", "doc_id")
     return map_batches(
         in_order.select("meeting", "is_guest", "component", "signature", "shingles"),
