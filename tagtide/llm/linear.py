@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtide.llm.tasks import Columns, ship_package, with_text_columns
+from tagtide.llm.tasks import Columns, prepare_tasks, with_text_columns
 
 FEATURE_BITS = 20
 WIDTH = 1 << FEATURE_BITS
@@ -110,7 +110,7 @@ def fit_averaged(
 
     Only weights reach the caller. The result is None if no shard could be trained.
     """
-    ship_package(sample.sparkSession)
+    prepare_tasks(sample.sparkSession)
     shards = max(1, ceil(max_rows / shard_rows))
     place = F.row_number().over(Window.partitionBy("shard").orderBy(F.crc32("text"), *sample.columns))
     dealt = sample.withColumn("shard", F.pmod(F.hash("text"), F.lit(shards))).withColumn("place", place)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.llm.tasks import ship_package
+from tagtide.llm.tasks import prepare_tasks
 from tagtide.plans.checkpoints import write_table
 from tagtide.plans.rows import with_row_key
 
@@ -40,7 +40,7 @@ def pack_sequences(
     """
     if not costs or min(costs) < 1 or shard_pieces < 1:
         raise ValueError("Lengths and the shard size must be positive")
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     costs, longest = dict(costs), max(costs)
     lengths = docs.select("doc_id", F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens"))
     last_piece = F.expr(f"greatest(n_tokens - 1, 0) DIV {longest}")

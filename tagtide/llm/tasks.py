@@ -25,14 +25,24 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 # The text that is worked on at once. Its arrays fit the processor's cache.
 SLICE_BYTES = 1 << 19
+# What passes between the JVM and Python at once. Both hold it outside the heap, where Spark does not account for it.
+BATCH_BYTES = 7 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = "tagtide-tasks.zip"
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in tasks, unless it was itself submitted as an archive."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make this package importable in tasks, and keep their batches small unless the session has set a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """A package that is no folder was submitted as an archive, which executors have already."""
     context = spark.sparkContext
     with _shipping:
         if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
@@ -70,7 +80,7 @@ def with_text_columns(
     docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
     """Add the columns that `compute` derives from an array of texts. Only the texts leave the JVM."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     added = StructType.fromDDL(schema)
     layout = to_arrow_schema(added)
 
@@ -88,7 +98,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that `compute` makes of each partition's batches."""
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     result = StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
     return rows.mapInArrow(lambda batches: (pa.record_batch(dict(made), layout) for made in compute(batches)), result)

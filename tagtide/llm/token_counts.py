@@ -18,7 +18,7 @@ from tagtide.llm.vocabulary import is_word_level, read_definition
 
 CHUNK_CHARS = 128
 # The chunks that are scanned at once. A longer text takes several scans, each starting where the last one ended.
-SCAN_CHUNKS = 1 << 14
+SCAN_CHUNKS = 1 << 13
 # What a worker keeps compiled before it starts afresh: about 120 MB.
 MAX_TRANSITIONS = 900_000
 

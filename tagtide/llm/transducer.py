@@ -9,6 +9,7 @@ import re
 import unicodedata
 from functools import lru_cache
 from itertools import pairwise, repeat
+from sys import intern
 
 import numpy as np
 from tokenizers import Tokenizer, normalizers
@@ -32,11 +33,11 @@ class _Merges:
     def __init__(self, model: dict):
         self._word_end = model["end_of_word_suffix"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
+        self._ranks = {tuple(map(intern, pair)): rank for rank, pair in enumerate(pairs)}
         tokens = {token.removesuffix(self._word_end) for token in model["vocab"]}
         self._token_starts = {token[:length] for token in tokens for length in range(1, len(token) + 1)}
-        self._boundaries = lru_cache(1 << 17)(self._boundaries)
-        self.finish = lru_cache(1 << 16)(self.finish)
+        self._boundaries = lru_cache(1 << 15)(self._boundaries)
+        self.finish = lru_cache(1 << 12)(self.finish)
 
     def settle(self, pending: str) -> tuple[int, str]:
         """The number of leading tokens that no continuation can change, and the bytes after them.
@@ -80,7 +81,9 @@ class CountingTransducer:
 
     def __init__(self, definition: str):
         parts = json.loads(definition)
-        tokenizer = Tokenizer.from_str(definition)
+        # The library is only asked about single characters, for which it needs no vocabulary.
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        tokenizer = Tokenizer.from_str(json.dumps(parts | no_model))
         self._normalize, self._cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self._merges = _Merges(parts["model"])
         added = sorted((token["content"] for token in parts["added_tokens"]), key=len, reverse=True)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.components import connected_components
-from tagtide.llm.tasks import ship_package
+from tagtide.llm.tasks import prepare_tasks
 from tagtide.plans.checkpoints import Measured, checkpoint, write_table
 from tagtide.plans.joins import lookup
 from tagtide.plans.rows import unused_name
@@ -53,7 +53,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
 
 def declared_links(pages: DataFrame) -> DataFrame:
     """A row (source, target) for each canonical link and each refresh redirect in the `html` of a page at `url`."""
-    ship_package(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
     tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(_HEAD_TAG), 1)).alias("tag"))
     reference = F.concat(F.regexp_extract("tag", _CANONICAL, 1), F.regexp_extract("tag", _REFRESH, 1))
     references = tags.select("url", reference.alias("reference")).where("url IS NOT NULL AND reference != ''")

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.llm.tasks import ship_package
+from tagtide.llm.tasks import prepare_tasks
 from tagtide.llm.warc_source import COLUMNS, WarcDataSource
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.joins import lookup
@@ -20,7 +20,7 @@ _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-paylo
 
 def register(spark: SparkSession) -> None:
     """Make `format("warc")` known to a session, and let Spark push filters down to Python data sources."""
-    ship_package(spark)
+    prepare_tasks(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     # A writer looks for the format in the thread's active session.
