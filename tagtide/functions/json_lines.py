@@ -1,5 +1,6 @@
 """Strict parsing of a collector's JSON lines."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,6 +14,14 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+_STRING_BODY = r"""(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"""
+_FRACTION = r"(?:0|[1-9]\d*+)(\.)\d++(?:[eE][+-]?\d++)?"
+_NUMBER = rf"(?<=[:,\[\s])-?(?:{_FRACTION}|0|[1-8]\d{{18}}|[1-9]\d{{0,17}})(?=[,\]}}\s])"
+# A valid member name (group 1), string value (its quotes are groups 2 and 3) or number (its point is group 4).
+_TOKEN = rf'("{_STRING_BODY}")(?=\s*:)|("){_STRING_BODY}(")|(?=[-\d]){_NUMBER}'
+# A character that JSON text never holds.
+_MARK = "\x01"
+
 
 def is_blank(line: str = "line") -> Column:
     """Whether a line is empty or only ASCII white space."""
@@ -25,23 +34,37 @@ def raw_post(line: str = "line") -> Column:
 
     A member of the wrong type becomes null and leaves the others intact.
 
-    Left to itself, Spark's parser ignores whatever follows the first value and keeps the first
-    members of a broken object. The line is therefore parsed inside an envelope whose last member is
-    only reached if the line ends where it should. The few lines that the parser flags get a second,
-    slower reading, which tells a wrong type from broken syntax.
+    Left to itself, Spark's parser ignores whatever follows the first value and keeps the first members of a broken
+    object. The line is therefore parsed inside an envelope, as the first of two array elements. The array's name and
+    its second element are a marker that no line can know, so a line cannot close the envelope or open another.
+    The few lines that the parser flags get a second, slower reading, which tells a wrong type from broken syntax.
     """
-    envelope = F.concat(F.lit('{"posts":['), line, F.lit('],"closed":true}'))
-    clean = _only_post(envelope, NESTED_POST, lambda parsed: parsed["flagged"].isNull())
-    flagged = _only_post(envelope, LOOSE_POST, lambda _: F.try_parse_json(envelope).isNotNull())
-    return F.coalesce(clean, _using(flagged, _with_parsed_hashtags))
+    marker = f"m{secrets.token_hex(8)}"
+    envelope = F.concat(F.lit(f'{{"{marker}":['), line, F.lit(f',{{"text":"{marker}"}}]}}'))
+
+    def only_post(schema: str, is_sound: Callable[[Column], Column] = F.isnull) -> Column:
+        def pick(parsed: Column) -> Column:
+            posts = parsed[marker]
+            is_closed = (F.size(posts) == 2) & (F.get(posts, 1)["text"] == marker)
+            return F.when(is_closed & is_sound(parsed["flagged"]), posts[0])
+
+        return _using(F.from_json(envelope, f"{marker} ARRAY<STRUCT<{schema}>>, flagged STRING", _OPTIONS), pick)
 
+    # Any value can be read as a string, so this reading is flagged for broken syntax only.
+    is_well_formed = only_post("text STRING").isNotNull()
+    loose = only_post(LOOSE_POST, lambda _: is_well_formed)
+    return F.coalesce(only_post(NESTED_POST), _using(loose, _with_parsed_hashtags))
 
-def _only_post(envelope: Column, schema: str, is_sound: Callable[[Column], Column]) -> Column:
-    def pick(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["posts"]) == 1) & is_sound(parsed), parsed["posts"][0])
 
-    layout = f"posts ARRAY<STRUCT<{schema}>>, closed BOOLEAN, flagged STRING"
-    return _using(F.from_json(envelope, layout, _OPTIONS), pick)
+def skeleton(line: str = "line") -> Column:
+    """A line with its strings emptied, its 64-bit integers made 0 and its fractions 0.5, so that few lines differ.
+
+    Member names stay. What was broken stays broken or becomes null.
+    """
+    marked = F.regexp_replace(line, _TOKEN, f"$1$2$3$4{_MARK}")
+    for ending, filled in (('"', '"'), (".", "0.5"), ("", "0")):
+        marked = F.replace(marked, F.lit(ending + _MARK), F.lit(filled))
+    return F.when(~F.col(line).contains(_MARK), marked)
 
 
 def _with_parsed_hashtags(post: Column) -> Column:

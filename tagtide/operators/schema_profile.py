@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.functions.json_lines import skeleton
 from tagtide.plans.rows import send_with_tasks
 
 _KINDS = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
@@ -19,13 +20,17 @@ def raw_schema_profile(lines: DataFrame) -> DataFrame:
     Takes (line_id, file_name, received_at, line). A path is the member names joined by '.', with '[]' for
     the elements of an array. Lines that are not one complete JSON object are skipped.
 
-    Nearly all lines have one of a few shapes, so they are counted by shape before shapes are taken apart.
+    Lines are counted by skeleton in the JVM, so only the distinct skeletons are walked in Python.
     """
-    shape = F.arrow_udf(_shapes, "STRING")("line")
+    skeletons = (
+        lines.groupBy(skeleton("line").alias("skeleton"))
+        .agg(F.count("*").alias("lines"), F.min(F.struct("received_at", "line_id", "file_name")).alias("arrival"))
+    )
+    shape = F.arrow_udf(_shapes, "STRING")("skeleton")
     shapes = (
-        lines.select(shape.alias("shape"), F.struct("received_at", "line_id", "file_name").alias("arrival"))
+        skeletons.withColumn("shape", shape)
         .groupBy("shape")
-        .agg(F.count("*").alias("lines"), F.min("arrival").alias("arrival"))
+        .agg(F.sum("lines").alias("lines"), F.min("arrival").alias("arrival"))
     )
     fields = F.inline(F.from_json("shape", "ARRAY<STRUCT<path: STRING, kind: STRING>>"))
     return (

@@ -1,8 +1,10 @@
+import json
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.functions.json_lines import skeleton
 from tagtide.functions.splits import id_bucket, is_training
 from tagtide.functions.text import terms, words
 from tagtide.functions.times import day_of, hour_of, parse_date, post_time, report_date, week_of
@@ -100,6 +102,12 @@ def test_a_line_that_is_not_one_whole_object_gives_a_null_row(spark):
         "{'id': 1}",
         '[{"id": 1}]',
         "null",
+        '""',
+        '{"id": 1}],"x":[1',
+        '{"id": 1}],"closed":true} junk',
+        '{"id": 1}],"posts":[{"id": 2}',
+        '{"id": 1},{"text": "m"}],"x":[{}',
+        '{"id": 1, "retweet_count": "100+", "x": [1,]}',
         "stream closed",
     ]
     lines = frame(spark, "line STRING", [(line,) for line in [*broken, "", " \t "]])
@@ -115,3 +123,16 @@ def test_a_member_of_the_wrong_type_leaves_the_others_intact(spark):
     )
     expected = (2**63 - 1, "é &amp;\n", None, None, ["a", None, None, None, "é😀", ""], "", None, None, None)
     assert_rows(flatten_lines(frame(spark, "line STRING", [(line,)])), [expected])
+
+
+def test_a_repeated_member_beside_one_of_the_wrong_type_loses_no_post(spark):
+    line = '{"id": 3, "lang": "a", "lang": "b", "retweet_count": "100+"}'
+    assert_rows(flatten_lines(frame(spark, "line STRING", [(line,)])), [(3, *NO_POST[1:])])
+
+
+def test_lines_that_differ_only_in_their_values_share_a_skeleton(spark):
+    lines = [json.dumps({"a:1,": f'x": {n}, \\', "b": [-n, n / 7, None, 2**63]}) for n in range(500)]
+    # Corrupted lines, made up for the test.
+    broken = ['{"a": 01}', '{"a": 1-2}', '{"a": "\\x"}', '{"a": 1.}']
+    skeletons = frame(spark, "line STRING", [(line,) for line in lines + broken]).select(skeleton()).distinct()
+    assert_rows(skeletons, [(text,) for text in [f'{{"a:1,": "", "b": [0, 0.5, null, {2**63}]}}', *broken]])
