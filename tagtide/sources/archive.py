@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 from tagtide.functions.times import day_of, parse_date, post_time
 from tagtide.plans.rows import with_costly_column
 from tagtide.schemas import POST, POST_COLUMNS
-from tagtide.sources.filesystem import Files, replacing
+from tagtide.sources.filesystem import Files, check_replaceable, replacing
 
 _MARKER = "_POSTS_BY_DAY"
 
@@ -18,7 +18,9 @@ ARCHIVED_POST = StructType([*POST, StructField("post_time", TimestampType()), St
 
 def write_archive(posts: DataFrame, path: str) -> None:
     """Replace the whole archive."""
-    _write(_dated(posts), path, "static")
+    # Rebalancing gathers each day into few files, yet splits a busy day among tasks.
+    replacing(_dated(posts).hint("rebalance", "post_day"), path).partitionBy("post_day").save(format="parquet")
+    _mark(posts.sparkSession, path)
 
 
 def is_archive(spark: SparkSession, path: str) -> bool:
@@ -29,9 +31,13 @@ def is_archive(spark: SparkSession, path: str) -> bool:
 def reload_day(posts: DataFrame, path: str, day: date | str) -> None:
     """Replace one day of the archive with that day's rows of `posts`, leaving the other days untouched.
 
-    If `posts` has no row of that day, nothing changes.
+    If `posts` has no row of that day, the day is empty afterwards.
     """
-    _write(_dated(posts).where(F.col("post_day") == parse_date(day)), path, "dynamic")
+    day = parse_date(day)
+    check_replaceable(posts.sparkSession, path)
+    rows = _dated(posts).where(F.col("post_day") == day).drop("post_day")
+    replacing(rows.hint("rebalance"), f"{path}/post_day={day}").save(format="parquet")
+    _mark(posts.sparkSession, path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -44,9 +50,6 @@ def _dated(posts: DataFrame) -> DataFrame:
     return timed.withColumn("post_day", day_of("post_time"))
 
 
-def _write(posts: DataFrame, path: str, overwrite_mode: str) -> None:
-    # Rebalancing gathers each day into few files, yet splits a busy day among tasks.
-    writer = replacing(posts.hint("rebalance", "post_day"), path).partitionBy("post_day")
-    writer.save(format="parquet", partitionOverwriteMode=overwrite_mode)
-    if not is_archive(posts.sparkSession, path):
-        Files(posts.sparkSession).publish_text(f"{path}/{_MARKER}", "")
+def _mark(spark: SparkSession, path: str) -> None:
+    if not is_archive(spark, path):
+        Files(spark).publish_text(f"{path}/{_MARKER}", "")

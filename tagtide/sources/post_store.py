@@ -1,41 +1,85 @@
 """A stored table of posts into which later deliveries are merged."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagtide.operators.updates import apply_updates, latest_updates
-from tagtide.plans.checkpoints import measure
-from tagtide.schemas import POST, POST_COLUMNS, POST_UPDATE
+from tagtide.operators.updates import latest_updates
+from tagtide.plans.checkpoints import Measured, measure
+from tagtide.plans.joins import lookup
+from tagtide.schemas import POST_COLUMNS, POST_UPDATE
+from tagtide.sources.filesystem import Files
 from tagtide.sources.versioned import VersionedTable
 
+ROWS_PER_RANGE = 5_000_000
+# A range is compacted once this many batches have added updates to it.
+PENDING_BATCHES = 16
+
 
 class PostStore:
-    """The posts as first loaded, and beside them the latest update of every id that has had one.
+    """Posts in ranges of ids. Each range has a partition of settled rows and one of pending updates.
 
-    A merge rewrites only the updates, never the posts, and `read` lays the one over the other. Deletions
-    stay on record, so that an older update arriving late cannot bring a post back.
+    A merge only appends its batch to the pending updates of the ranges that it touches, and `read` lays those over
+    the settled rows. Compaction folds them in. A settled row remembers the update that it came from, and deletions
+    stay on record, so an older update that arrives late can never override a newer one or bring a post back.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._updates = VersionedTable(spark, f"{path}/updates")
-        self.originals = spark.read.schema(POST).parquet(f"{path}/originals")
+        self._table = VersionedTable(spark, path)
 
     @classmethod
-    def create(cls, posts: DataFrame, path: str) -> "PostStore":
+    def create(cls, posts: DataFrame, path: str, rows_per_range: int = ROWS_PER_RANGE) -> "PostStore":
         """Start a store from flat posts. Fails if there is one at `path` already."""
-        posts.select(POST_COLUMNS).write.parquet(f"{path}/originals")
-        VersionedTable.open_or_create(posts.sparkSession, f"{path}/updates", POST_UPDATE)
-        return cls(posts.sparkSession, path)
-
-    @property
-    def latest(self) -> DataFrame:
-        """The update in force for each updated id."""
-        return self._updates.read()
+        spark = posts.sparkSession
+        if Files(spark).exists(f"{path}/versions") and not VersionedTable(spark, path).is_new:
+            raise FileExistsError(path)
+        rows, quartiles = posts.agg(F.count("id"), F.percentile_approx("id", [0.25, 0.75], 100)).first()
+        spacing = max(1, 2 * (quartiles[1] - quartiles[0]) // rows) if rows else 1
+        partition = f"2 * coalesce(id DIV {min(max(2, spacing * rows_per_range), 2**62):d}, 0) + int(is_pending)"
+        settled = posts.select(POST_COLUMNS).to(POST_UPDATE).withColumn("is_pending", F.lit(False))
+        VersionedTable.open_or_create(spark, path, settled.schema, partition).replace(settled)
+        return cls(spark, path)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a batch of updates, wholly or not at all. Batches may repeat and come in any order."""
-        self._updates.replace(latest_updates(self.latest.union(updates.to(POST_UPDATE))))
+        self._table.append(latest_updates(updates.to(POST_UPDATE)).withColumn("is_pending", F.lit(True)))
+        self.compact(PENDING_BATCHES)
+
+    def compact(self, min_batches: int = 1) -> None:
+        """Fold the pending updates into those ranges that have them from at least `min_batches` batches."""
+        due = [int(name) // 2 for name, count in self._table.appends.items() if int(name) % 2 and count >= min_batches]
+        if due:
+            folded = self._in_force(due, POST_UPDATE.names).withColumn("is_pending", F.lit(False))
+            self._table.replace(folded, _settled(due) | _pending(due))
 
     def read(self) -> DataFrame:
         """The posts as they stand now."""
-        latest = self.latest
-        return apply_updates(self.originals, latest, measure(latest.select("id")))
+        rows = self._in_force({int(name) // 2 for name in self._table.partitions}, POST_UPDATE.names)
+        return rows.where("is_deleted IS NOT TRUE").select(POST_COLUMNS)
+
+    def rows_of(self, ids: Measured, columns: list[str]) -> DataFrame:
+        """The rows in force for some ids, deletions included. Only their ranges are opened."""
+        partitions = ids.frame.withColumn("is_pending", F.lit(False)).agg(F.collect_set(self._table.partition))
+        rows = self._in_force({int(name) // 2 for name in partitions.first()[0]}, columns)
+        return lookup(rows, ids, "id", "left_semi")
+
+    def _in_force(self, ranges: Collection[int], columns: list[str]) -> DataFrame:
+        """The rows of some ranges after their pending updates. A range without any takes part in no join."""
+        updated = {int(name) // 2 for name in _pending(ranges) & self._table.partitions}
+        rows = self._table.read(_settled(set(ranges) - updated)).select(columns)
+        if not updated:
+            return rows
+        settled, pending = (self._table.read(names(updated)).select(columns) for names in (_settled, _pending))
+        ids = measure(pending.select("id"))
+        rivals = lookup(settled.where(F.col("update_id").isNotNull()), ids, "id", "left_semi")
+        latest = latest_updates(pending.unionByName(rivals))
+        return rows.unionByName(lookup(settled, ids, "id", "left_anti")).unionByName(latest)
+
+
+def _settled(ranges: Collection[int]) -> set[str]:
+    return {str(2 * number) for number in ranges}
+
+
+def _pending(ranges: Collection[int]) -> set[str]:
+    return {str(2 * number + 1) for number in ranges}

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,7 +52,12 @@ class VersionedTable:
     @property
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
-        return set(map(_partition_of, self._current["folders"]))
+        return set(self.appends)
+
+    @property
+    def appends(self) -> Counter[str]:
+        """For each partition, the number of writes that its rows come from."""
+        return Counter(map(_partition_of, self._current["folders"]))
 
     @property
     def partition(self) -> Column | None:

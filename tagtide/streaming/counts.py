@@ -9,12 +9,11 @@ from tagtide.functions.times import hour_of
 from tagtide.operators.countries import daily_country_counts
 from tagtide.operators.hashtags import count_hashtags
 from tagtide.operators.posts import flatten_lines, located_posts, parse_lines, timed_posts
-from tagtide.operators.updates import UPDATE_COLUMNS, apply_updates, latest_updates
+from tagtide.operators.updates import UPDATE_COLUMNS, latest_updates
 from tagtide.plans.checkpoints import checkpoint
-from tagtide.plans.joins import lookup
-from tagtide.plans.rows import cores, one_task_per_core
+from tagtide.plans.rows import one_task_per_core
 from tagtide.sources.filesystem import replacing
-from tagtide.sources.post_store import PostStore
+from tagtide.sources.post_store import PENDING_BATCHES, PostStore
 from tagtide.sources.versioned import VersionedTable
 from tagtide.streaming.job import StreamJob
 
@@ -86,31 +85,33 @@ def hourly_late_counts(lines: DataFrame, folder: str, allowed_delay: int = ALLOW
 def corrected_hashtag_counts(updates: DataFrame, folder: str, store: PostStore) -> StreamJob:
     """Merge a stream of updates into a store, and keep (hashtag, count) of its posts current.
 
-    A batch withdraws the tags that its ids had and adds those they have now; no other post is counted again.
+    A batch withdraws the tags that its ids had and adds those they have now. It opens only the ranges of those ids,
+    and appends its changes as signed counts, which are summed on reading and folded in every so many batches.
     """
-    buckets = f"pmod(xxhash64(hashtag), {cores(updates)})"
-    schema = count_hashtags(store.originals).schema
-    table = VersionedTable.open_or_create(updates.sparkSession, f"{folder}/counts", schema, buckets)
+    initial = count_hashtags(store.read())
+    table = VersionedTable.open_or_create(updates.sparkSession, f"{folder}/counts", initial.schema)
     if table.is_new:
-        table.replace(count_hashtags(store.read()))
+        table.replace(initial)
+
+    def current() -> DataFrame:
+        return table.read().groupBy("hashtag").agg(F.sum("count").alias("count")).where(F.col("count") != 0)
 
     def correct(arrived: DataFrame, batch: int) -> None:
         # The counts go first: they are worked out against the store as it was before the batch.
         if not table.has_batch(batch):
-            add_counts(table, _count_changes(store, arrived), ["count"], batch)
+            table.append(_count_changes(store, arrived), batch)
         store.merge(arrived)
+        if table.appends.total() > PENDING_BATCHES:
+            table.replace(current())
 
-    return StreamJob(updates, folder, table.read, correct)
+    return StreamJob(updates, folder, current, correct)
 
 
 def _count_changes(store: PostStore, updates: DataFrame) -> DataFrame:
     columns = [*UPDATE_COLUMNS, "id", "hashtags"]
     arrived = checkpoint(latest_updates(updates.select(columns)))
-    ids = arrived.select("id")
-    known = lookup(store.latest.select(columns), ids, "id", "left_semi")
-    originals = lookup(store.originals.select("id", "hashtags"), ids, "id", "left_semi")
-
-    before = apply_updates(originals, known, ids.bounding(known.select("id")))
+    known = checkpoint(store.rows_of(arrived.select("id"), columns)).frame
+    before = known.where("is_deleted IS NOT TRUE")
     after = latest_updates(known.unionByName(arrived.frame)).where(~F.col("is_deleted"))
     tag = F.explode("hashtags").alias("hashtag")
     changes = after.select(tag, F.lit(1).alias("count")).union(before.select(tag, F.lit(-1)))

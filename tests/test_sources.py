@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tagtide.operators.countries import country_counts
+from tagtide.plans.checkpoints import checkpoint
 from tagtide.schemas import POST_UPDATE
 from tagtide.sources.archive import read_archive, reload_day, write_archive
 from tagtide.sources.csv_files import read_csv, write_csv
@@ -74,6 +75,11 @@ def test_reloading_a_day_replaces_only_that_day(spark, archive):
     assert all(path.exists() for path in untouched)
 
 
+def test_a_day_that_has_lost_all_its_posts_is_empty_after_a_reload(spark, archive):
+    reload_day(posts(spark, [{"id": 8, "created_at": at("2024-01-09")}]), archive, "01/08/2024")
+    assert_rows(read_archive(spark, archive).select("id"), [(2,), (3,)])
+
+
 def test_a_report_on_the_archive_opens_only_its_days(spark, archive):
     for path in data_files(archive):
         if "2024-01-08" not in str(path):
@@ -117,3 +123,21 @@ def test_a_failed_merge_leaves_the_previous_state(spark, tmp_path):
     with pytest.raises(PySparkException):
         store.merge(failing.withColumn("text", F.raise_error("the machine went down").cast("string")))
     assert_rows(PostStore(spark, str(tmp_path)).read().select("id", "text"), [(1, "edited")])
+
+
+def test_a_batch_neither_reads_nor_rewrites_other_ranges_and_deletions_survive_compaction(spark, tmp_path):
+    store = PostStore.create(posts(spark, [{"id": number} for number in range(40)]), str(tmp_path), rows_per_range=10)
+    others = {path: path.read_bytes() for path in data_files(tmp_path) if path.parent.name != "part=0"}
+    assert len(others) == 3
+    for path in others:
+        path.write_text("not Parquet")
+    store.merge(frame(spark, POST_UPDATE, [_update(1, 9, 1, None), _update(2, 9, 2, "edited")]))
+    store.compact()
+    store.merge(frame(spark, POST_UPDATE, [_update(3, 8, 1, "stale"), _update(4, 8, 2, "stale")]))
+    in_force = store.rows_of(checkpoint(spark.range(1, 4)), POST_UPDATE.names)
+    assert_rows(in_force.select("id", "is_deleted"), [(1, True), (2, False), (3, None)])
+
+    for path, content in others.items():
+        path.write_bytes(content)
+    expected = [(number, "edited" if number == 2 else None) for number in range(40) if number != 1]
+    assert_rows(store.read().select("id", "text"), expected)
