@@ -28,18 +28,34 @@ def hashtag_waves(posts: DataFrame, folder: str, gap_seconds: int = WAVE_GAP_SEC
     waves = VersionedTable.open_or_create(posts.sparkSession, f"{folder}/waves", schema, last_week)
 
     def extend(arrived: DataFrame, batch: int) -> None:
-        if waves.has_batch(batch):
-            return
-        spans = checkpoint(activity_spans(arrived, gap_seconds), earliest=F.min(F.unix_seconds("first_time")))
-        if spans.rows:
-            first_week = (spans.metrics["earliest"] - gap_seconds) // _WEEK_SECONDS
-            in_reach = {name for name in waves.partitions if int(name) >= first_week}
-            waves.replace(merge_waves(waves.read(in_reach).unionByName(spans.frame), gap_seconds), in_reach, batch)
+        if not waves.has_batch(batch):
+            _add_spans(waves, activity_spans(arrived, gap_seconds), gap_seconds, batch)
 
     tagged = posts.select("created_at", "hashtags")
     return StreamJob(tagged, folder, lambda: waves.read().where(F.col("count") >= min_count), extend)
 
 
+def _add_spans(waves: VersionedTable, spans: DataFrame, gap_seconds: int, batch: int) -> None:
+    """Merge new spans with the stored waves of their tags nearby, and rewrite only the weeks in which one changes."""
+    first, last = F.unix_seconds("first_time"), F.unix_seconds("last_time")
+    reach = {"start": F.min(first) - gap_seconds, "end": F.max(last) + gap_seconds}
+    new = checkpoint(spans, **reach)
+    if not new.rows:
+        return
+    weeks = {name for name in waves.partitions if int(name) >= new.metrics["start"] // _WEEK_SECONDS}
+    stored = waves.read(weeks).where(F.col("first_time") <= F.timestamp_seconds(F.lit(new.metrics["end"])))
+    reach_by_tag = new.bounding(new.frame.groupBy("hashtag").agg(*(edge.alias(name) for name, edge in reach.items())))
+    nearby = lookup(stored, reach_by_tag, "hashtag").where((last >= F.col("start")) & (first <= F.col("end")))
+    nearby = checkpoint(nearby.select(spans.columns))
+    merged = checkpoint(merge_waves(nearby.frame.unionByName(new.frame), gap_seconds))
+
+    outdated = lookup(nearby.frame, merged, spans.columns, "left_anti")
+    outdated = checkpoint(outdated, weeks=F.collect_set(waves.partition))
+    touched = set(outdated.metrics["weeks"])
+    unchanged = lookup(waves.read(touched), outdated, spans.columns, "left_anti")
+    waves.replace(unchanged.unionByName(lookup(merged.frame, nearby, spans.columns, "left_anti")), touched, batch)
+
+
 def quote_matches(posts: DataFrame, folder: str, max_lag_seconds: int = DAY_SECONDS) -> StreamJob:
     """Append each distinct (id, quoted_status_id, lag_seconds) of a quote written soon after the post it quotes.
 
@@ -74,29 +90,27 @@ def _week(seconds: str) -> str:
 
 
 def _matches_of(arrived: Measured, earlier: DataFrame, max_lag_seconds: int) -> DataFrame:
-    """The matches in which the quote or the quoted post has just arrived.
-
-    Time is cut into slots as long as the largest lag, and a quote only meets the rows of its own slot and the last.
-    """
-    slot = f"floor(seconds / {max_lag_seconds + 1:d})"
+    """The matches of new quotes with any post, and of earlier quotes with new posts. No two old rows ever meet."""
     quoted_ids = arrived.bounding(arrived.frame.select(F.col("quoted_status_id").alias("id")).dropna().distinct())
-    targets = _flagged(arrived.frame, lookup(earlier, quoted_ids, "id", "left_semi")).selectExpr(
-        "id AS quoted_status_id", f"{slot} AS slot", "seconds AS target_seconds", "is_new AS target_is_new"
-    )
-    quotes = _flagged(arrived.frame, earlier).dropna().selectExpr("*", f"explode(array({slot}, {slot} - 1)) AS slot")
+    new_ids = arrived.bounding(arrived.frame.select(F.col("id").alias("quoted_status_id")).distinct())
+    targets = checkpoint(arrived.frame.unionByName(lookup(earlier, quoted_ids, "id", "left_semi")))
+    waiting = lookup(earlier.dropna(), new_ids, "quoted_status_id", "left_semi")
+    of_new_quotes = _within_lag(arrived.frame.dropna(), targets, max_lag_seconds)
+    return of_new_quotes.union(_within_lag(waiting, arrived, max_lag_seconds)).distinct()
+
+
+def _within_lag(quotes: DataFrame, targets: Measured, max_lag_seconds: int) -> DataFrame:
+    """Time is cut into slots as long as the largest lag, and a quote only meets rows of its own slot and the last."""
+    slot = F.floor(F.col("seconds") / (max_lag_seconds + 1))
+    slotted = targets.bounding(targets.frame.select("id", slot, "seconds").toDF("quoted_status_id", "slot", "posted"))
     return (
-        lookup(quotes, checkpoint(targets), ["quoted_status_id", "slot"])
-        .withColumn("lag_seconds", F.col("seconds") - F.col("target_seconds"))
-        .where((F.col("is_new") | F.col("target_is_new")) & F.col("lag_seconds").between(0, max_lag_seconds))
+        lookup(quotes.withColumn("slot", F.explode(F.array(slot, slot - 1))), slotted, ["quoted_status_id", "slot"])
+        .withColumn("lag_seconds", F.col("seconds") - F.col("posted"))
+        .where(F.col("lag_seconds").between(0, max_lag_seconds))
         .select(*_MATCH)
-        .distinct()
     )
 
 
-def _flagged(new: DataFrame, old: DataFrame) -> DataFrame:
-    return old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-
-
 def _unpublished(found: DataFrame, published: DataFrame) -> DataFrame:
     """Drop the matches that redelivered posts bring up again. Ids rise with time, so most old files are skipped."""
     fresh = checkpoint(found, lowest_id=F.min("id"))

@@ -4,12 +4,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tagtide.schemas import POST, POST_UPDATE
+from tagtide.classifier.model import WordModel
+from tagtide.schemas import NESTED_POST, POST, POST_UPDATE
 from tagtide.sources.post_store import PostStore
+from tagtide.sources.versioned import VersionedTable
 from tagtide.streaming import activity, counts, posts, rankings
 from tagtide.streaming.job import STATE_SETTINGS, StreamJob
 from tagtide.streaming.replay import Replay
-from tests.building import at, frame, raw_line, tagged
+from tests.building import at, frame, raw_line, tagged, topic_posts
 from tests.comparing import assert_rows
 
 LINE = "line_id BIGINT, received_at TIMESTAMP, line STRING"
@@ -88,6 +90,45 @@ def test_a_late_post_joins_two_waves_across_stored_weeks(spark, tmp_path):
     assert_rows(job.result(), [("a", datetime(2024, 1, 10, 23), datetime(2024, 1, 11, 1), 3)])
 
 
+def test_a_very_old_post_rewrites_only_the_week_of_its_own_wave(spark, tmp_path):
+    weekly = [{"created_at": at(f"2024-01-{day:02}"), "hashtags": ["a", "a", "b"]} for day in (1, 8, 15, 22)]
+    late = [{"created_at": at(time), "hashtags": ["a"]} for time in ("2024-01-01 00:30", "2024-02-01")]
+    replay = _replay(spark, tmp_path, POST, [weekly, late])
+    waves = replay.run(lambda stream: activity.hashtag_waves(stream, str(tmp_path / "job")))
+    assert_rows(waves, [("a", datetime(2024, 1, 1), datetime(2024, 1, 1, 0, 30), 3)])
+    assert len(VersionedTable(spark, str(tmp_path / "job" / "waves")).unused_folders()) == 1
+
+
+def test_a_batch_that_is_run_again_adds_no_flat_post(spark, tmp_path):
+    replay = _replay(spark, tmp_path, LINE, [[{"line": raw_line(1)}, {"line": raw_line(1)}, {"line": "broken"}]])
+    job = posts.flatten_posts(replay.stream, str(tmp_path / "job"))
+    _step(replay, job)
+    _run_last_batch_again(job)
+    assert_rows(job.result().select("id"), [(1,), (1,), (None,)])
+
+
+def test_a_batch_that_is_run_again_is_neither_assigned_nor_classified_twice(spark, tmp_path):
+    post = {"id": 1, "text": "purr", "entities": {"hashtags": [{"text": "x"}, {"text": "cats"}]}}
+    replay = _replay(spark, tmp_path, NESTED_POST, [[post, {"id": 2}]])
+    model = WordModel.train(topic_posts(spark, [{"topic": "cats", "text": "purr purr"}]), hold_out=False)
+    assigning = posts.assign_topics(replay.stream, str(tmp_path / "assign"), ["cats"])
+    classifying = posts.classify(replay.stream, str(tmp_path / "classify"), model)
+    replay.deliver()
+    for job in (assigning, classifying):
+        job.catch_up()
+        _run_last_batch_again(job)
+    assert_rows(assigning.result().select("id", "topic"), [(1, "cats")])
+    assert_rows(classifying.result(), [(1, "cats", 2), (2, None, None)])
+
+
+def test_a_batch_that_is_run_again_is_not_counted_twice_for_its_country(spark, tmp_path):
+    replay = _replay(spark, tmp_path, POST, [[{"country_code": "AA", "created_at": at("2024-01-08")}] * 2])
+    job = counts.country_daily_counts(replay.stream, str(tmp_path / "job"))
+    _step(replay, job)
+    _run_last_batch_again(job)
+    assert_rows(job.result().select("country_code", "count"), [("AA", 2)])
+
+
 def test_quotes_match_in_either_order_and_only_once(spark, tmp_path):
     def post(post_id: int, quoted: int | None, time: str) -> dict:
         return {"id": post_id, "quoted_status_id": quoted, "created_at": at(time)}
