@@ -73,10 +73,15 @@ def full_run(
     _check_folder(spark, input_path, folder)
 
     flat_posts, topic_posts = output_of(folder, "flatten_posts"), output_of(folder, "assign_topics")
+
+    def assign_topics(*arguments) -> None:
+        ranking = read_csv(spark, output_of(folder, "top_hashtags"), schemas.HASHTAG_RANKING)
+        core.assign_topics(*arguments, ranking=ranking)
+
     steps: dict[str, tuple[Callable, str, tuple[date, ...]]] = {
         "flatten_posts": (core.flatten_posts, input_path, ()),
         "top_hashtags": (core.top_hashtags, flat_posts, ()),
-        "assign_topics": (core.assign_topics, flat_posts, ()),
+        "assign_topics": (assign_topics, flat_posts, ()),
         "topic_predictions": (core.topic_predictions, topic_posts, ()),
         "country_counts": (core.country_counts, flat_posts, (start, end)),
         "weekly_top_topics": (core.weekly_top_topics, flat_posts, (week_start,)),
@@ -125,8 +130,8 @@ def _receipt(files: Files, folder: str, job: str, source: str, dates: tuple[date
     facts = json.dumps(
         {
             "dates": list(map(str, dates)),
-            "input": files.describe(source) + files.describe(f"{source}/_SUCCESS"),
-            "output": files.describe(output) + files.describe(f"{output}/_SUCCESS"),
+            "input": files.fingerprint(source),
+            "output": files.fingerprint(output),
         }
     )
     return f"{folder.rstrip('/')}/finished/{job}-{sha256(facts.encode()).hexdigest()}.json", facts

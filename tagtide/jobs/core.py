@@ -19,10 +19,10 @@ from tagtide.classifier.scoring import predict_held_out
 from tagtide.functions.times import parse_date
 from tagtide.operators import countries, hashtags, topics, weekly
 from tagtide.operators.posts import flatten_lines
-from tagtide.plans.checkpoints import checkpoint
+from tagtide.plans.checkpoints import checkpoint, write_table
 from tagtide.sources.csv_files import read_csv, write_csv, write_report
 from tagtide.sources.filesystem import check_paths
-from tagtide.sources.posts import format_of, read_lines, read_posts, write_json
+from tagtide.sources.posts import format_of, is_parquet, read_lines, read_posts, write_json
 
 SAMPLE_SIZE = 10
 
@@ -116,7 +116,10 @@ def topic_predictions(
     A post that matches no word gets its own label, or with `strict` no prediction.
     """
     check_paths(spark, input_path, output_path)
-    posts = read_posts(spark, input_path, schemas.TOPIC_POST)
+    posts = read_posts(spark, input_path, schemas.TOPIC_POST).select("id", "text", "topic", "user_description")
+    if not is_parquet(input_path):
+        # Labelling, training and scoring each read the posts, so JSON is parsed once into a columnar table.
+        posts = write_table(posts).frame
     predictions = predict_held_out(posts, WordModel.train(posts, top_words), own_label_if_unmatched=not strict)
     if single_file:
         predictions = predictions.repartition(1)

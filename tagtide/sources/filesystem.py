@@ -1,6 +1,7 @@
 """Small-file operations on any file system that the Spark session can reach."""
 
 import uuid
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,12 +11,10 @@ SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
 class Content(NamedTuple):
-    """A file or folder: the files and bytes in it, and the millisecond of its last change."""
+    """A file or folder and the bytes in it."""
 
     path: str
-    files: int
     size: int
-    changed: int
 
 
 class Files:
@@ -89,11 +88,21 @@ class Files:
         facts = []
         for path in self.matches(pattern):
             system, location = self._locate(path)
-            content = system.getContentSummary(location)
-            changed = system.getFileStatus(location).getModificationTime()
-            facts.append(Content(path, content.getFileCount(), content.getLength(), changed))
+            facts.append(Content(path, system.getContentSummary(location).getLength()))
         return facts
 
+    def fingerprint(self, pattern: str) -> str:
+        """A hash of the name, size and time of every file that the pattern matches, or that lies below a match."""
+        system, location = self._locate(pattern)
+        waiting, facts = list(system.globStatus(location) or []), []
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                waiting += system.listStatus(status.getPath())
+            else:
+                facts.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return sha256(repr(sorted(facts)).encode()).hexdigest()
+
 
 def check_paths(spark: SparkSession, input_path: str, *output_paths: str, replaced: bool = True) -> None:
     """Before any work is done, refuse a missing input, and outputs that overlap it, each other or other files."""

@@ -19,12 +19,16 @@ def format_of(path: str) -> str:
     raise ValueError(f"Cannot tell the format of {path!r}: the name must end in .json or .parquet")
 
 
+def is_parquet(path: str) -> bool:
+    """Whether the suffix of a file or folder names Parquet."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_posts(spark: SparkSession, path: str, schema: StructType = POST) -> DataFrame:
     """Read flat posts from an archive by day, from Parquet if the path ends in .parquet, or else from JSON Lines."""
     if is_archive(spark, path):
         return read_archive(spark, path)
-    is_parquet = path.rstrip("/").endswith(".parquet")
-    return spark.read.schema(schema).format("parquet" if is_parquet else "json").load(path)
+    return spark.read.schema(schema).format("parquet" if is_parquet(path) else "json").load(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tagtide import cli
+from tagtide.classifier.scoring import predict_held_out
 from tagtide.jobs import chains, core, ingest, reports
 from tagtide.schemas import POST_LINE
 from tests.building import at, data_files, frame, raw_line, write_lines, write_posts
@@ -129,6 +130,24 @@ def test_a_full_run_redoes_only_what_is_unfinished_damaged_or_changed(spark, tmp
     assert chains.full_run(spark, source, folder, *DATES[:2], "01/15/2024") == ["weekly_top_topics"]
 
 
+def test_an_edit_that_keeps_a_raw_file_as_long_as_it_was_starts_the_chain_again(spark, tmp_path):
+    for tag in ("old", "new"):
+        write_lines(tmp_path / "raw" / "feed.json", [raw_line(1, (tag,))])
+        ran = chains.full_run(spark, str(tmp_path / "raw"), str(tmp_path / "out"), *DATES, stop_after="top_hashtags")
+        assert ran == ["flatten_posts", "top_hashtags"]
+
+
+def test_a_full_run_ranks_once_and_predicts_without_parsing_json_again(spark, tmp_path, monkeypatch):
+    def from_parquet_only(posts, model, **options):
+        assert {Path(file).suffix for file in posts.inputFiles() + model.vocabulary.inputFiles()} == {".parquet"}
+        return predict_held_out(posts, model, **options)
+
+    monkeypatch.delattr("tagtide.operators.topics.top_hashtags")
+    monkeypatch.setattr(core, "predict_held_out", from_parquet_only)
+    source = write_lines(tmp_path / "raw.json", [raw_line(number, ("a",)) for number in range(9)])
+    assert len(chains.full_run(spark, source, str(tmp_path / "out"), *DATES, stop_after="topic_predictions")) == 4
+
+
 def test_the_command_line_runs_a_job(spark, flat_posts, tmp_path, capsys):
     assert cli.main(["weekly-topics", flat_posts, "1/8/2024", str(tmp_path / "out"), "-k", "1"], spark) == 0
     assert _only_file(tmp_path / "out")[1:] == ['"",,1', "AA,z,2", "BB,b,2"]
