@@ -13,7 +13,7 @@ from tagtide.classifier.labels import labeled_split, with_topic_name
 from tagtide.classifier.model import WordModel
 from tagtide.functions.tags import first_tag_among
 from tagtide.functions.text import TEXT_COLUMNS, words
-from tagtide.plans.checkpoints import checkpoint
+from tagtide.plans.checkpoints import checkpoint, measure
 from tagtide.plans.joins import lookup
 from tagtide.plans.matrix import WeightMatrix
 from tagtide.plans.rows import on_all_cores, with_row_key
@@ -77,17 +77,33 @@ def predict_held_out(topic_posts: DataFrame, model: WordModel, own_label_if_unma
     By default a post that matches no word is given its own label, which flatters the accuracy;
     without `own_label_if_unmatched` its prediction is null.
     """
-    best = checkpoint(best_labels(topic_posts, model).drop("confidence"))
     posts = held_out_posts(topic_posts, model)
+    if model.weights.fits_in_tasks and not measure(topic_posts.select("id")).is_small:
+        # Joining by id would shuffle every text. Only the few ids that repeat need it; the rest are scored in the scan.
+        repeated = checkpoint(posts.groupBy("id").count().where(F.col("count") > 1).select("id"))
+        alone = predict_rows(lookup(posts, repeated, "id", "left_anti"), model.weights, posts.columns)
+        predicted = alone.unionByName(_predict_by_id(lookup(topic_posts, repeated, "id", "left_semi"), model))
+    else:
+        predicted = _predict_by_id(topic_posts, model)
     prediction = F.coalesce("predicted_label", "label") if own_label_if_unmatched else F.col("predicted_label")
-    return lookup(posts, best, "id", "left").select(*posts.columns, prediction.alias("prediction"))
+    return predicted.select(*posts.columns, prediction.alias("prediction"))
+
+
+def _predict_by_id(topic_posts: DataFrame, model: WordModel) -> DataFrame:
+    return lookup(held_out_posts(topic_posts, model), checkpoint(best_labels(topic_posts, model)), "id", "left")
 
 
 def predict_rows(posts: DataFrame, weights: WeightMatrix, keep: Sequence[str]) -> DataFrame:
-    """Score each row alone: (*keep, predicted_label, confidence), both null if no word matches."""
-    rows = with_row_key(on_all_cores(posts.select(*keep, *TEXT_COLUMNS)))
-    row_words = rows.select("row_key", *keep, F.explode_outer(words()).alias("word"))
-    best = weights.heaviest_by(row_words, ["row_key", *keep])
+    """Score each row alone: (*keep, predicted_label, confidence), both null if no word matches.
+
+    With a model of ordinary size, that needs neither a sort nor a shuffle.
+    """
+    rows = posts.select(*dict.fromkeys([*keep, *TEXT_COLUMNS]))
+    if weights.fits_in_tasks:
+        best = rows.withColumn("best", weights.heaviest_of(words())).select(*keep, "best.*")
+    else:
+        row_words = with_row_key(on_all_cores(rows)).select("row_key", *keep, F.explode_outer(words()).alias("word"))
+        best = weights.heaviest_by(row_words, ["row_key", *keep])
     return best.selectExpr(*keep, "best_column AS predicted_label", "best_sum AS confidence")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.operators.posts import located_posts
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.joins import lookup
-from tagtide.plans.rows import one_task_per_core
+from tagtide.plans.rows import fewer_tasks
 
 # 2^14 registers: at most 16 KiB a sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -23,7 +23,7 @@ def frequent_hashtags(posts: DataFrame, one_in: int = 1000) -> DataFrame:
     candidates. A second counts those, and all other tags as one, so `approx_count` is in fact exact.
     """
     uses = posts.select(F.explode("hashtags").alias("hashtag")).where(F.col("hashtag").isNotNull())
-    summary = one_task_per_core(uses).freqItems(["hashtag"], 1 / one_in).toDF("candidates")
+    summary = fewer_tasks(uses).freqItems(["hashtag"], 1 / one_in).toDF("candidates")
     candidates = checkpoint(summary.select(F.explode("candidates").alias("hashtag"), F.lit(True).alias("is_kept")))
     counts = checkpoint(
         lookup(uses, candidates, "hashtag", "left")
@@ -71,7 +71,7 @@ def engagement_quantiles(
     quantiles = F.percentile_approx("retweet_count", [percent / 100 for percent in percents], accuracy)
     per_percent = F.arrays_zip(F.lit(list(percents)).alias("pct"), "approx_retweets")
     return (
-        one_task_per_core(posts.dropna(subset=["country_code", "retweet_count"]))
+        fewer_tasks(posts.dropna(subset=["country_code", "retweet_count"]))
         .groupBy("country_code")
         .agg(F.count("*").alias("row_count"), quantiles.alias("approx_retweets"))
         .select("country_code", "row_count", F.inline(per_percent))

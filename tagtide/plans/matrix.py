@@ -8,6 +8,9 @@ columns, and all columns of the block are summed together in generated code.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,23 +78,15 @@ class WeightMatrix:
         With `across`, the rows that agree in those columns compete and all get the same answer.
         Both columns are null where all sums are.
         """
-        best_sum = F.col("best_sum")
+        rivals, best_sum = Window.partitionBy(*across), F.col("best_sum")
         if tolerance:
             place = F.array_position(F.transform("sums", lambda value: value >= best_sum - tolerance), True)
         else:
             place = F.array_position("sums", best_sum)
-        winners = sums.withColumn("best_sum", F.array_max("sums")).withColumn("best_column", self.column_at(place - 1))
-        if not across:
-            return winners.drop("sums")
-        rivals = Window.partitionBy(*across)
-        overall = F.max(best_sum).over(rivals)
-        column = F.min(F.when(best_sum >= F.col("overall") - tolerance, F.col("best_column"))).over(rivals)
-        return (
-            winners.drop("sums")
-            .withColumn("overall", overall)
-            .withColumns({"best_column": column, "best_sum": F.col("overall")})
-            .drop("overall")
-        )
+        largest, column = F.array_max("sums"), self.column_at(F.nullif(place, F.lit(0)) - 1)
+        if across:
+            largest, column = F.max(largest).over(rivals), F.min(column).over(rivals)
+        return sums.withColumn("best_sum", largest).withColumn("best_column", column).drop("sums")
 
     def heaviest_by(self, rows: DataFrame, group: Sequence[str], tolerance: float = 0) -> DataFrame:
         """One row of (*group, best_column, best_sum) for each group of rows."""
@@ -100,6 +95,29 @@ class WeightMatrix:
             return self.with_heaviest(sums, tolerance=tolerance).drop("block")
         return self.with_heaviest(sums, group, tolerance).drop("block").distinct()
 
+    @property
+    def fits_in_tasks(self) -> bool:
+        """Whether the matrix is one block under one key, and small enough to broadcast."""
+        return self.blocks == 1 and len(self.keys) == 1 and self.table.is_small
+
+    def heaviest_of(self, keys: Column) -> Column:
+        """(best_column, best_sum) for a row's own array of keys. For positive integer weights that fit in tasks."""
+        table = self.table.frame.toArrow()
+        weights = table["weights"].combine_chunks().flatten().fill_null(0).to_numpy().reshape(-1, self.width)
+        context = self.table.frame.sparkSession.sparkContext
+        shared = context.broadcast((table[self.keys[0]].combine_chunks(), weights.T.copy()))
+
+        @F.arrow_udf("best_column INT, best_sum BIGINT")
+        def heaviest(lists: pa.Array) -> pa.Array:
+            known, columns = shared.value
+            found = pc.index_in(lists.flatten(), known)
+            owners, rows = pc.list_parent_indices(lists).filter(found.is_valid()).to_numpy(), found.drop_null()
+            sums = np.array([np.bincount(owners, column[rows], len(lists)) for column in columns], np.int64)
+            best = [sums.argmax(axis=0).astype(np.int32), sums.max(axis=0)]
+            return pa.StructArray.from_arrays(best, ["best_column", "best_sum"], mask=pa.array(best[1] == 0))
+
+        return heaviest(keys)
+
 
 def _array(width: int, sql: str) -> Column:
     return F.expr("array({})".format(", ".join(sql.format(slot=slot) for slot in range(width))))

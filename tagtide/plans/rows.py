@@ -28,10 +28,15 @@ def on_all_cores(frame: DataFrame) -> DataFrame:
 
 
 def one_task_per_core(frame: DataFrame) -> DataFrame:
-    """Merge partitions without a shuffle, where every task emits something of fixed size: a file, sketch or model."""
+    """Merge the partitions of a small result without a shuffle, so that it is written as few files."""
     return frame.coalesce(cores(frame))
 
 
+def fewer_tasks(scan: DataFrame, splits_per_task: int = 8) -> DataFrame:
+    """Let each task read a few splits, where it emits a sketch of fixed size. A retry redoes only those few."""
+    return scan.coalesce(max(cores(scan), -(-scan._jdf.rdd().getNumPartitions() // splits_per_task)))
+
+
 def send_with_tasks(module: str) -> None:
     """Have a module's functions travel with the tasks that call them, so executors need not have the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module])

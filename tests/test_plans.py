@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtide.classifier.model import WordModel
+from tagtide.classifier.scoring import predict_held_out, predict_rows
 from tagtide.plans.checkpoints import BROADCAST_LIMIT_SETTING, checkpoint, shared_folder, write_table
 from tagtide.plans.joins import Lookups, lookup
 from tagtide.plans.matrix import BLOCK_WIDTH, WeightMatrix
 from tagtide.plans.ranking import number_rows, top_k, top_k_per_group
-from tagtide.plans.rows import with_row_key
+from tagtide.plans.rows import fewer_tasks, with_row_key
 from tagtide.queries import classifier, hashtags, reports, storage
+from tagtide.queries.inputs import table
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 
@@ -119,6 +122,37 @@ def test_the_heaviest_column_is_found_across_blocks(spark):
     assert_rows(best, [(1, 1, 4), (2, far, 3), (3, None, None)])
 
 
+def test_the_tolerance_for_ties_applies_once_among_forty_columns(spark):
+    weights = {0: 1 - 1.6e-9, 1: 1 - 0.8e-9, 39: 1.0}
+    entries = frame(spark, "word STRING, label INT, weight DOUBLE", [("a", n, weights.get(n, 0.0)) for n in range(40)])
+    matrix = WeightMatrix.pack(entries, ["word"], "label", "weight", 40)
+    best = matrix.heaviest_by(frame(spark, "post INT, word STRING", [(1, "a")]), ["post"], tolerance=1e-9)
+    assert_rows(best.select("best_column", "best_sum"), [(1, 1.0)])
+
+
+def test_rows_are_scored_in_the_scan(spark, plan_of):
+    entries = frame(spark, "word STRING, label INT, weight BIGINT", [("cat", 0, 2), ("cat", 1, 2), ("dog", 1, 1)])
+    rows = frame(spark, "text STRING, user_description STRING", [("cat", "cat"), ("dog cat", None), (None, None)])
+    scored = predict_rows(rows, WeightMatrix.pack(entries, ["word"], "label", "weight", 2), [])
+    assert not any(node in plan_of(scored) for node in ("Exchange", "Sort"))
+    assert_rows(scored, [(0, 4), (1, 3), (None, None)])
+
+
+def test_scoring_unique_ids_in_the_scan_changes_no_prediction(spark, data_dir, plan_of):
+    session = spark.newSession()
+    posts = table(session, data_dir, "topic_posts")
+    model = WordModel.train(posts, top_words=10)
+    expected = rows_of(predict_held_out(posts, model))
+    session.conf.set(BROADCAST_LIMIT_SETTING, model.weights.table.size)
+    in_the_scan = predict_held_out(posts, model)
+    assert "ArrowEvalPython" in plan_of(in_the_scan) and "SortMergeJoin" not in plan_of(in_the_scan)
+    assert_rows(in_the_scan, expected)
+
+
+def test_a_long_scan_keeps_many_tasks(spark):
+    assert fewer_tasks(spark.range(0, 10**9, 1, 80_000)).rdd.getNumPartitions() == 10_000
+
+
 def test_scans_read_only_the_columns_they_need(spark, data_dir, plan_of):
     assert "ReadSchema: struct<hashtags:array<string>>" in plan_of(hashtags.top_hashtag_list(spark, data_dir))
     nested = plan_of(storage.flatten_nested_posts(spark, data_dir))
