@@ -1,36 +1,44 @@
-"""Densely connected communities of hashtags, by a parallel form of the Louvain method (Blondel et al., 2008)."""
+"""Densely connected communities of hashtags, by a parallel form of the Louvain method (Blondel et al., 2008).
 
-from pyspark.sql import DataFrame
+Two tags are linked by the number of rows that hold both, and every link counts. Links are never listed: a node's
+pull towards a community is summed over its sets, from the number of tags that the community has in each.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import total
-from tagtide.network.contraction import between_leaders, both_ways, last_leaders
-from tagtide.network.tag_sets import linked_pairs, members, tag_sets
+from tagtide.network.contraction import follow, last_leaders
+from tagtide.network.tag_sets import members, tag_sets
 from tagtide.plans.checkpoints import Measured, checkpoint, write_table
-from tagtide.plans.joins import lookup
+from tagtide.plans.joins import Lookups, lookup
 
 
-def hashtag_communities(posts: DataFrame, min_rows: int = 2, min_gain: float = 0.02) -> DataFrame:
+def hashtag_communities(posts: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Every tag that is ever posted with another: (hashtag, community, community_size, strength).
 
-    A community is named after its most strongly linked tag. Nodes move twice to the neighboring community
-    that raises modularity most, and communities then become the nodes of the next level, until a level adds
-    less than `min_gain` to the modularity.
+    `strength` is the summed weight of a tag's links, and a community is named after its strongest tag. Tags start out
+    with those that have the same most used set. Nodes move until modularity has converged to within `tolerance`, and
+    communities then become the nodes of the next level, until that too brings no more.
     """
-    links = _summed(_links(tag_sets(posts, min_size=2), min_rows))
-    volume = links.metrics["volume"] or 1
-    nodes = _singletons(links)
-    layers, modularity = [], _modularity(links, nodes, volume)
+    strength = F.col("weight") * (F.col("set_size") - 1)
+    seats = members(tag_sets(posts, min_size=2)).withColumnRenamed("hashtag", "node")
+    seats = seats.withColumns({"tags": F.lit(1), "strength": strength})
+    home = F.max_by("set_key", F.struct("weight", "set_size", "set_key"))
+    homes = checkpoint(_nodes(seats, home), volume=total("strength"))
+    firsts = homes.bounding(homes.frame.groupBy("leader").agg(F.min("node").alias("first")))
+    placed = checkpoint(lookup(homes.frame, firsts, "leader").selectExpr("node", "strength", "first AS leader"))
+
+    layers, modularity = [], -1.0
     while True:
-        layer = _sweep(links, _with_sizes(_sweep(links, nodes, volume)), volume)
-        links = _summed(between_leaders(links.frame, layer))
-        nodes = _singletons(links)
-        gain = _modularity(links, nodes, volume) - modularity
-        modularity += gain
-        if gain > 0 or not layers:
-            layers.append(layer)
-        if gain <= min_gain:
+        before = modularity
+        layer, modularity = _settle(Lookups(seats.drop("strength"), "node"), placed, homes.metrics["volume"], tolerance)
+        layers.append(layer)
+        if modularity - before < tolerance:
             break
+        merged = follow(seats, layer, "node").groupBy("set_key", "weight", "node")
+        seats = write_table(merged.agg(F.sum("tags").alias("tags"), F.sum("strength").alias("strength"))).frame
+        placed = checkpoint(_nodes(seats, F.col("node")))
 
     tags = last_leaders(layers).frame
     strongest = F.min(F.struct(-F.col("strength"), "node"))["node"]
@@ -38,57 +46,50 @@ def hashtag_communities(posts: DataFrame, min_rows: int = 2, min_gain: float = 0
     return lookup(tags, names, "leader").selectExpr("node AS hashtag", "community", "community_size", "strength")
 
 
-def _links(sets: Measured, min_rows: int) -> DataFrame:
-    """Recurring pairs at their full weight. A tag that is in none hangs on the best linked tag of each of its sets."""
-    pairs = linked_pairs(sets, min_rows).withColumnRenamed("together", "weight")
-    recurring = both_ways(pairs, "hashtag_a", "hashtag_b", "weight")
-    degrees = checkpoint(recurring.groupBy(F.col("node").alias("hashtag")).agg(F.count("*").alias("degree")))
-    loose = (
-        lookup(members(sets), degrees, "hashtag", "left")
-        .selectExpr("*", "(max(struct(degree, hashtag)) OVER (PARTITION BY set_key)).hashtag AS anchor")
-        .where("degree IS NULL AND hashtag != anchor")
-    )
-    return recurring.unionByName(both_ways(loose, "hashtag", "anchor", "weight"))
-
-
-def _summed(links: DataFrame) -> Measured:
-    return write_table(
-        links.groupBy("node", "neighbor").agg(F.sum("weight").alias("weight")),
-        volume=total("weight"),
-        inside=total("weight", where=F.col("node") == F.col("neighbor")),
-    )
-
-
-def _singletons(links: Measured) -> Measured:
-    """Every node in a community of its own: (node, strength, leader, size)."""
-    strengths = links.frame.groupBy("node").agg(F.sum("weight").alias("strength"))
-    nodes = strengths.selectExpr("*", "node AS leader", "strength AS size")
-    return checkpoint(nodes, squares=total(F.col("strength") ** 2))
+def _nodes(seats: DataFrame, leader: Column) -> DataFrame:
+    return seats.groupBy("node").agg(F.sum("strength").alias("strength"), leader.alias("leader"))
 
 
-def _modularity(links: Measured, singletons: Measured, volume: int) -> float:
-    return links.metrics["inside"] / volume - singletons.metrics["squares"] / volume**2
+def _settle(seats: Lookups, placed: Measured, volume: int, tolerance: float) -> tuple[Measured, float]:
+    """Sweep while it pays, and return the best placement (node, strength, leader) with its modularity."""
+    best, highest = placed, -1.0
+    while True:
+        modularity, moved = _sweep(seats, placed, volume or 1)
+        gain = modularity - highest
+        if gain > 0:
+            best, highest = placed, modularity
+        if gain < tolerance or not moved.metrics["moves"]:
+            return best, highest
+        placed = moved
 
 
-def _with_sizes(nodes: Measured) -> Measured:
-    """Add `size`, the summed strength of each node's community."""
-    sizes = nodes.bounding(nodes.frame.groupBy("leader").agg(F.sum("strength").alias("size")))
-    return checkpoint(lookup(nodes.frame, sizes, "leader"))
+def _sweep(seats: Lookups, placed: Measured, volume: int) -> tuple[float, Measured]:
+    """The modularity of a placement, and the placement after all nodes have moved at once.
 
+    A node whose best move is to a smaller community waits, so no two swap places.
+    """
+    sizes = placed.bounding(placed.frame.groupBy("leader").agg(F.sum("strength").alias("size")))
+    seated = seats.join(placed.union(placed).bounding(lookup(placed.frame, sizes, "leader"))).repartition("set_key")
+    parties = seated.groupBy("set_key", "leader", "size").sum("tags")
+    parties = parties.toDF("set_key", "target", "target_size", "present")
 
-def _sweep(links: Measured, placed: Measured, volume: int) -> Measured:
-    """Move all nodes at once. One whose best move is to a smaller community waits, so no two swap places."""
-    targets = placed.bounding(placed.frame.selectExpr("node AS neighbor", "leader AS target", "size AS target_size"))
+    stays, share = F.col("target") == F.col("leader"), F.col("weight") * F.col("tags")
+    node = ["node", "strength", "leader", "size"]
     pulls = (
-        lookup(links.frame.where("node != neighbor"), targets, "neighbor")
-        .select("node", "target", "target_size", "weight")
-        .union(targets.frame.withColumn("weight", F.lit(0)))
-        .groupBy("node", "target", "target_size")
-        .agg(F.sum("weight").alias("pull"))
+        seated.join(parties.hint("merge"), "set_key")
+        .groupBy(*node, "target", "target_size")
+        .agg(
+            F.sum(share * (F.col("present") - F.when(stays, F.col("tags")).otherwise(0))).alias("pull"),
+            total(share * (F.col("present") - 1), where=stays).alias("inside"),
+        )
     )
-    stays = F.col("target") == F.col("leader")
     others = F.col("target_size") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") * (others / volume)
     outcome = F.expr("if((target_size, target) > (size, leader), target, leader)").alias("outcome")
-    best = F.max(F.struct(gain, stays, "target", outcome))["outcome"]
-    return checkpoint(lookup(pulls, placed, "node").groupBy("node", "strength").agg(best.alias("leader")))
+    best = F.max(F.struct(gain, stays, "target", outcome))["outcome"].alias("outcome")
+    moved = write_table(
+        pulls.groupBy(node).agg(best, F.sum("inside").alias("inside")),
+        modularity=total((F.col("inside") - F.col("strength") * (F.col("size") / volume)) / volume),
+        moves=F.count_if(F.col("outcome") != F.col("leader")),
+    )
+    return moved.metrics["modularity"], moved.select("node", "strength", F.col("outcome").alias("leader"))

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.network.contraction import between_leaders, both_ways, last_leaders
-from tagtide.network.tag_sets import linked_pairs, tag_sets
-from tagtide.plans.checkpoints import checkpoint, write_table
+from tagtide.network.tag_sets import frequent_combinations, members, tag_sets
+from tagtide.plans.checkpoints import Measured, checkpoint, write_table
 from tagtide.plans.joins import lookup
 
 
@@ -16,7 +16,7 @@ def hashtag_groups(posts: DataFrame, min_rows: int = 2) -> DataFrame:
     (Bögeholz, Brand and Todor, 2020), so the graph shrinks geometrically even along chains. Much used
     tags come first in that order, which lets a hub take in all its neighbors at once.
     """
-    pairs = linked_pairs(tag_sets(posts, min_size=2), min_rows).select(_node("a"), _node("b"))
+    pairs = connecting_pairs(tag_sets(posts, min_size=2), min_rows).select(_node("a"), _node("b"))
     links = checkpoint(both_ways(pairs, "a", "b"))
     layers = []
     while links.rows or not layers:
@@ -29,6 +29,21 @@ def hashtag_groups(posts: DataFrame, min_rows: int = 2) -> DataFrame:
     return lookup(tags, checkpoint(groups), "leader").drop("leader")
 
 
+def connecting_pairs(sets: Measured, min_rows: int) -> DataFrame:
+    """Enough links to connect the same tags as all of them do: (hashtag_a, hashtag_b, rows_a, rows_b).
+
+    A set with `min_rows` rows of its own links all its tags, so a star stands for its pairs.
+    """
+    is_linked = F.col("weight") >= min_rows
+    stars = sets.frame.where(is_linked).select(F.col("tags")[0], F.explode(F.slice("tags", 2, F.size("tags"))))
+    _, recurring = frequent_combinations(sets.where(~is_linked), min_rows, 2)
+    links = stars.union(recurring.frame.selectExpr("hashtags[0]", "hashtags[1]")).toDF("hashtag_a", "hashtag_b")
+    rows = checkpoint(members(sets).groupBy("hashtag").sum("weight"))
+    for side in "ab":
+        links = lookup(links, rows.bounding(rows.frame.toDF(f"hashtag_{side}", f"rows_{side}")), f"hashtag_{side}")
+    return links
+
+
 def _node(side: str) -> Column:
     obscurity = -F.floor(F.log2(f"rows_{side}"))
     return F.struct(obscurity.alias("obscurity"), F.col(f"hashtag_{side}").alias("hashtag")).alias(side)

@@ -5,8 +5,8 @@ import numpy as np
 
 from tagtide.network.centrality import hashtag_centrality
 from tagtide.network.communities import hashtag_communities
-from tagtide.network.groups import hashtag_groups
-from tagtide.network.tag_sets import related_hashtags
+from tagtide.network.groups import connecting_pairs, hashtag_groups
+from tagtide.network.tag_sets import related_hashtags, tag_sets
 from tagtide.queries import networks
 from tagtide.queries.inputs import table
 from tests.building import tagged
@@ -30,6 +30,11 @@ def test_a_long_chain_is_one_group(spark):
     assert_rows(groups, [(f"t{number:03}", "t000", 101) for number in range(101)] + [("x", "x", 2), ("y", "x", 2)])
 
 
+def test_a_long_list_that_recurs_is_connected_by_a_star(spark):
+    tags = [f"t{number:04}" for number in range(2000)]
+    assert connecting_pairs(tag_sets(tagged(spark, [tags, tags[::-1]])), min_rows=2).count() == 1999
+
+
 def test_centrality_solves_the_pagerank_equation(spark, odd_dir):
     star = tagged(spark, [["hub", f"leaf{number}"] for number in range(30)])
     posts = table(spark, odd_dir, "posts").union(star)
@@ -64,8 +69,10 @@ def test_communities_cover_the_network_with_high_modularity(spark, data_dir):
     community = {tag: name for tag, name, *_ in found}
     assert sorted(tag for tag, *_ in found) == sorted({tag for tag, _ in weights})
 
-    volumes = Counter()
+    volumes, strengths = Counter(), Counter()
     for (tag, _), weight in weights.items():
         volumes[community[tag]] += weight
+        strengths[tag] += weight
+    assert {tag: strength for tag, *_, strength in found} == strengths
     inside = sum(weight for (a, b), weight in weights.items() if community[a] == community[b]) / weights.total()
-    assert inside - sum(volume**2 for volume in volumes.values()) / weights.total() ** 2 > 0.5
+    assert inside - sum(volume**2 for volume in volumes.values()) / weights.total() ** 2 > 0.65
