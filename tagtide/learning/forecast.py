@@ -17,10 +17,8 @@ WEEKLY_DECAY = 0.8
 BUSY_DAILY_POSTS = 400
 # At this many posts a day, a country's own weekly rhythm counts as much as the worldwide one.
 CREDIBLE_DAILY_POSTS = 15
-# A day counts for at most this many times its country's median day, plus a few posts for small countries.
-SPIKE_FACTOR, SPIKE_ALLOWANCE = 3, 5
-# The worldwide growth from week to week is trusted only within these limits.
-LEAST_GROWTH, MOST_GROWTH = 0.9, 1.1
+# The factor between a day and the median of the week around it at which the day is only half believed.
+SPIKE_FACTOR = 5
 
 
 def forecast_country_volume(posts: DataFrame, first_day: date | str) -> DataFrame:
@@ -28,13 +26,14 @@ def forecast_country_volume(posts: DataFrame, first_day: date | str) -> DataFram
 
     A day's forecast is a weighted mean of the same weekday in earlier weeks, scaled by the median worldwide
     growth. For small countries it leans towards their share of the worldwide count, which is less noisy.
-    Spikes, such as a flood of copies, are not expected to come back.
+    Spikes, such as a flood of copies, are not expected to come back, but a new level is expected to last.
     """
     first_day = parse_date(first_day)
     last_day = first_day + timedelta(days=6)
     daily = _daily_counts(posts, first_day, last_day)
     world = _worldwide_counts(daily.frame, first_day)
-    growth = min(max(world.metrics["growth"] or 1.0, LEAST_GROWTH), MOST_GROWTH)
+    # The fewer days it rests on, the closer to 1 the growth is taken to be.
+    growth = (world.metrics["growth"] or 1.0) ** (world.metrics["days"] / (world.metrics["days"] + 7))
 
     countries = daily.frame.groupBy("country_code").agg(
         ratio(F.sum("recent"), F.lit(daily.metrics["recent"])).alias("share"),
@@ -50,18 +49,25 @@ def forecast_country_volume(posts: DataFrame, first_day: date | str) -> DataFram
     estimate = (credibility * own + (1 - credibility) * smooth) * growth ** F.col("weeks_back")
     weight = (WEEKLY_DECAY / (1 + F.col("typical") / BUSY_DAILY_POSTS)) ** F.col("weeks_back")
     forecast = F.bround(ratio(F.sum(weight * estimate), F.sum(weight)), 6)
-    return days.groupBy("country_code", "post_day", actual.alias("actual")).agg(forecast.alias("forecast"))
+    actual = actual.cast("long").alias("actual")
+    return days.groupBy("country_code", "post_day", actual).agg(forecast.alias("forecast"))
 
 
 def _daily_counts(posts: DataFrame, first_day: date, last_day: date) -> Measured:
-    """Daily counts with past spikes cut down, the country's `typical` past day, and `recent`, the count by age."""
+    """Daily counts, the country's `typical` past day, and `recent`, the count by age.
+
+    A past count is replaced by a robust estimate: its blend with the median of the past days around it, with a
+    weight that falls smoothly as the two move apart. A jump that lasts moves that median along and is kept in full.
+    """
     count, age = F.col("count"), F.datediff(F.lit(first_day), "post_day")
-    ceiling = F.floor(SPIKE_FACTOR * F.col("typical")) + SPIKE_ALLOWANCE
+    around = Window.partitionBy("country_code").orderBy(F.unix_date("post_day")).rangeBetween(-3, 3)
+    belief = 0.5 ** (F.log(float(SPIKE_FACTOR), (count + 1) / (F.col("level") + 1)) ** 4)
     return checkpoint(
         daily_country_counts(posts)
         .where(F.col("post_day") <= last_day)
         .withColumn("typical", F.median(F.when(age > 0, count)).over(Window.partitionBy("country_code")))
-        .withColumn("count", F.when(age > 0, F.least(count, ceiling)).otherwise(count))
+        .withColumn("level", F.percentile(F.when(age > 0, count), 0.5).over(around))
+        .withColumn("count", F.when(age > 0, belief * count + (1 - belief) * F.col("level")).otherwise(count))
         .withColumn("recent", F.when(age > 0, count * WEEKLY_DECAY ** (age / 7))),
         recent=total("recent"),
     )
@@ -78,4 +84,5 @@ def _worldwide_counts(daily: DataFrame, first_day: date) -> Measured:
         .withColumn("weeks_back", F.ceil(F.datediff(F.lit(first_day), "past_day") / 7).cast("int"))
         .withColumn("post_day", F.date_add("past_day", 7 * F.col("weeks_back"))),
         growth=F.median("growth"),
+        days=F.count("growth"),
     )

@@ -4,18 +4,17 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import terms
-from tagtide.learning.features import common_terms
 from tagtide.plans.checkpoints import checkpoint
-from tagtide.plans.rows import one_task_per_core
 from tagtide.sources.filesystem import check_replaceable
 
-VOCABULARY_SIZE = 2**16
+# The weights, one per topic and hashed feature, are broadcast. With more topics, more terms share a feature.
+MAX_WEIGHTS, MAX_TOPICS = 2**22, 2**12
 
 
 @dataclass(frozen=True)
@@ -26,30 +25,29 @@ class TopicProbabilityModel:
 
     @classmethod
     def train(
-        cls,
-        topic_posts: DataFrame,
-        path: str,
-        vocabulary_size: int = VOCABULARY_SIZE,
-        penalty: float = 1.0,
-        iterations: int = 20,
+        cls, topic_posts: DataFrame, path: str, penalty: float = 1.0, iterations: int = 20
     ) -> "TopicProbabilityModel":
         """Learn from all given posts that have a topic, replace the model at `path`, and return it as loaded.
 
+        Every term is hashed to a feature, so none is dropped and no vocabulary is collected.
         `penalty` is the precision of a normal prior on the weights, so it matters less the more posts there are.
         """
         check_replaceable(topic_posts.sparkSession, path, "{metadata,stages}")
         examples = checkpoint(_with_terms(topic_posts.where(F.col("topic").isNotNull())).select("topic", "terms"))
-        if not examples.rows:
-            raise ValueError("There is no post with a topic to learn from")
+        uses = examples.frame.select("topic", F.explode_outer("terms").alias("term"))
+        topics, distinct_terms = uses.agg(F.approx_count_distinct("topic"), F.approx_count_distinct("term")).first()
+        if not 0 < topics <= MAX_TOPICS:
+            raise ValueError(f"The posts must have from 1 to {MAX_TOPICS} topics to learn from, not {topics}")
+        features = min(1 << distinct_terms.bit_length(), MAX_WEIGHTS // topics)
         stages = [
             StringIndexer(inputCol="topic", outputCol="label"),
-            CountVectorizerModel.from_vocabulary(common_terms(examples.frame, vocabulary_size), "terms", "features"),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=max(features, MAX_WEIGHTS // MAX_TOPICS)),
             LogisticRegression(
                 family="multinomial", regParam=penalty / examples.rows, standardization=False, maxIter=iterations
             ),
         ]
         # A freshly fitted model of two topics holds on to the session and cannot be sent to tasks. A loaded one can.
-        Pipeline(stages=stages).fit(one_task_per_core(examples.frame)).write().overwrite().save(path)
+        Pipeline(stages=stages).fit(examples.frame).write().overwrite().save(path)
         return cls.load(path)
 
     @classmethod
@@ -59,8 +57,8 @@ class TopicProbabilityModel:
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add `predicted_topic` and the `probability` that it is right. Needs no shuffle."""
-        topics, vocabulary, regression = self.stages.stages
-        scored = regression.transform(vocabulary.transform(_with_terms(posts)))
+        topics, hashing, regression = self.stages.stages
+        scored = regression.transform(hashing.transform(_with_terms(posts)))
         names = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics.labels)
         return names.transform(scored).select(
             *posts.columns, "predicted_topic", F.array_max(vector_to_array("probability")).alias("probability")

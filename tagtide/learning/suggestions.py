@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tagtide.functions.text import TEXT_COLUMNS, terms
 from tagtide.functions.times import parse_date
 from tagtide.learning.features import count_tags_with_terms
-from tagtide.operators.hashtags import rank_hashtags
 from tagtide.operators.posts import timed_posts
 from tagtide.plans.checkpoints import Measured, checkpoint
 from tagtide.plans.joins import lookup
+from tagtide.plans.ranking import top_k_per_group
 from tagtide.plans.rows import on_all_cores, with_row_key
 
 SUGGESTIONS = 5
@@ -19,8 +19,6 @@ SUGGESTIONS = 5
 _COLUMNS = ["id", "hashtags", "country_code", *TEXT_COLUMNS]
 # A cue that every post has.
 _ANY_POST = ""
-# Votes are whole numbers, so that their sums do not depend on the order of adding.
-_VOTES_PER_UNIT = 10**9
 
 
 def suggest_hashtags(posts: DataFrame, first_test_day: date | str, k: int = SUGGESTIONS) -> DataFrame:
@@ -31,41 +29,37 @@ def suggest_hashtags(posts: DataFrame, first_test_day: date | str, k: int = SUGG
     return apply_rules(later, learn_rules(earlier, k), k)
 
 
-def learn_rules(
-    posts: DataFrame, fallback_tags: int = SUGGESTIONS, min_gain: float = 0.03, caution: int = 10
-) -> Measured:
-    """Rules as (cue, hashtag, votes). Any tag can be learned, however rare it is overall.
+def learn_rules(posts: DataFrame, k: int = SUGGESTIONS, caution: int = 10) -> Measured:
+    """Rules as (cue, hashtag, chance), learned from every pair of a cue and a tag, however rare.
 
-    A rule's gain is how much more often the tag stands on posts with the cue than on posts at large,
-    damped as if the cue had `caution` more posts. It needs two posts and `min_gain`. The most common tags
-    also get votes on every post, so that there is always something to suggest.
+    `chance` is the share of the cue's posts that have the tag, shrunk towards the tag's share of all posts as if
+    the cue had `caution` more posts, and with the first shared post counting half. A tag is as likely as its strongest
+    rule says. So a tag outside a cue's best `k` cannot reach a post's best `k` by that cue, and needs no row.
     """
     count, is_any_term, is_any_tag = F.col("count"), F.col("term").isNull(), F.col("hashtag").isNull()
-    counts = checkpoint(count_tags_with_terms(posts, _cues()).where((count > 1) | is_any_term), posts=F.max(count))
+    counts = checkpoint(count_tags_with_terms(posts, _cues()), posts=F.max(count))
     totals = checkpoint(counts.frame.where(is_any_term != is_any_tag))
     share = count / (counts.metrics["posts"] or 1)
     pairs = lookup(counts.frame, totals.select("term", count.alias("term_posts")), "term")
     pairs = lookup(pairs, totals.select("hashtag", share.alias("share")), "hashtag")
 
-    gain = (count - F.col("term_posts") * F.col("share")) / (F.col("term_posts") + caution)
-    learned = pairs.select("term", "hashtag", gain.alias("gain")).where(F.col("gain") >= min_gain)
-    common = rank_hashtags(totals.frame.where(is_any_term), [], fallback_tags)
-    rules = learned.union(common.select(F.lit(_ANY_POST), "hashtag", share))
-    votes = F.ceil(F.col("gain") * _VOTES_PER_UNIT)
-    return checkpoint(rules.select(F.col("term").alias("cue"), "hashtag", votes.alias("votes")))
+    chance = (count - 0.5 + caution * F.col("share")) / (F.col("term_posts") + caution)
+    at_large = totals.frame.where(is_any_term).select(F.lit(_ANY_POST), "hashtag", share)
+    rules = pairs.select("term", "hashtag", chance).union(at_large).toDF("cue", "hashtag", "chance")
+    return checkpoint(top_k_per_group(rules, ["cue"], [F.desc("chance"), "hashtag"], k).drop("rank"))
 
 
 def apply_rules(posts: DataFrame, rules: Measured, k: int = SUGGESTIONS) -> DataFrame:
-    """Each post's `k` tags with most votes, best first. Its own hashtags are only passed through."""
+    """Each post's `k` likeliest tags, best first. Its own hashtags are only passed through."""
     post = ["row_key", "id", "hashtags"]
     cue = F.explode(F.array_append(_cues(), _ANY_POST)).alias("cue")
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "hashtag")))["hashtag"]
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("chance"), "hashtag")))["hashtag"]
     return (
         lookup(with_row_key(posts.select(_COLUMNS)).select(*post, cue), rules, "cue", "left")
         .where(F.col("hashtag").isNotNull() | (F.col("cue") == _ANY_POST))
         .repartition("row_key")
         .groupBy(*post, "hashtag")
-        .agg(F.sum("votes").alias("votes"))
+        .agg(F.max("chance").alias("chance"))
         .groupBy(post)
         .agg(F.array_compact(F.slice(in_order, 1, k)).alias("suggestions"))
         .drop("row_key")

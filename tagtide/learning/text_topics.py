@@ -1,79 +1,85 @@
 """Topics found in the text alone. A topic is a distribution over terms, and a post is a mix of topics.
 
-The model (Hofmann, 1999) is fitted by expectation-maximization. A pass leaves the posts where they are: each
-task shares out their terms among the topics, and only a table of terms by topics is shuffled and summed.
-Topics start from anchor terms (Arora et al., 2013) instead of from noise, so a few passes are enough.
+The model (Hofmann, 1999) is fitted by expectation-maximization. Every term is hashed to one of a fixed number of
+slots, so none is left out and the model's size does not depend on the data. A pass leaves the posts where they are:
+each task shares out their terms among the topics, and only a table of slots by topics is shuffled and summed.
+Topics start from anchor terms (Arora et al., 2013) instead of from noise, so the fit converges in a few passes.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import terms
-from tagtide.learning.features import common_terms
-from tagtide.plans.checkpoints import checkpoint
-from tagtide.plans.rows import on_all_cores, one_task_per_core, send_with_tasks
+from tagtide.plans.checkpoints import write_table
+from tagtide.plans.ranking import top_k_per_group
+from tagtide.plans.rows import on_all_cores, send_with_tasks
 
 TOPICS = 30
-VOCABULARY_SIZE = 8192
+SLOTS = 2**17
 WORDS_PER_NAME = 6
 
-_ANCHOR_CANDIDATES = 512
+_SKETCH_WIDTH = 96
+# A term's company is damped as if it had this many more posts of no particular kind.
+_ANCHOR_CAUTION = 20
 _MIX_STEPS = 5
-_MIX_PRIOR = 0.05
+_MIX_PRIOR = 1.5
 _TERM_PRIOR = 0.01
 
 send_with_tasks(__name__)
 
+# Given the document and the slot of each occurrence of a term, and a matrix: a row of numbers for each occurrence.
+Contribution = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class TextTopicModel:
-    """The most common terms, and their probabilities with a row per term and a column per topic."""
+    """Each topic's likeliest terms, and the joint probabilities with a row per slot and a column per topic."""
 
-    vocabulary: list[str]
+    names: list[str]
     probabilities: np.ndarray
 
     @classmethod
-    def train(
-        cls, posts: DataFrame, topics: int = TOPICS, vocabulary_size: int = VOCABULARY_SIZE, passes: int = 3
-    ) -> "TextTopicModel":
-        """Learn from the texts of all posts, without hashtags, links and mentions."""
-        documents = checkpoint(on_all_cores(posts.select("text")).select(terms("text").alias("terms"))).frame
-        vocabulary = common_terms(documents, vocabulary_size)
-        candidates = vocabulary[:_ANCHOR_CANDIDATES]
-        seeds = _seed_topics(_sum_over(documents, partial(_co_occurrences, candidates)), topics)
-        # The rarer terms start out undecided, and take after the company they keep.
-        probabilities = np.vstack([seeds, np.ones((len(vocabulary) - len(candidates), seeds.shape[1]))])
-        for _ in range(passes):
-            counts = _sum_over(documents, partial(_topic_counts, vocabulary, probabilities)) + _TERM_PRIOR
-            probabilities = counts / counts.sum(axis=0)
-        return cls(vocabulary, probabilities)
-
-    @property
-    def names(self) -> list[str]:
-        """Each topic's likeliest terms."""
-        likeliest = np.argsort(-self.probabilities, axis=0, kind="stable")[:WORDS_PER_NAME]
-        return [" ".join(self.vocabulary[term] for term in topic) for topic in likeliest.T]
+    def train(cls, posts: DataFrame, topics: int = TOPICS, tolerance: float = 0.01) -> "TextTopicModel":
+        """Learn from all terms of all posts, without hashtags, links and mentions.
+
+        The fit has converged once a pass raises the log-likelihood per term by less than `tolerance`.
+        """
+        found = on_all_cores(posts.select("text")).select(terms("text").alias("terms"))
+        documents = write_table(found.withColumn("slots", F.transform("terms", _slot))).frame
+        totals = _sum_by_slot(documents, lambda _, slots, __: np.ones((len(slots), 1)), np.empty((0, 1)))
+        if not totals.any():
+            return cls([""] * topics, np.ones((SLOTS, topics), np.float32))
+
+        counts, likelihood, gain = _seed_topics(documents, totals, topics), -np.inf, np.inf
+        while gain >= tolerance:
+            sums = _sum_by_slot(documents, _shares_and_likelihood, _as_probabilities(counts, totals), topics + 1)
+            before, likelihood = likelihood, sums[:, -1].sum() / totals.sum()
+            counts, gain = sums[:, :-1], likelihood - before
+        return cls(_topic_names(documents, counts / totals.clip(min=1)), _as_probabilities(counts, totals))
 
     def with_mix(self, posts: DataFrame) -> DataFrame:
         """Add `topic_mix`, the shares of all topics, and the largest as `main_topic`, `main_share`, `topic_words`.
 
-        A post without a known term gets an even mix and no main topic.
+        A post without any term gets an even mix and no main topic.
         """
-        share_out = partial(_share_out, self.vocabulary, self.probabilities)
-        mix = F.arrow_udf(lambda documents: _as_lists(share_out(documents)[-1]), "ARRAY<DOUBLE>")
-        largest = F.array_max("topic_mix")
-        main_share = F.when(largest > F.array_min("topic_mix"), largest)
+        shared = posts.sparkSession.sparkContext.broadcast(self.probabilities)
+
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def mix(documents: pa.Array) -> pa.Array:
+            return _as_lists(_share_out(*_occurrences(documents), shared.value, len(documents))[1].T)
+
+        main_share = F.when(F.size("_slots") > 0, F.array_max("topic_mix"))
         main_topic = (F.array_position("topic_mix", main_share) - 1).cast("int")
-        return posts.withColumn("topic_mix", mix(terms("text"))).select(
+        mixed = posts.withColumn("_slots", F.transform(terms("text"), _slot)).withColumn("topic_mix", mix("_slots"))
+        return mixed.select(
             *posts.columns,
             main_topic.alias("main_topic"),
             main_share.alias("main_share"),
@@ -87,71 +93,114 @@ def discover_text_topics(posts: DataFrame, topics: int = TOPICS) -> DataFrame:
     return TextTopicModel.train(posts, topics).with_mix(on_all_cores(posts.select("id", "text"))).drop("text")
 
 
-def _sum_over(documents: DataFrame, matrix_of: Callable[[pa.ListArray], np.ndarray]) -> np.ndarray:
-    """Add up a matrix of fixed shape over all batches of documents: first within tasks, then row by row."""
-    zeros = matrix_of(pa.array([], pa.list_(pa.string())))
+def _slot(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(SLOTS))
+
+
+def _sum_by_slot(documents: DataFrame, contribution: Contribution, matrix: np.ndarray, width: int = 0) -> np.ndarray:
+    """Add up what all occurrences contribute to their slots: first within tasks, then across them slot by slot."""
+    shared, shape = documents.sparkSession.sparkContext.broadcast(matrix), (SLOTS, width or matrix.shape[1])
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = sum(matrix_of(batch["terms"]) for batch in batches)
-        if np.ndim(matrix):
-            yield pa.record_batch({"row": np.arange(len(matrix)), "values": _as_lists(matrix)})
-
-    sums = (
-        one_task_per_core(documents)
-        .mapInArrow(task_sums, "row BIGINT, values ARRAY<DOUBLE>")
-        .groupBy("row")
+        sums = np.zeros(shape)
+        for owners, slots in (_occurrences(batch["slots"]) for batch in batches):
+            if len(slots):
+                used, places = np.unique(slots, return_inverse=True)
+                sums[used] += _add_by(places, contribution(owners, slots, shared.value).T, len(used)).T
+        used = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"slot": used, "values": _as_lists(sums[used])})
+
+    rows = (
+        documents.select("slots")
+        .mapInArrow(task_sums, "slot BIGINT, values ARRAY<DOUBLE>")
+        .groupBy("slot")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("values"))).alias("values"))
+        .toArrow()
     )
-    values = sums.toArrow().sort_by("row")["values"].combine_chunks().flatten().to_numpy()
-    return values.reshape(zeros.shape) if len(values) else zeros
+    shared.destroy()
+    sums = np.zeros(shape)
+    sums[rows["slot"].to_numpy()] = rows["values"].combine_chunks().flatten().to_numpy().reshape(-1, shape[1])
+    return sums
+
 
+def _occurrences(documents: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_parent_indices(documents).to_numpy(), documents.flatten().to_numpy()
 
-def _occurrences(vocabulary: list[str], documents: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The document and the term number of every occurrence of a known term."""
-    numbers = pc.index_in(documents.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return pc.list_parent_indices(documents).to_numpy()[numbers >= 0], numbers[numbers >= 0]
 
+def _company(owners: np.ndarray, slots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each occurrence, the mean vector of its document's terms, weighed by the share that are not this one."""
+    lengths = np.bincount(owners).clip(min=1)
+    return (_add_by(owners, vectors[slots].T, len(lengths)) * (lengths - 1) / lengths**2).T[owners]
 
-def _co_occurrences(vocabulary: list[str], documents: pa.ListArray) -> np.ndarray:
-    """How often two terms share a document, with long documents weighing no more per term than short ones."""
-    present = np.zeros((len(documents), len(vocabulary)), np.float32)
-    present[_occurrences(vocabulary, documents)] = 1
-    return (present.T @ (present / present.sum(axis=1, keepdims=True).clip(min=1))).astype(float)
 
+def _seed_topics(documents: DataFrame, totals: np.ndarray, topics: int) -> np.ndarray:
+    """Pick, one by one, the term whose company the earlier picks explain least. That company is a topic.
 
-def _seed_topics(together: np.ndarray, topics: int) -> np.ndarray:
-    """Pick, one by one, the term whose company the earlier picks explain least. That company is a topic."""
-    totals = together.sum(axis=0) + _TERM_PRIOR
-    by_chance = np.outer(totals, totals) / totals.sum()
-    surprise = (together - by_chance) / np.sqrt(by_chance + 1)
-    anchors = []
-    for _ in range(min(topics, len(together))):
-        np.fill_diagonal(surprise, 0)
-        surprise[:, anchors] = 0
+    Any term can be picked, since its company is not listed but sketched by a random projection.
+    """
+    shares, damping = totals / totals.sum(), np.sqrt(totals + _ANCHOR_CAUTION).astype(np.float32)
+    vectors = np.random.default_rng(0).standard_normal((SLOTS, _SKETCH_WIDTH), np.float32) / damping
+    vectors = (vectors - (shares.T @ vectors).astype(np.float32)) * (totals > 0)
+    used = np.flatnonzero(totals)
+    surprise, anchors = (_sum_by_slot(documents, _company, vectors) / damping)[used], []
+    for _ in range(topics):
         unexplained = (surprise**2).sum(axis=1)
         unexplained[anchors] = -1
         anchors.append(unexplained.argmax())
-        direction = surprise[anchors[-1]] / (np.sqrt(unexplained.max()) or 1)
+        direction = surprise[anchors[-1]] / (np.linalg.norm(surprise[anchors[-1]]) or 1)
         surprise -= np.outer(surprise @ direction, direction)
-    seeds = ((together - by_chance).clip(min=0) + _TERM_PRIOR * by_chance)[:, anchors]
-    return seeds / seeds.sum(axis=0)
-
 
-def _share_out(vocabulary: list[str], probabilities: np.ndarray, documents: pa.ListArray) -> tuple[np.ndarray, ...]:
-    """The term numbers of all occurrences, each topic's share of each of them, and each document's mix."""
-    owners, numbers = _occurrences(vocabulary, documents)
-    likelihoods = probabilities.T.take(numbers, axis=1)
-    mixes = np.ones((len(likelihoods), len(documents)))
+    is_anchor = np.zeros((SLOTS, topics), np.float32)
+    is_anchor[used[anchors], range(topics)] = 1
+    together = _sum_by_slot(documents, _company, is_anchor)
+    beyond_chance = (together - shares * together.sum(axis=0)).clip(min=0)
+    # Terms that never meet an anchor lean towards the topics of those they do meet, and so leave small topics alone.
+    second_hand = _sum_by_slot(documents, _company, (together / totals.clip(min=1)).astype(np.float32))
+    leaning = sum(part / part.sum(axis=0).clip(min=1e-9) for part in (beyond_chance, second_hand))
+    # A tie that is much weaker than is usual in its topic, such as a single chance meeting, counts for less still.
+    closeness = leaning / totals.clip(min=1)
+    leaning *= closeness / (closeness + (closeness * leaning).sum(axis=0)).clip(min=1e-30)
+    return totals * leaning / leaning.sum(axis=1, keepdims=True).clip(min=1e-30)
+
+
+def _as_probabilities(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The joint distribution of slots and topics, with a little of the distribution of all terms in each topic."""
+    background = (totals + _TERM_PRIOR) / (totals + _TERM_PRIOR).sum()
+    smoothed = counts + _TERM_PRIOR * background * (counts.sum(axis=0) + 1)
+    return (smoothed / smoothed.sum()).astype(np.float32)
+
+
+def _share_out(owners: np.ndarray, slots: np.ndarray, probabilities: np.ndarray, documents: int) -> tuple:
+    """With a row per topic: the chance of each occurrence coming from it, and its share in each document.
+
+    A document's mix starts from that of the corpus, so a small topic is not taken for as likely as a large one.
+    """
+    sizes = probabilities.sum(axis=0)[:, None]
+    likelihoods, mixes = np.ascontiguousarray(probabilities[slots].T) / sizes, sizes.repeat(documents, axis=1)
     for _ in range(_MIX_STEPS):
-        shares = likelihoods * mixes.take(owners, axis=1)
-        shares /= shares.sum(axis=0)
-        mixes = _add_by(owners, shares, len(documents)) + _MIX_PRIOR
-    return numbers, shares, (mixes / mixes.sum(axis=0)).T
-
-
-def _topic_counts(vocabulary: list[str], probabilities: np.ndarray, documents: pa.ListArray) -> np.ndarray:
-    numbers, shares, _ = _share_out(vocabulary, probabilities, documents)
-    return _add_by(numbers, shares, len(vocabulary)).T
+        chances = likelihoods * mixes.astype(np.float32).take(owners, axis=1)
+        counts = _add_by(owners, chances / chances.sum(axis=0), documents)
+        # As in variational LDA, a topic that holds a mere fraction of a term fades from the document.
+        mixes = counts**2 / (counts + 0.5) + _MIX_PRIOR * sizes
+        mixes /= mixes.sum(axis=0)
+    return chances, mixes
+
+
+def _shares_and_likelihood(owners: np.ndarray, slots: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    chances, _ = _share_out(owners, slots, probabilities, owners[-1] + 1)
+    overall = chances.sum(axis=0)
+    return np.vstack([chances / overall, np.log(overall)]).T
+
+
+def _topic_names(documents: DataFrame, topic_shares: np.ndarray) -> list[str]:
+    """Each topic's likeliest terms. A term's occurrences divide among the topics as those of its slot do."""
+    shared = documents.sparkSession.sparkContext.broadcast(topic_shares.astype(np.float32))
+    shares = F.arrow_udf(lambda slots: _as_lists(shared.value[slots.to_numpy()]), "ARRAY<DOUBLE>")
+    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
+    by_topic = counts.select("*", F.posexplode(shares(_slot(F.col("term")))).alias("topic", "share"))
+    likeliest = top_k_per_group(by_topic, ["topic"], [-F.col("count") * F.col("share"), "term"], WORDS_PER_NAME)
+    rows = sorted(likeliest.select("rank", "topic", "term").collect())
+    return [" ".join(row.term for row in rows if row.topic == topic) for topic in range(topic_shares.shape[1])]
 
 
 def _add_by(groups: np.ndarray, shares: np.ndarray, group_count: int) -> np.ndarray:
