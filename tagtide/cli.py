@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.times import parse_date
-from tagtide.jobs import chains, core, ingest, live, models, reports
+from tagtide.jobs import chains, core, ingest, live, models, refresh, reports
 from tagtide.queries import catalog
 from tagtide.session import start_session
 
@@ -48,7 +48,8 @@ ARGUMENTS = {
     "invalid_path": {"help": "folder for the rows that are set aside"},
     "start": {"type": _date, "help": "first day, as month/day/year"},
     "end": {"type": _date, "help": "last day, as month/day/year"},
-    "week_start": {"type": _date, "help": "first day of the weekly report, as month/day/year"},
+    "week_start": {"type": _date, "help": "first day of the week, as month/day/year"},
+    "time_zone": {"help": "time zone whose clock to report by, such as Europe/Berlin"},
     "question": {"help": "SQL over the views flat_posts and posts_with_topic"},
     "result": {"choices": list(live.RESULTS), "help": "what to keep current"},
     "name": {"choices": list(catalog.QUERIES), "metavar": "name", "help": "one of the queries below"},
@@ -79,12 +80,16 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "full-run": (chains.full_run, "input_path folder start end week_start --stop-after"),
     "ingest": (ingest.ingest_with_quarantine, "input_path output_path invalid_path"),
     "archive": (ingest.archive_posts, "input_path output_path --day"),
+    "archive-raw": (ingest.archive_raw_lines, "input_path output_path"),
     "count-new-files": (ingest.count_new_files, "input_path folder"),
+    "refresh-topics": (refresh.refresh_topics, "input_path folder week_start -k"),
+    "posting-hours": (reports.country_posting_hours, "input_path start end time_zone output_path"),
     "all-weeks": (reports.all_weekly_reports, "input_path output_path -k"),
     "country-requests": (reports.answer_country_requests, "input_path requests_path output_path invalid_path"),
     "sql": (reports.answer_question, "input_path question --parameters"),
     "train": (models.train_model, "input_path model_path --top-words --hold-out"),
     "label": (models.label_topicless_posts, "input_path model_path output_path"),
+    "infer-countries": (models.infer_countries, "input_path model_path output_path"),
     "follow": (live.follow_raw_files, "result input_path folder --every"),
     "query": (catalog.run_query, "name data_dir output_path"),
 }

@@ -13,6 +13,7 @@ from tagtide.schemas import POST_COLUMNS, POST_LINE
 from tagtide.sources.archive import read_archive, reload_day, write_archive
 from tagtide.sources.filesystem import check_paths
 from tagtide.sources.posts import read_posts, stream_lines, write_parquet
+from tagtide.sources.raw_archive import RawArchive
 from tagtide.streaming.counts import daily_hashtag_counts
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,15 @@ def archive_posts(spark: SparkSession, input_path: str, output_path: str, day: d
     return read_archive(spark, output_path)
 
 
+def archive_raw_lines(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Add the new files of a collector's log to a nested Parquet archive that keeps every field of every line."""
+    check_paths(spark, input_path, output_path, replaced=False)
+    archive = RawArchive(spark, output_path)
+    added = archive.add_new_files(input_path)
+    log.info("Archived %d new files. The archive's schema is:\n%s", added, archive.schema.treeString())
+    return archive.read()
+
+
 def count_new_files(spark: SparkSession, input_path: str, folder: str) -> DataFrame:
     """Add the raw files that no earlier run has counted to the stored daily hashtag counts per country."""
     check_paths(spark, input_path, folder, replaced=False)

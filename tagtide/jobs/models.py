@@ -1,13 +1,21 @@
-"""Jobs that save the word-frequency model and use it later."""
+"""Jobs that save a model and use it."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide.classifier.model import TOP_WORDS, WordModel
 from tagtide.classifier.scoring import classify_posts, topicless_posts
+from tagtide.functions.splits import is_training
+from tagtide.learning.origins import CountryModel
+from tagtide.plans.checkpoints import write_table
 from tagtide.schemas import TOPIC_POST
 from tagtide.sources.filesystem import check_paths
 from tagtide.sources.posts import read_posts, write_parquet
 
+log = logging.getLogger(__name__)
+
 
 def train_model(
     spark: SparkSession, input_path: str, model_path: str, top_words: int = TOP_WORDS, hold_out: bool = False
@@ -24,3 +32,17 @@ def label_topicless_posts(spark: SparkSession, input_path: str, model_path: str,
     model = WordModel.load(spark, model_path)
     posts = topicless_posts(read_posts(spark, input_path), model)
     return write_parquet(classify_posts(posts, model, keep=("id", "country_code")), output_path)
+
+
+def infer_countries(spark: SparkSession, input_path: str, model_path: str, output_path: str) -> DataFrame:
+    """Learn where posts come from, and save an estimated country for each flat post that has none.
+
+    About seven in ten posts with a country train the model. The rest test it, and are returned with the estimates.
+    """
+    check_paths(spark, input_path, model_path, output_path)
+    posts, is_missing = read_posts(spark, input_path), F.col("country_code").isNull()
+    model = CountryModel.train(posts.where(is_training()), model_path)
+    is_right = (F.col("predicted_country") == F.col("country_code")).cast("int")
+    predictions = write_table(model.predict(posts.where(is_missing | ~is_training())), accuracy=F.avg(is_right))
+    log.info("Accuracy on the test posts: %s", predictions.metrics["accuracy"])
+    return predictions.frame.where(~is_missing).union(write_parquet(predictions.frame.where(is_missing), output_path))

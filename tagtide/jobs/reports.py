@@ -1,11 +1,12 @@
 """Reports beyond the standard two."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.operators import requests, views, weekly
+from tagtide.operators import countries, requests, views, weekly
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.schemas import REPORT_REQUEST
 from tagtide.sources.csv_files import write_csv, write_report_per_value
@@ -23,6 +24,14 @@ def all_weekly_reports(
     return reports
 
 
+def country_posting_hours(
+    spark: SparkSession, input_path: str, start: date | str, end: date | str, time_zone: str, output_path: str
+) -> DataFrame:
+    """Save on which weekdays and hours each country posts, by the clock of a time zone, as Parquet."""
+    check_paths(spark, input_path, output_path)
+    return write_parquet(countries.posting_hours(read_posts(spark, input_path), start, end, time_zone), output_path)
+
+
 def answer_country_requests(
     spark: SparkSession, input_path: str, requests_path: str, output_path: str, invalid_path: str
 ) -> DataFrame:

@@ -1,12 +1,12 @@
 """Posts by country."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.functions.numbers import ratio
-from tagtide.functions.times import parse_date
+from tagtide.functions.times import HOUR_SECONDS, day_of, parse_date
 from tagtide.operators.hashtags import count_named_hashtags
 from tagtide.operators.posts import located_posts, within_days
 from tagtide.plans.checkpoints import checkpoint
@@ -90,3 +90,32 @@ def similar_countries(posts: DataFrame) -> DataFrame:
         .where(F.col("country_a") < F.col("country_code"))
         .select("country_a", F.col("country_code").alias("country_b"), "shared_tags", cosine.alias("cosine"))
     )
+
+
+def posting_hours(
+    posts: DataFrame, start: date | str, end: date | str, time_zone: str, more_than: int = REPORT_THRESHOLD
+) -> DataFrame:
+    """On which weekdays (1 is Monday) and hours each country posts: (country_code, weekday, hour, count, share).
+
+    Days and hours are read on the clock of `time_zone`, daylight saving included. Each country with more than
+    `more_than` posts from `start` to `end`, both days included, gets all 168 rows.
+    """
+    start, end = parse_date(start), parse_date(end)
+    if not posts.sparkSession._jvm.java.time.ZoneId.getAvailableZoneIds().contains(time_zone):
+        raise ValueError(f"There is no time zone {time_zone!r}")
+    clock = F.from_utc_timestamp("post_time", time_zone)
+    hour_of_week = 24 * F.weekday(day_of(clock)) + F.pmod(F.floor(F.unix_seconds(clock) / HOUR_SECONDS), F.lit(24))
+    slot, count = F.col("slot"), F.coalesce(F.try_element_at("by_slot", "slot"), F.lit(0))
+    return (
+        # No clock is a day or more off UTC, so an archive need only open the days next to the range.
+        within_days(located_posts(posts), start - timedelta(days=1), end + timedelta(days=1))
+        .where(day_of(clock).between(start, end))
+        .groupBy("country_code", hour_of_week.cast("int").alias("slot"))
+        .count()
+        .groupBy("country_code")
+        .agg(F.sum("count").alias("all"), F.map_from_entries(F.collect_list(F.struct(slot, "count"))).alias("by_slot"))
+        .where(F.col("all") > more_than)
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1))))
+        .select("country_code", (slot / 24 + 1).cast("int"), slot % 24, count, count / F.col("all"))
+        .toDF("country_code", "weekday", "hour", "count", "share")
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.classifier import evaluation, experiments, labels, model, scoring
+from tagtide.classifier import drift, evaluation, experiments, labels, model, scoring
 from tagtide.classifier.model import WordModel
 from tagtide.jobs import models
 from tagtide.jobs.core import SAMPLE_SIZE
@@ -226,3 +226,26 @@ DISTINCTIVE_TOPIC_WORDS_SQL = f"""
     SELECT topic, (row_number() OVER (PARTITION BY topic ORDER BY share DESC, word_count DESC, word))::INT AS rank,
         word, word_count, total_count, share
     FROM counts WHERE word_count >= 5 QUALIFY rank <= 20"""
+
+
+def topic_word_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each topic's wording in a week has moved from that of all its earlier posts."""
+    return drift.topic_word_drift(table(spark, data_dir, "topic_posts"))
+
+
+TOPIC_WORD_DRIFT_SQL = f"""
+    WITH {sql.dated("topic_posts")},
+    uses AS (
+        SELECT topic, date_trunc('week', post_day)::DATE AS week, unnest({sql.WORDS}) AS word
+        FROM dated WHERE topic IS NOT NULL AND post_day IS NOT NULL),
+    counts AS (
+        SELECT topic, week_start, word, count(*) FILTER (week = week_start) AS now, count(*) - now AS earlier
+        FROM uses JOIN (SELECT DISTINCT topic, week AS week_start FROM uses) USING (topic)
+        WHERE week <= week_start GROUP BY 1, 2, 3),
+    shares AS (
+        SELECT *, now / sum(now) OVER weeks AS p, earlier / nullif(sum(earlier) OVER weeks, 0) AS q
+        FROM counts WINDOW weeks AS (PARTITION BY topic, week_start))
+    SELECT topic, week_start, sum(now)::BIGINT AS word_count, sum(earlier)::BIGINT AS earlier_count,
+        sum(if(earlier = 0, now, 0))::BIGINT AS unseen_count,
+        sum(if(p > 0, p * log2(2 * p / (p + q)), 0) + if(q > 0, q * log2(2 * q / (p + q)), 0)) / 2 AS divergence
+    FROM shares WHERE q IS NOT NULL GROUP BY 1, 2"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import parse_date
 from tagtide.jobs import reports
-from tagtide.operators import engagement, hashtags, topics, trends, views
+from tagtide.operators import authors, engagement, hashtags, topics, trends, views
 from tagtide.plans.checkpoints import scratch_folder
 from tagtide.queries import sql_parts as sql
 from tagtide.queries.inputs import table, table_path
@@ -194,3 +194,19 @@ TOPIC_ENGAGEMENT_SQL = f"""
     SELECT topic, row_count, retweets, replies,
         rising[(n + 1) // 2] AS median_retweets, rising[(99 * n + 99) // 100] AS p99_retweets
     FROM totals"""
+
+
+def hashtag_author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many authors stand behind each hashtag, and how much of its use comes from the busiest."""
+    return authors.author_concentration(table(spark, data_dir, "raw_posts"))
+
+
+HASHTAG_AUTHOR_CONCENTRATION_SQL = """
+    WITH counts AS (
+        SELECT entry.text AS hashtag, author, count(DISTINCT id) AS count
+        FROM (SELECT id, "user".screen_name AS author, unnest(entities.hashtags) AS entry FROM raw_posts)
+        WHERE id IS NOT NULL AND author IS NOT NULL AND entry.text IS NOT NULL GROUP BY 1, 2)
+    SELECT hashtag, sum(count)::BIGINT AS uses, count(*) AS authors,
+        first(author ORDER BY count DESC, author) AS top_author, max(count) / sum(count) AS top_share,
+        pow(sum(count), 2) / sum(count * count) AS effective_authors
+    FROM counts GROUP BY hashtag"""

@@ -9,7 +9,7 @@ from tagtide.sources.posts import write_json, write_lines
 TABLES = {
     "posts": schemas.POST,
     "topic_posts": schemas.TOPIC_POST,
-    "raw_posts": schemas.NESTED_POST,
+    "raw_posts": schemas.AUTHORED_POST,
     "post_lines": schemas.POST_LINE,
     "post_updates": schemas.POST_UPDATE,
     "report_requests": schemas.REPORT_REQUEST,
@@ -18,6 +18,7 @@ TABLES = {
 RANGE_START, RANGE_END = "12/28/2023", "01/31/2024"
 WEEK_START = "01/08/2024"
 FIRST_TEST_DAY = "01/29/2024"
+REPORT_ZONE = "America/St_Johns"
 
 
 def table_path(data_dir: str, name: str) -> str:

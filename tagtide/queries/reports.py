@@ -6,7 +6,7 @@ from tagtide.jobs import reports
 from tagtide.operators import countries, requests, updates, weekly
 from tagtide.plans.checkpoints import scratch_folder
 from tagtide.queries import sql_parts as sql
-from tagtide.queries.inputs import WEEK_START, table, table_path
+from tagtide.queries.inputs import RANGE_END, RANGE_START, REPORT_ZONE, WEEK_START, table, table_path
 
 SERIES_START, SERIES_END = "12/25/2023", "02/04/2024"
 
@@ -162,3 +162,25 @@ SIMILAR_COUNTRIES_SQL = """
     SELECT a.country_code AS country_a, b.country_code AS country_b,
         count(*) AS shared_tags, sum(a.weight * b.weight) AS cosine
     FROM profiles a JOIN profiles b ON a.hashtag = b.hashtag AND a.country_code < b.country_code GROUP BY ALL"""
+
+
+def country_posting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which weekdays and hours each country posts, by the clock of the report's time zone."""
+    source, output = table_path(data_dir, "posts"), scratch_folder(spark, "hours")
+    return reports.country_posting_hours(spark, source, RANGE_START, RANGE_END, REPORT_ZONE, output)
+
+
+# Throughout the range, the report's zone is three and a half hours behind UTC.
+COUNTRY_POSTING_HOURS_SQL = f"""
+    WITH {sql.located()},
+    counts AS (
+        SELECT country_code, isodow(clock) AS weekday, hour(clock) AS hour, count(*) AS count
+        FROM (SELECT country_code, post_time - INTERVAL 210 MINUTES AS clock FROM located)
+        WHERE clock::DATE BETWEEN strptime('{RANGE_START}', '%m/%d/%Y') AND strptime('{RANGE_END}', '%m/%d/%Y')
+        GROUP BY ALL),
+    totals AS (SELECT country_code, sum(count) AS total FROM counts GROUP BY 1 HAVING total > 50),
+    grid AS (
+        SELECT country_code, total, (slot // 24 + 1)::INT AS weekday, (slot % 24)::INT AS hour
+        FROM (SELECT *, unnest(range(168)) AS slot FROM totals))
+    SELECT country_code, grid.weekday, grid.hour, coalesce(count, 0) AS count, coalesce(count, 0) / total AS share
+    FROM grid LEFT JOIN counts USING (country_code, weekday, hour)"""

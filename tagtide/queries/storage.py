@@ -1,16 +1,21 @@
 """Taking posts in, checking them and keeping them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.jobs import ingest
+from tagtide.functions.times import week_of
+from tagtide.jobs import ingest, refresh
 from tagtide.operators import posts, quality, schema_profile
 from tagtide.plans.checkpoints import scratch_folder
 from tagtide.queries import sql_parts as sql
 from tagtide.queries.inputs import WEEK_START, as_json_files, table, table_path
 from tagtide.schemas import POST_COLUMNS, TOPIC_POST, TOPIC_POST_COLUMNS
 from tagtide.sources.csv_files import read_csv, write_csv
+from tagtide.sources.filesystem import Files
 from tagtide.sources.post_store import PostStore
+from tagtide.sources.raw_archive import as_json
 from tagtide.streaming.replay import BATCHES, with_batch
 
 
@@ -88,6 +93,16 @@ def archive_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 ARCHIVE_POSTS_BY_DAY_SQL = f"WITH {sql.dated()} SELECT {sql.POST_COLUMNS}, post_time, post_day FROM dated"
 
 
+def archive_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON object of the raw feed as read back from a typed archive, after three runs and one without news."""
+    folder, lines = scratch_folder(spark, "raw-archive"), table(spark, data_dir, "post_lines")
+    for run in range(BATCHES):
+        lines.where(F.crc32("file_name") % BATCHES == run).write.parquet(f"{folder}/inbox", mode="append")
+        ingest.archive_raw_lines(spark, f"{folder}/inbox", f"{folder}/archive")
+    archived = ingest.archive_raw_lines(spark, f"{folder}/inbox", f"{folder}/archive")
+    return archived.withColumn("record", as_json("record"))
+
+
 def report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, the posts that the reports leave out and why."""
     return quality.report_exclusions(table(spark, data_dir, "posts"))
@@ -125,3 +140,33 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_POSTS_SQL = f"WITH {sql.UPDATED_POSTS} SELECT * FROM updated"
+
+
+def weekly_topic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a post's topic while the raw lines arrive week by week, the last week twice."""
+    folder = scratch_folder(spark, "refresh")
+    lines = table(spark, data_dir, "post_lines").withColumn("week", week_of("received_at"))
+    lines.write.partitionBy("week").parquet(f"{folder}/lines")
+    deliveries = Files(spark).matches(f"{folder}/lines/week=*")
+    runs = [(path, date.fromisoformat(path.rpartition("=")[2])) for path in deliveries]
+    for path, week in runs + runs[-1:] or [(f"{folder}/lines", WEEK_START)]:
+        changes = refresh.refresh_topics(spark, path, f"{folder}/state", week)
+    return changes
+
+
+WEEKLY_TOPIC_REFRESH_SQL = f"""
+    WITH {sql.PARSED_LINES},
+    arrivals AS (
+        SELECT line_id, id, hashtags, date_trunc('week', make_timestamp(epoch_us(received_at)))::DATE AS arrival
+        FROM parsed),
+    known AS (FROM arrivals JOIN (SELECT DISTINCT arrival AS week_start FROM arrivals) ON arrival <= week_start),
+    counts AS (
+        SELECT week_start, hashtag, count(*) AS count FROM (SELECT week_start, unnest(hashtags) AS hashtag FROM known)
+        GROUP BY ALL),
+    leaders AS (SELECT week_start, list(hashtag ORDER BY {sql.BY_COUNT})[:20] AS topics FROM counts GROUP BY 1),
+    states AS (
+        SELECT week_start, line_id, id, list_filter(hashtags, lambda tag: list_contains(topics, tag))[1] AS new_topic
+        FROM known JOIN leaders USING (week_start))
+    SELECT week_start, line_id, id, lag(new_topic) OVER (PARTITION BY line_id ORDER BY week_start) AS old_topic,
+        new_topic
+    FROM states QUALIFY old_topic IS DISTINCT FROM new_topic"""

@@ -38,13 +38,14 @@ _NESTED_POST = """
     id BIGINT, text STRING, created_at STRING,
     place STRUCT<country_code: STRING>,
     entities STRUCT<hashtags: ARRAY<{hashtag}>>,
-    user STRUCT<description: STRING>,
+    user STRUCT<{author}description: STRING>,
     retweet_count BIGINT, reply_count BIGINT, quoted_status_id BIGINT
 """
-NESTED_POST = _NESTED_POST.format(hashtag="STRUCT<text: STRING>")
+NESTED_POST = _NESTED_POST.format(hashtag="STRUCT<text: STRING>", author="")
+AUTHORED_POST = _NESTED_POST.format(hashtag="STRUCT<text: STRING>", author="screen_name: STRING, ")
 # With hashtag entries left as JSON text, so that one of an unexpected shape does not take the list with it.
 # A variant would not do: Spark decodes its strings in the JVM's default charset.
-LOOSE_POST = _NESTED_POST.format(hashtag="STRING")
+LOOSE_POST = _NESTED_POST.format(hashtag="STRING", author="")
 
 POST_LINE = "line_id BIGINT, file_name STRING, received_at TIMESTAMP, line STRING"
 REPORT_REQUEST = "request_id BIGINT, start_date STRING, end_date STRING"

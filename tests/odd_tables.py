@@ -104,7 +104,7 @@ def _nested(post: dict, random: Random) -> dict:
     parents = {
         "place": {"country_code": post["country_code"]},
         "entities": {"hashtags": entries},
-        "user": {"description": post["user_description"]},
+        "user": {"screen_name": post["country_code"], "description": post["user_description"]},
     }
     rest = {name: post[name] for name in post if name not in ("country_code", "hashtags", "user_description")}
     return {**rest, **{name: None if random.random() < 0.05 else parent for name, parent in parents.items()}}

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tagtide.functions.text import terms
 from tagtide.learning.clusters import cluster_countries
 from tagtide.learning.embeddings import hashtag_embeddings, similar_hashtags
 from tagtide.learning.forecast import forecast_country_volume
@@ -16,6 +17,7 @@ from tagtide.learning.suggestions import suggest_hashtags
 from tagtide.learning.text_topics import discover_text_topics
 from tagtide.queries import estimates
 from tagtide.queries import sql_parts as sql
+from tagtide.queries.inputs import table
 from tests.building import at, frame, posts, topic_posts
 from tests.comparing import assert_rows, duckdb_over, rows_of
 
@@ -81,6 +83,36 @@ def test_learned_topics_never_see_hashtags(spark, tmp_path):
     assert answers["bark"][0] == "" and answers["bark"][1] > answers[None][1] == pytest.approx(0.5, abs=0.01)
 
 
+def test_a_term_seen_once_counts_for_its_topic(spark, tmp_path):
+    training = [{"topic": "cats", "text": "purr"}, {"topic": "dogs", "text": "bark"}]
+    model = TopicProbabilityModel.train(topic_posts(spark, training), str(tmp_path))
+    predictions = model.predict(topic_posts(spark, training))
+    assert_rows(predictions.select("topic", "predicted_topic"), [("cats", "cats"), ("dogs", "dogs")])
+
+
+@pytest.mark.parametrize(
+    "name", ["learned_topic_probabilities", "infer_missing_countries", "discover_text_topics", "hashtag_embeddings"]
+)
+def test_a_model_gives_no_rows_for_an_empty_table(spark, empty_dir, name):
+    assert_rows(getattr(estimates, name)(spark, empty_dir), [])
+
+
+def test_inferred_countries_beat_the_commonest_one_and_know_how_sure_they_are(spark, data_dir):
+    found = rows_of(estimates.infer_missing_countries(spark, data_dir))
+    missing = _exact(data_dir, "SELECT id, country_code FROM posts WHERE country_code IS NULL")
+    assert Counter(row[:2] for row in found if row[1] is None) == Counter(missing)
+    _, countries, predicted, probabilities = zip(*(row for row in found if row[1] is not None), strict=True)
+    accuracy = np.mean(np.equal(countries, predicted))
+    assert accuracy >= max(Counter(countries).values()) / len(countries) + 0.3
+    assert np.mean(probabilities) == pytest.approx(accuracy, abs=0.15)
+
+
+def test_a_tag_that_was_used_once_can_be_suggested(spark):
+    rows = [{"text": f"word{n}", "hashtags": [f"tag{n}"], "created_at": at("2024-01-28")} for n in range(100)]
+    later = {"text": "word77", "hashtags": ["new"], "created_at": at("2024-01-29")}
+    assert_rows(suggest_hashtags(posts(spark, [*rows, later]), "01/29/2024", k=1), [(None, ["new"], ["tag77"])])
+
+
 def test_suggestions_beat_the_most_common_tags(spark, data_dir):
     tagged = f"WITH {sql.dated()}, tagged AS (FROM dated WHERE list_unique(hashtags) > 0)"
     earlier = "SELECT unnest(list_distinct(hashtags)) FROM tagged WHERE post_day < DATE '2024-01-29'"
@@ -150,6 +182,12 @@ def test_a_flood_of_copies_is_not_forecast_to_come_back(spark):
     assert all(8 < forecast < 30 for *_, forecast in found)
 
 
+def test_a_jump_that_has_lasted_a_week_is_forecast_to_last(spark):
+    days = [{"country_code": "AA", "created_at": at(f"2024-01-{day:02}")} for day in range(1, 29)]
+    found = rows_of(forecast_country_volume(posts(spark, days * 10 + days[-7:] * 190), "01/29/2024"))
+    assert all(forecast > 60 for *_, forecast in found)
+
+
 THEMES = {"pets": "purr bark leash paw fur", "food": "soup bread salt oven rice", "sky": "cloud rain wind star moon"}
 
 
@@ -173,6 +211,30 @@ def test_text_topics_recover_separate_themes(spark):
     assert all(len(names) == 1 for names in themes_of.values())
 
 
+def test_a_theme_whose_terms_are_rarer_than_nine_thousand_others_is_found(spark):
+    random, chatter = Random(5), [f"w{number}" for number in range(9000)] * 30
+    random.shuffle(chatter)
+    rows = [{"id": 0, "text": " ".join(chatter[start : start + 20])} for start in range(0, len(chatter), 20)]
+    rows += [{"id": 1, "text": _themed(random, "sky")} for _ in range(28)]
+    found = discover_text_topics(posts(spark, rows), topics=4).select("id", "topic_words").distinct()
+    names = [words for post_id, words in rows_of(found) if post_id == 1 or words is None]
+    assert len(names) == 1 and set(THEMES["sky"].split()) <= set(names[0].split()), names
+
+
+def test_every_post_with_a_term_gets_a_text_topic(spark, odd_dir):
+    expected = rows_of(table(spark, odd_dir, "posts").select("id", F.size(terms("text")) > 0))
+    assert_rows(estimates.discover_text_topics(spark, odd_dir).selectExpr("id", "main_topic IS NOT NULL"), expected)
+
+
+def test_two_tags_used_once_find_each_other_among_all_tags(spark, data_dir, tmp_path):
+    planted = posts(spark, [{"text": THEMES["sky"], "hashtags": [tag]} for tag in ("weather", "climate")])
+    table(spark, data_dir, "posts").union(planted).write.parquet(str(tmp_path / "posts.parquet"))
+    similar = dict(rows_of(estimates.hashtag_embeddings(spark, str(tmp_path)).select("hashtag", "similar_hashtag")))
+    assert (similar["weather"], similar["climate"]) == ("climate", "weather")
+    for (tags,) in _exact(data_dir, "SELECT list_distinct(hashtags) FROM posts WHERE hashtags NOT NULL"):
+        assert all(similar[tag] not in tags for tag in tags)
+
+
 def test_embeddings_find_synonyms_that_never_meet(spark):
     random = Random(5)
     lists = [("pets", ["cats", "kittens"]), ("pets", ["felines"]), ("food", ["dinner"]), ("food", ["supper", None])]
