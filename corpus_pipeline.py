@@ -5,6 +5,7 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with `do
 an empty table for an empty one.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from tagtide.llm.near_duplicates import drop_near_duplicates
 from tagtide.llm.quality_model import QualityClassifier
 from tagtide.llm.queries import pack_documents, read_table
 from tagtide.plans.checkpoints import write_table
+from tagtide.session import start_session
+from tagtide.sources.filesystem import check_paths
+from tagtide.sources.posts import write_parquet
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _filtered(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Choose rows while they are wrapped in `row`, so that what an operator adds cannot displace a column of theirs."""
     return choose(docs.select("doc_id", "text", F.struct("*").alias("row"))).select("row.*")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_path", help="folder for the places of all pieces, as Parquet")
+    arguments, spark = parser.parse_args(), start_session()
+    check_paths(spark, arguments.data_dir, arguments.output_path)
+    write_parquet(run(spark, arguments.data_dir), arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
