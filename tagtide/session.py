@@ -9,6 +9,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark delete a checkpoint once no DataFrame needs it, which long-running streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Chains, loops and streams come back to the same plans, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
