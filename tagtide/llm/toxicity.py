@@ -13,18 +13,22 @@ from pyspark.sql import functions as F
 
 from tagtide.llm import linear
 from tagtide.llm.tasks import sliced, whole_text
-from tagtide.llm.words import plain_words
+from tagtide.llm.words import plain_spans
 
 SHARD_ROWS = 8000
+# The lengths in bytes of the word beginnings that are features too, so that forms of one word support each other.
+STEM_BYTES = (4, 6)
 
-# The likelihood-ratio statistic that a word without any tie to toxic texts exceeds once in twenty times.
-_CHANCE_STATISTIC = 3.84
+# The likelihood-ratio statistic from which a feature is worth a weight, by Akaike's criterion.
+_CHANCE_STATISTIC = 2.0
 
 
 def word_features(texts: pa.Array) -> linear.Features:
-    """The words of each text, in lower case and without punctuation."""
-    words = plain_words(texts)
-    return linear.hashed_shares(words.owners, words.hashes, len(texts))
+    """The words of each text and their beginnings, in lower case and without punctuation."""
+    spans = plain_spans(texts)
+    words = spans.words()
+    stems = [spans._replace(ends=spans.ends.clip(max=spans.starts + size)).words().hashes * size for size in STEM_BYTES]
+    return linear.hashed_shares(np.tile(words.owners, 1 + len(stems)), np.hstack([words.hashes, *stems]), len(texts))
 
 
 def risk_slopes(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
@@ -84,12 +88,10 @@ def _train_shard(shard: pa.Table, prior: float) -> linear.LinearModel | None:
     confirmed = shard["confirmed"].to_numpy()
     if confirmed.all() or not confirmed.any():
         return None
-    features = linear.stacked(word_features(batch["text"]) for batch in sliced(shard.to_batches()))
-    belief = _belief(features, confirmed)
-    values = features.values * belief[features.columns]
-    cells = np.flatnonzero(values)
+    parts = [(word_features(batch["text"]), np.asarray(batch["confirmed"])) for batch in sliced(shard.to_batches())]
+    belief = _belief(parts)
     model = linear.descend(
-        linear.Features(features.rows[cells], features.columns[cells], values[cells], features.n_rows),
+        linear.stacked(_scaled(features, belief) for features, _ in parts),
         partial(risk_slopes, confirmed=confirmed, prior=prior),
         start=prior,
         penalty=1e-4 / len(confirmed),
@@ -98,14 +100,22 @@ def _train_shard(shard: pa.Table, prior: float) -> linear.LinearModel | None:
     return linear.LinearModel(model.weights * belief, model.bias)
 
 
-def _belief(features: linear.Features, confirmed: np.ndarray) -> np.ndarray:
+def _scaled(features: linear.Features, belief: np.ndarray) -> linear.Features:
+    values = features.values * belief[features.columns]
+    cells = np.flatnonzero(values)
+    return linear.Features(features.rows[cells], features.columns[cells], values[cells], features.n_rows)
+
+
+def _belief(parts: list[tuple[linear.Features, np.ndarray]]) -> np.ndarray:
     """From 0 to 1, how clearly each word is more common in toxic texts than chance would have it.
 
     Scaling a feature by this tightens the penalty on it. Otherwise the many rare words would be enough to
     tell the few toxic examples from all others, and nothing would be learned.
     """
-    in_all = np.bincount(features.columns, minlength=linear.WIDTH)
-    in_toxic = np.bincount(features.columns, confirmed[features.rows], linear.WIDTH)
+    in_all, in_toxic = np.zeros((2, linear.WIDTH))
+    for features, confirmed in parts:
+        np.add.at(in_all, features.columns, 1.0)
+        np.add.at(in_toxic, features.columns[confirmed[features.rows]], 1.0)
     expected = in_all * in_toxic.sum() / max(1, in_all.sum())
     cells = ((in_toxic, expected), (in_all - in_toxic, in_all - expected))
     statistic = 2 * sum(seen * np.log((seen + 1e-9) / (chance + 1e-9)) for seen, chance in cells)

@@ -94,9 +94,14 @@ def split_words(texts: pa.Array, table: bytes = AS_WRITTEN) -> Words:
     return word_spans(texts, table).words()
 
 
-def plain_words(texts: pa.Array) -> Words:
+def plain_spans(texts: pa.Array) -> Spans:
     """Words in lower case, with punctuation read as white space."""
-    return split_words(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")), _NO_PUNCTUATION)
+    return word_spans(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")), _NO_PUNCTUATION)
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The hashes of `plain_spans`."""
+    return plain_spans(texts).words()
 
 
 def count_bytes(texts: pa.Array, *kinds: bytes) -> list[np.ndarray]:
