@@ -27,8 +27,8 @@ from tagtide.plans.joins import lookup
 
 DEFAULT_MINHASH = MinHash()
 
-# A document weighs its shingles plus a fixed part. So a block has about 2 million shingles or 2,000 documents at most.
-BLOCK_WEIGHT, DOCUMENT_WEIGHT = 2_000_000, 1000
+# A document weighs its shingles plus a fixed part. So a block has about a million shingles or 1,000 documents at most.
+BLOCK_WEIGHT, DOCUMENT_WEIGHT = 1_000_000, 1000
 GUESTS_PER_MEETING = 128
 
 
@@ -140,6 +140,7 @@ def _seats_in_blocks(unsettled: DataFrame) -> DataFrame:
 
     A document is in one block only, near the main component of its largest bucket: in a pure block if it belongs to
     that component, and otherwise in a mixed one. So its set travels once per meeting, not once per band.
+    Small blocks visit together, while a well-filled one gets a meeting of its own, so no task sees a whole group.
     """
     documents = checkpoint(
         unsettled.groupBy("doc_id", "component")
@@ -155,14 +156,15 @@ def _seats_in_blocks(unsettled: DataFrame) -> DataFrame:
     present = lookup(unsettled, dealt.select("doc_id", "block"), "doc_id").select("bucket", "main", "block")
     present = checkpoint(present.distinct())
     outside_main = present.frame.where("NOT (block.is_pure AND block.home = main)")
+    host, guest = F.greatest("block", "other"), F.least("block", "other")
+    meeting = F.xxhash64(host, F.when(guest["weight"] > BLOCK_WEIGHT / 4, guest)).alias("meeting")
     visits = (
         lookup(outside_main, present.select("bucket", F.col("block").alias("other")), "bucket")
         .where("NOT (block.is_pure AND other.is_pure AND block.home = other.home)")
-        .select(F.greatest("block", "other").alias("host"), F.explode(F.array("block", "other")).alias("block"))
-    )
-    return lookup(dealt.frame, checkpoint(visits.distinct()), "block").select(
-        F.xxhash64("host").alias("meeting"), (F.col("block") != F.col("host")).alias("is_guest"), "doc_id", "component"
+        .select(meeting, host.alias("host"), F.explode(F.array("block", "other")).alias("block"))
     )
+    seats = lookup(dealt.frame, checkpoint(visits.distinct()), "block")
+    return seats.selectExpr("meeting", "block != host AS is_guest", "doc_id", "component")
 
 
 def _compare(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
