@@ -69,7 +69,7 @@ def _sweep(seats: Lookups, placed: Measured, volume: int) -> tuple[float, Measur
     A node whose best move is to a smaller community waits, so no two swap places.
     """
     sizes = placed.bounding(placed.frame.groupBy("leader").agg(F.sum("strength").alias("size")))
-    seated = seats.join(placed.union(sizes).bounding(lookup(placed.frame, sizes, "leader"))).repartition("set_key")
+    seated = seats.join(checkpoint(lookup(placed.frame, sizes, "leader"))).repartition("set_key")
     parties = seated.groupBy("set_key", "leader", "size").sum("tags")
     parties = parties.toDF("set_key", "target", "target_size", "present")
 
