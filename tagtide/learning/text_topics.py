@@ -30,7 +30,8 @@ _SKETCH_WIDTH = 96
 # A term's company is damped as if it had this many more posts of no particular kind.
 _ANCHOR_CAUTION = 20
 _MIX_STEPS = 5
-_MIX_PRIOR = 1.5
+# What every topic holds of a document beforehand; proportionally less if it has below this share of the corpus.
+_MIX_PRIOR, _SMALL_TOPIC = 0.05, 0.02
 _TERM_PRIOR = 0.01
 
 send_with_tasks(__name__)
@@ -68,7 +69,7 @@ class TextTopicModel:
     def with_mix(self, posts: DataFrame) -> DataFrame:
         """Add `topic_mix`, the shares of all topics, and the largest as `main_topic`, `main_share`, `topic_words`.
 
-        A post without any term gets an even mix and no main topic.
+        A post without any term gets the prior mix and no main topic.
         """
         shared = posts.sparkSession.sparkContext.broadcast(self.probabilities)
 
@@ -181,7 +182,7 @@ def _share_out(owners: np.ndarray, slots: np.ndarray, probabilities: np.ndarray,
         chances = likelihoods * mixes.astype(np.float32).take(owners, axis=1)
         counts = _add_by(owners, chances / chances.sum(axis=0), documents)
         # As in variational LDA, a topic that holds a mere fraction of a term fades from the document.
-        mixes = counts**2 / (counts + 0.5) + _MIX_PRIOR * sizes
+        mixes = counts**2 / (counts + 0.5) + _MIX_PRIOR * (sizes / _SMALL_TOPIC).clip(max=1)
         mixes /= mixes.sum(axis=0)
     return chances, mixes
 
