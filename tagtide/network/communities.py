@@ -55,12 +55,16 @@ def _settle(seats: Lookups, placed: Measured, volume: int, tolerance: float) ->
     best, highest = placed, -1.0
     while True:
         modularity, moved = _sweep(seats, placed, volume or 1)
-        gain = modularity - highest
+        gain, stored = modularity - highest, (best, placed, moved)
         if gain > 0:
             best, highest = placed, modularity
-        if gain < tolerance or not moved.metrics["moves"]:
+        is_settled = gain < tolerance or not moved.metrics["moves"]
+        placed = best if is_settled else moved
+        for placement in stored:
+            if placement is not best and placement is not placed:
+                placement.discard()
+        if is_settled:
             return best, highest
-        placed = moved
 
 
 def _sweep(seats: Lookups, placed: Measured, volume: int) -> tuple[float, Measured]:

@@ -5,6 +5,7 @@ A result is measured while it is written. Its size, not an estimate, then decide
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -20,12 +21,16 @@ _ROW_OVERHEAD_BYTES = 32
 
 @dataclass(frozen=True)
 class Measured:
-    """A DataFrame with upper bounds on its rows and on its bytes in memory."""
+    """A DataFrame with upper bounds on its rows and on its bytes in memory.
+
+    If `write_table` took the measures, `discard()` removes the table that it wrote. Nothing may read it afterwards.
+    """
 
     frame: DataFrame
     rows: int
     size: int
     metrics: dict[str, Any] = field(default_factory=dict)
+    discard: Callable[[], None] = field(default=lambda: None, repr=False)
 
     @property
     def is_small(self) -> bool:
@@ -86,7 +91,12 @@ def write_table(frame: DataFrame, **metrics: Column) -> Measured:
     path = scratch_folder(spark, "table")
     observation = Observation()
     frame.observe(observation, *_measures(frame, metrics)).write.parquet(path)
-    return _measured(spark.read.schema(frame.schema).parquet(path), observation.get)
+
+    def discard() -> None:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+    return replace(_measured(spark.read.schema(frame.schema).parquet(path), observation.get), discard=discard)
 
 
 def measure(frame: DataFrame, **metrics: Column) -> Measured:

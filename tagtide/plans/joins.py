@@ -23,11 +23,11 @@ class Lookups:
         self._rows = rows
         self._keys = [keys] if isinstance(keys, str) else list(keys)
 
-    def join(self, table: Measured, how: str = "inner") -> DataFrame:
+    def join(self, table: Measured, how: str = "inner", may_broadcast: bool = True) -> DataFrame:
         """Join the rows with a table. `how` is inner, left, left_semi or left_anti."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be a {how!r} join")
-        if table.is_small:
+        if may_broadcast and table.is_small:
             return self._rows.join(F.broadcast(table.frame), self._keys, how)
 
         salt = unused_name("_salt", self._rows, table.frame)

@@ -79,6 +79,11 @@ class WeightMatrix:
         Both columns are null where all sums are.
         """
         rivals, best_sum = Window.partitionBy(*across), F.col("best_sum")
+        if across and not tolerance:
+            # Only a row's own best can win, so two numbers are shuffled instead of all its sums.
+            own = self.with_heaviest(sums).withColumn("_best", F.expr("struct(best_sum, -best_column AS negated)"))
+            winner = {"best_sum": F.col("_best.best_sum"), "best_column": -F.col("_best.negated")}
+            return own.withColumn("_best", F.max("_best").over(rivals)).withColumns(winner).drop("_best")
         if tolerance:
             place = F.array_position(F.transform("sums", lambda value: value >= best_sum - tolerance), True)
         else:

@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -6,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tagtide.classifier.model import WordModel
 from tagtide.classifier.scoring import predict_held_out, predict_rows
-from tagtide.plans.checkpoints import BROADCAST_LIMIT_SETTING, checkpoint, shared_folder, write_table
+from tagtide.plans.checkpoints import BROADCAST_LIMIT_SETTING, checkpoint, measure, shared_folder, write_table
 from tagtide.plans.joins import Lookups, lookup
 from tagtide.plans.matrix import BLOCK_WIDTH, WeightMatrix
 from tagtide.plans.ranking import number_rows, top_k, top_k_per_group
 from tagtide.plans.rows import fewer_tasks, with_row_key
 from tagtide.queries import classifier, hashtags, reports, storage
 from tagtide.queries.inputs import table
+from tagtide.sources.filesystem import Files
 from tests.building import frame
 from tests.comparing import assert_rows, rows_of
 
@@ -42,9 +44,20 @@ def test_saved_results_are_measured(spark, save):
     assert save(rows.where("false")).rows == 0
 
 
+def test_discarding_removes_the_written_table_and_nothing_else(spark):
+    first = write_table(spark.range(10))
+    second = write_table(first.frame.where("id < 2"))
+    paths = first.frame.inputFiles()
+    first.discard()
+    measure(second.frame).discard()
+    assert paths and not any(map(Files(spark).exists, paths))
+    assert_rows(second.frame, [(0,), (1,)])
+
+
 def test_the_measured_size_decides_on_a_broadcast(spark, plan_of):
     table = checkpoint(spark.range(100))
     assert "BroadcastHashJoin" in plan_of(lookup(spark.range(10), table, "id"))
+    assert "Broadcast" not in plan_of(Lookups(spark.range(10), "id").join(table, may_broadcast=False))
     spark.conf.set(BROADCAST_LIMIT_SETTING, table.size - 1)
     try:
         assert "Broadcast" not in plan_of(lookup(spark.range(10), table, "id"))
@@ -113,12 +126,14 @@ def test_row_keys_do_not_depend_on_the_order_of_arrival(spark):
     assert len({key for *_, key in forwards}) == len(rows)
 
 
-def test_the_heaviest_column_is_found_across_blocks(spark):
+def test_the_heaviest_column_is_found_across_blocks_without_shuffling_the_sums_again(spark, plan_of):
     far = 2 * BLOCK_WIDTH + 1
     entries = frame(spark, "word STRING, label INT, weight BIGINT", [("a", 1, 2), ("a", far, 2), ("b", far, 1)])
     matrix = WeightMatrix.pack(entries, ["word"], "label", "weight", far + 1)
     rows = frame(spark, "post INT, word STRING", [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "unknown")])
     best = matrix.heaviest_by(rows, ["post"]).select("post", "best_column", "best_sum")
+    last_shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(best))[-1]
+    assert re.findall(r"(\w+)#", last_shuffled) == ["post", "_best"]
     assert_rows(best, [(1, 1, 4), (2, far, 3), (3, None, None)])
 
 
