@@ -140,6 +140,20 @@ def test_quotes_match_in_either_order_and_only_once(spark, tmp_path):
     assert_rows(matches, [(2, 1, 86400), (5, 1, 82800), (6, 6, 0)])
 
 
+def test_a_batch_of_quotes_does_not_find_the_old_matches_again(spark, tmp_path, monkeypatch):
+    noon, unpublished, found = at("2024-01-10 12:00"), activity._unpublished, []
+    chain = [{"id": post_id, "quoted_status_id": post_id - 1, "created_at": noon} for post_id in range(202)]
+
+    def counting(matches, published):
+        found.append(matches.count())
+        return unpublished(matches, published)
+
+    monkeypatch.setattr(activity, "_unpublished", counting)
+    replay = _replay(spark, tmp_path, POST, [chain[1:-1], [chain[0], chain[-1]]])
+    assert replay.run(lambda stream: activity.quote_matches(stream, str(tmp_path / "job"))).count() == 201
+    assert found == [199, 2]
+
+
 def test_counts_stay_right_if_the_job_dies_between_its_two_tables(spark, tmp_path, monkeypatch):
     store = PostStore.create(tagged(spark, [["a", "a"], ["b"]]), str(tmp_path / "store"))
     edit = {"update_id": 1, "received_at": MONDAY, "is_deleted": False, "id": 0, "hashtags": ["b"]}
