@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.llm.tasks import prepare_tasks
-from tagtide.llm.warc_source import COLUMNS, WarcDataSource
+from tagtide.llm.warc_source import COLUMNS, WarcDataSource, column_type
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.joins import lookup
 from tagtide.sources.filesystem import Files
@@ -36,15 +36,18 @@ def read_warc(
 ) -> DataFrame:
     """The records of an archive or a folder of archives that meet `where`; none if the folder has no archive.
 
-    What `where` asks of header columns is decided before a payload is decoded. Leave `payload` out of the columns to
-    decode none at all. A damaged file fails the job, or with `skip_damaged` gives the records before the damage.
+    Besides the default columns, there are `body` (the payload without HTTP chunking and compression), `text` (the body
+    in its character set; both null if it cannot be decoded) and any header by its name, such as `WARC-Truncated`.
+
+    What `where` asks of header columns is decided before a payload is decoded, and none is decoded unless a column
+    needs it. A damaged file fails the job, or with `skip_damaged` gives the records before the damage.
 
     Spark 4.1 applies the filters last pushed into a loaded Python source to every scan of it. So that the result
     can safely be used more than once, filters that are added later are kept from being pushed down.
     """
     register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").schema(", ".join(f"`{name}` {COLUMNS[name]}" for name in columns))
+    reader = spark.read.format("warc").schema(", ".join(f"`{name}` {column_type(name)}" for name in columns))
     records = reader.load(Files(spark).qualified(path), partition_bytes=partition_bytes, skip_damaged=skip_damaged)
     return records.where(where).select(F.inline(F.array(F.struct("*"))))
 

@@ -22,6 +22,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tagtide.llm.http_bodies import body_text, decoded_body
 from tagtide.llm.tasks import locate
 from tagtide.llm.warc_format import DamagedArchive, Record, encode_record, gzip_member, read_records
 
@@ -45,9 +46,12 @@ COLUMNS = {
     "http_head": "STRING",
     "payload": "BINARY",
 }
+# Read only on request: the payload without its HTTP transfer and content codings, and that as text.
+DECODED_COLUMNS = {"body": "BINARY", "text": "STRING"}
 
 _DECIDED_BY_HEADERS = {*HEADER_COLUMNS, "content_length", "file", "offset"}
 _DECIDED_BY_HTTP_HEAD = {"http_status", "http_head"}
+_FROM_PAYLOAD = {"payload", *DECODED_COLUMNS}
 _COMPARISONS = {
     api.EqualTo: operator.eq,
     api.GreaterThan: operator.gt,
@@ -64,6 +68,18 @@ _BATCH_ROWS, _BATCH_BYTES = 2000, 4 << 20
 log = logging.getLogger(__name__)
 
 
+def column_type(name: str) -> str:
+    """The SQL type of a column. Any further header is a column under its own name, such as `WARC-IP-Address`."""
+    kind = "STRING" if _is_header_name(name) else (COLUMNS | DECODED_COLUMNS).get(name)
+    if kind is None:
+        raise ValueError(f"A WARC record has no {name}")
+    return kind
+
+
+def _is_header_name(column: str | None) -> bool:
+    return bool(column and re.fullmatch(r"(?i)warc-[\w-]+", column))
+
+
 class WarcDataSource(api.DataSource):
     """Options: `partition_bytes` and `skip_damaged` for reading, and `file_bytes` for writing."""
 
@@ -75,8 +91,8 @@ class WarcDataSource(api.DataSource):
         return ", ".join(f"`{name}` {kind}" for name, kind in COLUMNS.items())
 
     def reader(self, schema: StructType) -> "WarcReader":
-        if unknown := set(schema.names) - set(COLUMNS):
-            raise ValueError(f"A WARC record has no {', '.join(sorted(unknown))}")
+        for name in schema.names:
+            column_type(name)
         skip_damaged = self.options.get("skip_damaged", "false").lower() == "true"
         return WarcReader(self.options["path"], schema, int(self.options.get("partition_bytes", 1 << 27)), skip_damaged)
 
@@ -93,11 +109,14 @@ class WarcReader(api.DataSourceReader):
         self._path, self._schema = path, schema
         self._partition_bytes, self._skip_damaged = partition_bytes, skip_damaged
         self._header_filters, self._http_filters = [], []
+        named = HEADER_COLUMNS | {name: name for name in schema.names if _is_header_name(name)}
+        self._headers = {column: header.lower() for column, header in named.items()}
+        self._from_payload = _FROM_PAYLOAD.intersection(schema.names)
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
         for condition in filters:
             column = _column_of(condition)
-            if column in _DECIDED_BY_HEADERS:
+            if column in _DECIDED_BY_HEADERS or _is_header_name(column):
                 self._header_filters.append(condition)
             elif column in _DECIDED_BY_HTTP_HEAD:
                 self._http_filters.append(condition)
@@ -126,7 +145,7 @@ class WarcReader(api.DataSourceReader):
         layout, rows, size = to_arrow_schema(self._schema), [], 0
         for row in chain.from_iterable(map(self._rows_of, partition.value)):
             rows.append(row)
-            size += len(row.get("payload", b""))
+            size += sum(len(row[column] or b"") for column in self._from_payload)
             if len(rows) == _BATCH_ROWS or size > _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, layout)
                 rows, size = [], 0
@@ -143,7 +162,7 @@ class WarcReader(api.DataSourceReader):
                 log.warning("Skipping the rest of %s: %s", path, damage)
 
     def _row(self, record: Record, path: str) -> dict | None:
-        row = {column: record.headers.get(header.lower()) for column, header in HEADER_COLUMNS.items()}
+        row = {column: record.headers.get(header) for column, header in self._headers.items()}
         row |= {"content_length": record.length, "headers": record.headers, "file": path, "offset": record.offset}
         if not all(_holds(condition, row) for condition in self._header_filters):
             return None
@@ -151,9 +170,15 @@ class WarcReader(api.DataSourceReader):
         row["http_status"] = int(found[1]) if (found := re.match(r"HTTP/\S+ +(\d{3})", head or "")) else None
         if not all(_holds(condition, row) for condition in self._http_filters):
             return None
-        if "payload" in self._schema.names:
-            row["payload"] = record.read_rest()
-        return row
+        return row | self._payload_columns(record, head) if self._from_payload else row
+
+    def _payload_columns(self, record: Record, head: str | None) -> dict:
+        found = {"payload": record.read_rest()}
+        if self._from_payload != {"payload"}:
+            body = found["body"] = decoded_body(head, found["payload"])
+            if body is not None and "text" in self._from_payload:
+                found["text"] = body_text(head, body)
+        return {column: found.get(column) for column in self._from_payload}
 
 
 def _column_of(condition: api.Filter) -> str | None:

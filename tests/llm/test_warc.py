@@ -100,6 +100,22 @@ def test_pushed_filters_choose_the_rows_that_spark_would(spark, tmp_path, capsys
     assert_rows(both, [RECORDS[0], RECORDS[3]])
 
 
+def test_any_header_can_be_asked_for_and_is_decided_before_the_payload(spark, tmp_path):
+    head = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nContent-Type: text/html; charset=koi8-r\r\n\r\n"
+    payloads = {"rus": gzip.compress("мир".encode("koi8-r")), "deu": NOISE, None: b"", "fra": gzip.compress(NOISE)[:99]}
+    members = [
+        gzip_member(encode_record({"Content-Type": "application/http", "WARC-Language": language}, head + payload))
+        for language, payload in payloads.items()
+    ]
+    # Damage made up for the test: reading the second payload would fail the job.
+    members[1] = members[1][:30_000] + bytes(100) + members[1][30_100:]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    records = read_warc(spark, str(tmp_path), ["warc-language", "text"], "`warc-language` IN ('rus', 'fra')")
+    assert_rows(records, [("rus", "мир"), ("fra", None)])
+    with pytest.raises(ValueError, match="has no language"):
+        read_warc(spark, str(tmp_path), ["language"])
+
+
 def test_records_are_written_to_files_of_bounded_size_that_gzip_can_read(spark, tmp_path):
     register(spark)
     rows = spark.range(0, 10, 1, 1).select(F.lit("resource").alias("record_type"), F.lit(NOISE).alias("payload"))
