@@ -23,7 +23,7 @@ from tagtide.llm.components import connected_components
 from tagtide.llm.minhash import Block, Member, MinHash
 from tagtide.llm.tasks import Columns, map_batches, with_text_columns
 from tagtide.plans.checkpoints import Measured, checkpoint, write_table
-from tagtide.plans.joins import lookup
+from tagtide.plans.joins import Lookups, lookup
 
 DEFAULT_MINHASH = MinHash()
 
@@ -76,16 +76,16 @@ def _link_documents(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, Measu
     starts = range(1, minhash.length + 1, minhash.band_rows)
     bands = ", ".join(f"xxhash64({start}, substring(signature, {start}, {minhash.band_rows}))" for start in starts)
     banded = originals.selectExpr("doc_id", "n_shingles", f"explode(array({bands})) AS bucket")
-    members = write_table(lookup(banded, _shared_groups(banded, "bucket"), "bucket")).frame
+    members = write_table(lookup(banded, _shared_groups(banded, "bucket"), "bucket"))
 
-    involved = lookup(texts, checkpoint(members.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
+    involved = lookup(texts, checkpoint(members.frame.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
     with_sets = with_text_columns(involved, partial(_whole_sets, minhash=minhash), "signature BINARY, shingles BINARY")
-    sets = write_table(with_sets.drop("text")).frame
+    sets = write_table(with_sets.drop("text"))
 
-    first_links = _compare(_seats_with_first_members(members), sets, minhash)
+    first_links = _compare(_seats_with_first_members(members.frame), sets, minhash)
     components = connected_components(first_links.union(marked.select("doc_id", "first")))
 
-    unsettled = _unsettled_members(members, components)
+    unsettled = _unsettled_members(members.frame, components)
     if unsettled.rows:
         merges = connected_components(_compare(_seats_in_blocks(unsettled.frame), sets, minhash))
         onward = merges.bounding(merges.frame.toDF("component", "merged"))
@@ -167,13 +167,17 @@ def _seats_in_blocks(unsettled: DataFrame) -> DataFrame:
     return seats.selectExpr("meeting", "block != host AS is_guest", "doc_id", "component")
 
 
-def _compare(seats: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The links between components that turn up when each meeting's hosts are compared with all who attend.
+def _with_sets(seats: DataFrame, sets: Measured) -> DataFrame:
+    """The first member of a huge bucket has a seat in each of its meetings, so several tasks share in copying its set.
 
-    A document has one seat per meeting, not per partner, so no key of this join is hot.
+    The sets are never broadcast: executors need that memory for the meetings.
     """
-    attending = seats.join(sets.hint("merge"), "doc_id").repartition("meeting")
-    in_order = attending.sortWithinPartitions("meeting", "is_guest", "doc_id")
+    return Lookups(checkpoint(seats).frame, "doc_id").join(sets, may_broadcast=False)
+
+
+def _compare(seats: DataFrame, sets: Measured, minhash: MinHash) -> DataFrame:
+    """The links between components that turn up when each meeting's hosts are compared with all who attend."""
+    in_order = _with_sets(seats, sets).repartition("meeting").sortWithinPartitions("meeting", "is_guest", "doc_id")
     return map_batches(
         in_order.select("meeting", "is_guest", "component", "signature", "shingles"),
         partial(_hold_meetings, minhash=minhash),

@@ -11,6 +11,7 @@ from tagtide.llm import near_duplicates, queries
 from tagtide.llm.components import connected_components
 from tagtide.llm.minhash import MinHash
 from tagtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tagtide.plans.checkpoints import checkpoint
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, replaced, smallest_reachable, words_of
@@ -79,6 +80,15 @@ def test_a_link_is_found_in_a_bucket_whose_first_member_is_close_to_neither_end(
     assert_rows(near_duplicate_groups(documents(spark, rows), minhash), expected)
 
 
+def test_several_tasks_copy_the_set_of_a_document_that_hosts_many_meetings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    seats = session.range(0, 16_000, 1, 16).selectExpr("id AS meeting", "if(id % 10 = 0, id, 7L) AS doc_id")
+    attending = near_duplicates._with_sets(seats, checkpoint(session.range(16_000).toDF("doc_id")))
+    sizes = [row["count"] for row in attending.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 16_000 and max(sizes) < 16_000 / 3
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(2, prose(1)), (1, replaced(prose(1), [9])), (3, prose(2)), (3, prose(2)), (4, None), (5, None)]
     docs = documents(spark, [*rows, (None, prose(1))]).withColumns({"node": F.lit("x"), "_row": F.lit("y")})
