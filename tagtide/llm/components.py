@@ -24,8 +24,10 @@ def connected_components(edges: DataFrame) -> Measured:
             unsettled=F.count_if("unsettled"),
         )
         if not stars.metrics["unsettled"]:
+            links.discard()
             return stars.select(F.col("high").alias("node"), F.col("lowest").alias("component"))
-        links = write_table(_small_star(lowered, stars))
+        outdated, links = links, write_table(_small_star(lowered, stars))
+        outdated.discard()
     return links.bounding(links.frame.toDF("node", "component"))
 
 

@@ -92,6 +92,8 @@ def _link_documents(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, Measu
         moved = lookup(components.frame, onward, "component", "left")
         components = components.bounding(moved.selectExpr("node", "coalesce(merged, component) AS component"))
         components = components.union(merges)
+    for table in (members, sets, unsettled):
+        table.discard()
     return sketches, components
 
 

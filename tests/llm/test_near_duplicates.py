@@ -11,7 +11,8 @@ from tagtide.llm import near_duplicates, queries
 from tagtide.llm.components import connected_components
 from tagtide.llm.minhash import MinHash
 from tagtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tagtide.plans.checkpoints import checkpoint
+from tagtide.plans.checkpoints import checkpoint, shared_folder
+from tagtide.sources.filesystem import Files
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, replaced, smallest_reachable, words_of
@@ -39,6 +40,14 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark):
     assert_rows(found.frame, [(node, component) for node, component in first.items() if node != component])
 
 
+def test_the_passes_leave_no_table_of_links_behind(spark):
+    files, tables = Files(spark), f"{shared_folder(spark)}/table-*"
+    before = files.matches(tables)
+    found = connected_components(spark.range(5).selectExpr("id", "id + 1"))
+    assert files.matches(tables) == before
+    assert_rows(found.frame, [(node, 0) for node in range(1, 6)])
+
+
 def test_signatures_and_bands_agree_as_often_as_the_similarity_promises():
     minhash, texts = MinHash(shingle_words=1), []
     for pair in range(400):
