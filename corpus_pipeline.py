@@ -71,11 +71,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a folder. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir)).frame
-    return docs
+    """Apply the stages to the documents of a folder. Each result is written as Parquet and read by the next.
+
+    A result is removed once the next one is written, so that at most two copies of the corpus are added at a time.
+    """
+    first, *later = (stage for _, stage in STAGES)
+    result = write_table(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    for stage in later:
+        outdated, result = result, write_table(stage(spark, result.frame, sf_dir))
+        outdated.discard()
+    return result.frame
 
 
 def _filtered(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
