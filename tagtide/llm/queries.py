@@ -60,12 +60,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record as read back from web archives. A revisit gets the payload of the response it refers to."""
     folder = scratch_folder(spark, "archives")
     warc.archive_pages(read_table(spark, data_dir, "pages"), folder)
-    page_id = F.col("headers")[warc.PAGE_ID_HEADER.lower()].cast("long").alias("page_id")
+    page_id = F.col(warc.PAGE_ID_HEADER).cast("long").alias("page_id")
+    shared = [warc.PAGE_ID_HEADER, "record_type"]
     size, digest = F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
 
-    responses = warc.read_warc(spark, folder, where="record_type = 'response'")
+    responses = warc.read_warc(spark, folder, [*shared, "record_id", "payload"], "record_type = 'response'")
     responses = write_table(responses.select(page_id, size, digest, "record_type", "record_id")).frame
-    revisits = warc.read_warc(spark, folder, ["record_type", "refers_to", "headers"], "record_type = 'revisit'")
+    revisits = warc.read_warc(spark, folder, [*shared, "refers_to"], "record_type = 'revisit'")
     revisits = write_table(revisits.select(page_id, "record_type", F.col("refers_to").alias("record_id"))).frame
 
     visited = lookup(responses, checkpoint(revisits.select("record_id").distinct()), "record_id", "left_semi")
