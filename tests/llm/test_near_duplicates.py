@@ -1,5 +1,5 @@
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,7 @@ from tagtide.llm import near_duplicates, queries
 from tagtide.llm.components import connected_components
 from tagtide.llm.minhash import MinHash
 from tagtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from tagtide.plans.checkpoints import checkpoint, shared_folder
-from tagtide.sources.filesystem import Files
+from tagtide.plans.checkpoints import checkpoint
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, replaced, smallest_reachable, words_of
@@ -40,11 +39,11 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark):
     assert_rows(found.frame, [(node, component) for node, component in first.items() if node != component])
 
 
-def test_the_passes_leave_no_table_of_links_behind(spark):
-    files, tables = Files(spark), f"{shared_folder(spark)}/table-*"
-    before = files.matches(tables)
+def test_the_passes_leave_no_table_of_links_behind(spark, tmp_path, monkeypatch):
+    numbers = count()
+    monkeypatch.setattr("tagtide.plans.checkpoints.scratch_folder", lambda *_: f"{tmp_path}/{next(numbers)}")
     found = connected_components(spark.range(5).selectExpr("id", "id + 1"))
-    assert files.matches(tables) == before
+    assert next(numbers) > 1 and not list(tmp_path.iterdir())
     assert_rows(found.frame, [(node, 0) for node in range(1, 6)])
 
 
