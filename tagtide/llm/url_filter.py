@@ -4,7 +4,7 @@ Addresses are aliases if a chain of redirects and canonical links, in either dir
 """
 
 import html
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,12 @@ _URL = r"(?s)^(.*?)://([^/?#]*)([^?#]*)([^#]*)"
 _HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*))"
 _CANONICAL = r"""(?is)^link(?=.*\srel\s*=\s*["']?canonical\b).*?\shref\s*=\s*["']?\s*([^"'\s]+)"""
 _REFRESH = r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^"'\s]+)"""
+# The targets of the HTTP headers `Location` and `Link: <...>; rel=canonical`.
+_LOCATION_HEADER = r"(?imd)^location:[ \t]*(\S+)"
+_CANONICAL_HEADER = r"""(?imd)^link:.*?<([^<>\s]+)>[^<\n]*;\s*rel\s*=\s*"?canonical\b"""
+
+# The HTTP statuses of a move for good. Temporary redirects often lead unrelated pages to one login or error page.
+PERMANENT_REDIRECTS = (301, 308)
 
 
 def url_host(url: Column | str) -> Column:
@@ -53,10 +59,27 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
 
 def declared_links(pages: DataFrame) -> DataFrame:
     """A row (source, target) for each canonical link and each refresh redirect in the `html` of a page at `url`."""
-    prepare_tasks(pages.sparkSession)
     tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(_HEAD_TAG), 1)).alias("tag"))
     reference = F.concat(F.regexp_extract("tag", _CANONICAL, 1), F.regexp_extract("tag", _REFRESH, 1))
-    references = tags.select("url", reference.alias("reference")).where("url IS NOT NULL AND reference != ''")
+    return _absolute_links(tags.select("url", reference))
+
+
+def header_links(responses: DataFrame, statuses: Collection[int] = PERMANENT_REDIRECTS) -> DataFrame:
+    """A row (source, target) for each redirect with one of the `statuses`, and each canonical link in a header.
+
+    `responses` has `target_uri`, `http_status` and `http_head`, as `read_warc` gives them without decoding a payload.
+    A row without an address or a head gives no link, repeated rows give repeated links, and a target that is no URL
+    is null. Other columns are ignored.
+    """
+    location = F.when(F.col("http_status").isin(*statuses), F.regexp_extract("http_head", _LOCATION_HEADER, 1))
+    references = F.array(location, F.regexp_extract("http_head", _CANONICAL_HEADER, 1))
+    return _absolute_links(responses.select("target_uri", F.explode(references)))
+
+
+def _absolute_links(found: DataFrame) -> DataFrame:
+    """Links from pairs of a page's URL and a reference on it, which may be relative."""
+    prepare_tasks(found.sparkSession)
+    references = found.toDF("url", "reference").where("url IS NOT NULL AND reference != ''")
     resolve = F.udf(_resolved, "string", useArrow=True)
     return references.select("url", resolve(*map(F.make_valid_utf8, ("url", "reference")))).toDF("source", "target")
 

@@ -1,11 +1,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.llm.url_filter import declared_links, judge_urls, rule_table
+from tagtide.llm.url_filter import declared_links, header_links, judge_urls, rule_table
+from tagtide.llm.warc import read_warc
+from tagtide.llm.warc_format import encode_record, gzip_member
 from tests.building import frame
 from tests.comparing import assert_rows
 
 LINKS = "source STRING, target STRING"
+RESPONSES = "target_uri STRING, http_status INT, http_head STRING"
 RULES = [
     ("allow", "com/"),
     ("block", "Example.com/en/"),
@@ -78,6 +81,46 @@ def test_canonical_links_and_refreshes_are_found_and_resolved(spark):
     assert_rows(declared_links(rows), [(base, target) for target in targets])
 
 
+def test_permanent_redirects_and_canonical_headers_are_found_and_resolved(spark):
+    # Made-up responses of a made-up site.
+    base = "https://a.test/x/y"
+    heads = [
+        *[(301, "Content-Location: /no\r\nLOCATION:../z?a=1&copy=2\r\nServer: none")] * 2,
+        (308, f"X-Long: {'a' * 100_000}\r\nLocation: //b.test/"),
+        (302, "Location: /login"),
+        (201, "Location: /created"),
+        (301, "Location:\r\nServer: none"),
+        (301, "Location: https://[broken/"),
+        (200, 'Link: </s.css>; rel=preload\r\nLink: </next>; rel="next", <main>; type=a; rel="canonical"'),
+        (None, "Location: /no"),
+        (301, ""),
+        (301, None),
+    ]
+    rows = [(None, 301, "Location: /no"), *((base, *head) for head in heads)]
+    responses = frame(spark, RESPONSES, rows).withColumns({"url": F.lit(1), "reference": F.lit(2)})
+    canonical = "https://a.test/x/main"
+    targets = [*["https://a.test/z?a=1&copy=2"] * 2, "https://b.test/", None, canonical]
+    assert_rows(header_links(responses), [(base, target) for target in targets])
+    assert_rows(header_links(responses, [302]), [(base, "https://a.test/login"), (base, canonical)])
+    assert_rows(header_links(responses, []), [(base, canonical)])
+    assert_rows(header_links(frame(spark, RESPONSES, [])), [])
+
+
+def test_a_block_follows_the_redirects_in_a_web_archive(spark, tmp_path):
+    moves = {"https://short.test/1": "/2", "https://short.test/2": "https://bad.test/", "https://short.test/3": "/4"}
+    records = [
+        encode_record(
+            {"WARC-Type": "response", "WARC-Target-URI": source, "Content-Type": "application/http"},
+            f"HTTP/1.1 301 Moved\r\nLocation: {target}\r\n\r\n".encode(),
+        )
+        for source, target in moves.items()
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip_member, records)))
+    responses = read_warc(spark, str(tmp_path), ["target_uri", "http_status", "http_head"])
+    judged = judge_urls(responses.selectExpr("target_uri AS url"), rule_table(spark, RULES), header_links(responses))
+    assert_rows(judged.select("url", "verdict"), list(zip(moves, ["block", "block", "allow"], strict=True)))
+
+
 def test_no_rules_allow_everything_and_no_pages_give_no_rows(spark):
     pages, links = frame(spark, "url STRING", [("https://a.test/",)]), frame(spark, LINKS, [])
     assert_rows(judge_urls(pages, rule_table(spark, []), links).select("verdict"), [("allow",)])
