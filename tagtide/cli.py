@@ -60,6 +60,7 @@ ARGUMENTS = {
     "-k": {"type": _positive, "help": "number of hashtags to keep"},
     "--top-words": {"type": _positive, "help": "number of words to keep per topic"},
     "--more-than": {"type": int, "help": "report only countries with more posts than this"},
+    "--time-zone": {"help": "time zone in which report days begin and end; UTC by default"},
     "--day": {"type": _date, "help": "load only this day again, as month/day/year"},
     "--stop-after": {"choices": list(chains.OUTPUTS), "help": "leave the later jobs for the next start"},
     "--single-file": {"action": "store_true", "help": "write one CSV file instead of one per task"},
@@ -73,11 +74,11 @@ COMMANDS: dict[str, tuple[Callable, str]] = {
     "top-hashtags": (core.top_hashtags, "input_path --output-path -k"),
     "assign-topics": (core.assign_topics, "input_path output_path -k"),
     "predict-topics": (core.topic_predictions, "input_path output_path --top-words --single-file --strict"),
-    "country-counts": (core.country_counts, "input_path start end output_path --more-than"),
-    "weekly-topics": (core.weekly_top_topics, "input_path start output_path -k --full-last-day"),
+    "country-counts": (core.country_counts, "input_path start end output_path --more-than --time-zone"),
+    "weekly-topics": (core.weekly_top_topics, "input_path start output_path -k --full-last-day --time-zone"),
     "raw-to-topics": (chains.raw_to_topics, "input_path folder"),
     "raw-to-predictions": (chains.raw_to_predictions, "input_path folder"),
-    "full-run": (chains.full_run, "input_path folder start end week_start --stop-after"),
+    "full-run": (chains.full_run, "input_path folder start end week_start --stop-after --time-zone"),
     "ingest": (ingest.ingest_with_quarantine, "input_path output_path invalid_path"),
     "archive": (ingest.archive_posts, "input_path output_path --day"),
     "archive-raw": (ingest.archive_raw_lines, "input_path output_path"),

@@ -1,14 +1,14 @@
-"""Post times and report dates. Days, weeks and hours are UTC whatever the session's time zone is."""
+"""Post times and report dates. Days, weeks and hours are UTC unless a zone is named, whatever the session's is."""
 
 import re
-from datetime import date
+from datetime import UTC, date, datetime, tzinfo
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 86400
-EPOCH = date(1970, 1, 1)
 
 # Layout of created_at, as in "Tue Jan 02 03:04:05 +0900 2024".
 _CREATED_AT_LAYOUT = r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} \d\d \d\d:\d\d:\d\d [+-]\d{4} \d{4}\z"
@@ -42,9 +42,18 @@ def hour_of(time: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / HOUR_SECONDS) * HOUR_SECONDS)
 
 
-def midnight(day: date) -> Column:
-    """The instant at which a UTC day begins."""
-    return F.timestamp_seconds(F.lit((day - EPOCH).days * DAY_SECONDS))
+def midnight(day: date, time_zone: str = "UTC") -> Column:
+    """The instant at which a day begins in a time zone."""
+    return _instant(datetime(day.year, day.month, day.day, tzinfo=parse_zone(time_zone)))
+
+
+def last_second(day: date, time_zone: str = "UTC") -> Column:
+    """The last whole second of a day in a time zone; the later one if clocks are put back as the day ends."""
+    return _instant(datetime(day.year, day.month, day.day, 23, 59, 59, tzinfo=parse_zone(time_zone), fold=1))
+
+
+def _instant(moment: datetime) -> Column:
+    return F.timestamp_seconds(F.lit(int(moment.timestamp())))
 
 
 def report_date(column: str) -> Column:
@@ -65,3 +74,11 @@ def parse_date(value: date | str) -> date:
         return date(year, month, day)
     except ValueError as error:
         raise ValueError(f"{value!r} is not a real date: {error}") from None
+
+
+def parse_zone(name: str) -> tzinfo:
+    """Read a time zone's name, such as Europe/Berlin, raising ValueError if there is no such zone."""
+    try:
+        return UTC if name == "UTC" else ZoneInfo(name)
+    except (ZoneInfoNotFoundError, ValueError, OSError):
+        raise ValueError(f"There is no time zone {name!r}") from None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.functions.numbers import total
-from tagtide.functions.times import parse_date
+from tagtide.functions.times import parse_date, parse_zone
 from tagtide.jobs import core
 from tagtide.sources.csv_files import read_csv
 from tagtide.sources.filesystem import Files, check_paths
@@ -58,41 +58,43 @@ def full_run(
     end: date | str,
     week_start: date | str,
     stop_after: str | None = None,
+    time_zone: str = "UTC",
 ) -> list[str]:
     """Run all six jobs, skipping those that an earlier start has finished.
 
-    A job leaves a receipt once its output is complete. The receipt is named after the job's dates and the
+    A job leaves a receipt once its output is complete. The receipt is named after the job's settings and the
     state of its input and its output, so it only counts while none of them has changed. A half-written or
     damaged output is therefore made again, and so is everything that was derived from it.
 
-    Returns the names of the jobs that ran.
+    The two reports count days in `time_zone`. Returns the names of the jobs that ran.
     """
     start, end, week_start = map(parse_date, (start, end, week_start))
+    parse_zone(time_zone)
     if stop_after is not None and stop_after not in OUTPUTS:
         raise ValueError(f"There is no job {stop_after!r}; choose one of {', '.join(OUTPUTS)}")
     _check_folder(spark, input_path, folder)
 
     flat_posts, topic_posts = output_of(folder, "flatten_posts"), output_of(folder, "assign_topics")
 
-    def assign_topics(*arguments) -> None:
+    def assign_topics(*arguments, **options) -> None:
         ranking = read_csv(spark, output_of(folder, "top_hashtags"), schemas.HASHTAG_RANKING)
-        core.assign_topics(*arguments, ranking=ranking)
-
-    steps: dict[str, tuple[Callable, str, tuple[date, ...]]] = {
-        "flatten_posts": (core.flatten_posts, input_path, ()),
-        "top_hashtags": (core.top_hashtags, flat_posts, ()),
-        "assign_topics": (assign_topics, flat_posts, ()),
-        "topic_predictions": (core.topic_predictions, topic_posts, ()),
-        "country_counts": (core.country_counts, flat_posts, (start, end)),
-        "weekly_top_topics": (core.weekly_top_topics, flat_posts, (week_start,)),
+        core.assign_topics(*arguments, **options, ranking=ranking)
+
+    steps: dict[str, tuple[Callable, str, dict[str, date | str]]] = {
+        "flatten_posts": (core.flatten_posts, input_path, {}),
+        "top_hashtags": (core.top_hashtags, flat_posts, {}),
+        "assign_topics": (assign_topics, flat_posts, {}),
+        "topic_predictions": (core.topic_predictions, topic_posts, {}),
+        "country_counts": (core.country_counts, flat_posts, {"start": start, "end": end, "time_zone": time_zone}),
+        "weekly_top_topics": (core.weekly_top_topics, flat_posts, {"start": week_start, "time_zone": time_zone}),
     }
     files, ran = Files(spark), []
-    for name, (job, source, dates) in steps.items():
-        if files.exists(_receipt(files, folder, name, source, dates)[0]):
+    for name, (job, source, settings) in steps.items():
+        if files.exists(_receipt(files, folder, name, source, settings)[0]):
             log.info("Skipping %s, which has finished", name)
         else:
-            job(spark, source, *dates, output_of(folder, name))
-            files.publish_text(*_receipt(files, folder, name, source, dates))
+            job(spark, source, output_path=output_of(folder, name), **settings)
+            files.publish_text(*_receipt(files, folder, name, source, settings))
             ran.append(name)
         if name == stop_after:
             break
@@ -124,12 +126,12 @@ def _check_folder(spark: SparkSession, input_path: str, folder: str) -> None:
     check_paths(spark, input_path, *(output_of(folder, job) for job in OUTPUTS))
 
 
-def _receipt(files: Files, folder: str, job: str, source: str, dates: tuple[date, ...]) -> tuple[str, str]:
+def _receipt(files: Files, folder: str, job: str, source: str, settings: dict[str, date | str]) -> tuple[str, str]:
     """The path and the text of the receipt that fits a job's input and output as they are now."""
     output = output_of(folder, job)
     facts = json.dumps(
         {
-            "dates": list(map(str, dates)),
+            "settings": {name: str(value) for name, value in settings.items()},
             "input": files.fingerprint(source),
             "output": files.fingerprint(output),
         }

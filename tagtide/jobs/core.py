@@ -143,11 +143,12 @@ def country_counts(
     end: date | str,
     output_path: str,
     more_than: int = countries.REPORT_THRESHOLD,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Save the posts per country in a date range as one CSV file, busiest first."""
     start, end = parse_date(start), parse_date(end)
     check_paths(spark, input_path, output_path)
-    report = countries.country_counts(read_posts(spark, input_path), start, end, more_than)
+    report = countries.country_counts(read_posts(spark, input_path), start, end, more_than, time_zone)
     write_report(report, output_path, [F.desc("count"), "country_code"])
     return read_csv(spark, output_path, schemas.COUNTRY_REPORT)
 
@@ -159,11 +160,12 @@ def weekly_top_topics(
     output_path: str,
     k: int = weekly.WEEKLY_TOPICS,
     full_last_day: bool = False,
+    time_zone: str = "UTC",
 ) -> DataFrame:
     """Save each country's most used hashtags of the week from a start date as one CSV file."""
     start = parse_date(start)
     check_paths(spark, input_path, output_path)
-    report = weekly.weekly_top_topics(read_posts(spark, input_path), start, k, full_last_day)
+    report = weekly.weekly_top_topics(read_posts(spark, input_path), start, k, full_last_day, time_zone)
     country, topic, count = schemas.WEEKLY_REPORT_HEADER
     write_report(report.toDF(country, topic, count), output_path, [country, F.desc(count), topic])
     return read_csv(spark, output_path, schemas.WEEKLY_REPORT)

@@ -1,6 +1,6 @@
 """Posts by country."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagtide.functions.numbers import ratio
 from tagtide.functions.times import HOUR_SECONDS, day_of, parse_date
 from tagtide.operators.hashtags import count_named_hashtags
-from tagtide.operators.posts import located_posts, within_days
+from tagtide.operators.posts import located_posts, within_days, within_local_days
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.joins import lookup
 from tagtide.plans.matrix import WeightMatrix
@@ -19,10 +19,13 @@ REPORT_THRESHOLD = 50
 
 
 def country_counts(
-    posts: DataFrame, start: date | str, end: date | str, more_than: int = REPORT_THRESHOLD
+    posts: DataFrame, start: date | str, end: date | str, more_than: int = REPORT_THRESHOLD, time_zone: str = "UTC"
 ) -> DataFrame:
-    """Posts per country from `start` to `end`, both days included, for the countries above the threshold."""
-    counts = within_days(located_posts(posts), start, end).groupBy("country_code").count()
+    """Posts per country from `start` to `end`, both days included, for the countries above the threshold.
+
+    Days begin and end by the clock of `time_zone`.
+    """
+    counts = within_local_days(located_posts(posts), start, end, time_zone).groupBy("country_code").count()
     return counts.where(F.col("count") > more_than)
 
 
@@ -100,16 +103,11 @@ def posting_hours(
     Days and hours are read on the clock of `time_zone`, daylight saving included. Each country with more than
     `more_than` posts from `start` to `end`, both days included, gets all 168 rows.
     """
-    start, end = parse_date(start), parse_date(end)
-    if not posts.sparkSession._jvm.java.time.ZoneId.getAvailableZoneIds().contains(time_zone):
-        raise ValueError(f"There is no time zone {time_zone!r}")
     clock = F.from_utc_timestamp("post_time", time_zone)
     hour_of_week = 24 * F.weekday(day_of(clock)) + F.pmod(F.floor(F.unix_seconds(clock) / HOUR_SECONDS), F.lit(24))
     slot, count = F.col("slot"), F.coalesce(F.try_element_at("by_slot", "slot"), F.lit(0))
     return (
-        # No clock is a day or more off UTC, so an archive need only open the days next to the range.
-        within_days(located_posts(posts), start - timedelta(days=1), end + timedelta(days=1))
-        .where(day_of(clock).between(start, end))
+        within_local_days(located_posts(posts), start, end, time_zone)
         .groupBy("country_code", hour_of_week.cast("int").alias("slot"))
         .count()
         .groupBy("country_code")

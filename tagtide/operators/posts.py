@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.json_lines import is_blank, raw_post
-from tagtide.functions.times import day_of, parse_date, post_time
+from tagtide.functions.times import day_of, last_second, midnight, parse_date, post_time
 from tagtide.plans.rows import with_costly_column
 from tagtide.schemas import POST_COLUMNS
 
@@ -58,3 +58,9 @@ def located_posts(posts: DataFrame) -> DataFrame:
 def within_days(timed: DataFrame, start: date | str, end: date | str) -> DataFrame:
     """The timed posts from `start` to `end`, both days wholly included."""
     return timed.where(F.col("post_day").between(parse_date(start), parse_date(end)))
+
+
+def within_local_days(timed: DataFrame, start: date | str, end: date | str, time_zone: str) -> DataFrame:
+    """Like `within_days`, by the clock of a time zone. An archive opens only the UTC days that the range touches."""
+    first, last = midnight(parse_date(start), time_zone), last_second(parse_date(end), time_zone)
+    return timed.where(F.col("post_day").between(day_of(first), day_of(last)) & F.col("post_time").between(first, last))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.times import midnight, parse_date, week_of
 from tagtide.operators.hashtags import contenders, count_hashtags, rank_hashtags
-from tagtide.operators.posts import located_posts, within_days
+from tagtide.operators.posts import located_posts, within_local_days
 from tagtide.plans.checkpoints import checkpoint
 from tagtide.plans.ranking import top_k_per_group
 
@@ -15,25 +15,27 @@ WEEKLY_TOPICS = 5
 WEEK_AND_COUNTRY = ("week_start", "country_code")
 
 
-def weekly_topic_counts(posts: DataFrame, start: date | str, full_last_day: bool = False) -> DataFrame:
+def weekly_topic_counts(
+    posts: DataFrame, start: date | str, full_last_day: bool = False, time_zone: str = "UTC"
+) -> DataFrame:
     """Tag occurrences per country in the week from `start`: (country, topic, tweet_count).
 
     By default the week closes at 00:00:00 on its seventh day, that instant included, which is how the
-    single-week report is defined. With `full_last_day` it has seven whole days.
+    single-week report is defined. With `full_last_day` it has seven whole days. Both go by the clock of `time_zone`.
     """
     first_day = parse_date(start)
     last_day = first_day + timedelta(days=6)
-    week = within_days(located_posts(posts), first_day, last_day)
+    week = within_local_days(located_posts(posts), first_day, last_day, time_zone)
     if not full_last_day:
-        week = week.where(F.col("post_time") <= midnight(last_day))
+        week = week.where(F.col("post_time") <= midnight(last_day, time_zone))
     return count_hashtags(week, "country_code").toDF("country", "topic", "tweet_count")
 
 
 def weekly_top_topics(
-    posts: DataFrame, start: date | str, k: int = WEEKLY_TOPICS, full_last_day: bool = False
+    posts: DataFrame, start: date | str, k: int = WEEKLY_TOPICS, full_last_day: bool = False, time_zone: str = "UTC"
 ) -> DataFrame:
     """The `k` leading rows of `weekly_topic_counts` for each country. Ties go by code point, null first."""
-    counts = weekly_topic_counts(posts, start, full_last_day)
+    counts = weekly_topic_counts(posts, start, full_last_day, time_zone)
     return top_k_per_group(counts, ["country"], [F.desc("tweet_count"), "topic"], k).drop("rank")
 
 

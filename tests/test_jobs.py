@@ -110,6 +110,8 @@ def test_a_full_run_checks_its_arguments_before_any_job(spark, tmp_path):
     source = write_lines(tmp_path / "raw.json", [raw_line(1)])
     with pytest.raises(ValueError):
         chains.full_run(spark, source, str(tmp_path / "out"), *DATES[:2], "next week")
+    with pytest.raises(ValueError, match="no time zone"):
+        chains.full_run(spark, source, str(tmp_path / "out"), *DATES, time_zone="Nowhere/Town")
     with pytest.raises(FileNotFoundError):
         chains.full_run(spark, str(tmp_path / "none.json"), str(tmp_path / "out"), *DATES)
     assert not (tmp_path / "out").exists()
@@ -128,6 +130,7 @@ def test_a_full_run_redoes_only_what_is_unfinished_damaged_or_changed(spark, tmp
     data_files(chains.output_of(folder, "assign_topics"))[0].write_text("")
     assert chains.full_run(spark, source, folder, *DATES) == ["assign_topics", "topic_predictions"]
     assert chains.full_run(spark, source, folder, *DATES[:2], "01/15/2024") == ["weekly_top_topics"]
+    assert chains.full_run(spark, source, folder, *DATES[:2], "01/15/2024", time_zone="Asia/Tokyo") == jobs[4:]
 
 
 def test_an_edit_that_keeps_a_raw_file_as_long_as_it_was_starts_the_chain_again(spark, tmp_path):
