@@ -117,9 +117,9 @@ def topic_predictions(
     """
     check_paths(spark, input_path, output_path)
     posts = read_posts(spark, input_path, schemas.TOPIC_POST).select("id", "text", "topic", "user_description")
-    if not is_parquet(input_path):
-        # Labelling, training and scoring each read the posts, so JSON is parsed once into a columnar table.
-        posts = write_table(posts).frame
+    # Labelling, training and scoring each read the posts, so JSON is parsed once into a columnar table.
+    parsed = None if is_parquet(input_path) else write_table(posts)
+    posts = parsed.frame if parsed else posts
     predictions = predict_held_out(posts, WordModel.train(posts, top_words), own_label_if_unmatched=not strict)
     if single_file:
         predictions = predictions.repartition(1)
@@ -127,6 +127,8 @@ def topic_predictions(
     score = Observation()
     correct = F.count_if(F.col("prediction") == F.col("label")).alias("correct")
     write_csv(predictions.observe(score, F.count("*").alias("total"), correct), output_path)
+    if parsed:
+        parsed.discard()
 
     saved = read_csv(spark, output_path, schemas.PREDICTION)
     result = SavedPredictions(saved, saved.take(SAMPLE_SIZE), **score.get)

@@ -69,6 +69,21 @@ def test_predictions_are_scored_and_can_go_to_one_file(spark, tmp_path):
     assert _only_file(tmp_path / "out")[0] == "id,text,topic,user_description,label,prediction"
 
 
+def test_the_parsed_copy_of_the_posts_is_gone_once_the_predictions_are_saved(spark, tmp_path, monkeypatch):
+    copies = []
+
+    def noting_files(posts, model, **options):
+        copies.extend(Path(file.removeprefix("file:")) for file in posts.inputFiles())
+        assert copies and all(map(Path.exists, copies))
+        return predict_held_out(posts, model, **options)
+
+    monkeypatch.setattr(core, "predict_held_out", noting_files)
+    source = write_posts(tmp_path / "topics.json", PETS)
+    result = core.topic_predictions(spark, source, str(tmp_path / "out"))
+    assert Path(source).exists() and not any(map(Path.exists, copies))
+    assert result.predictions.count() == 3
+
+
 def test_the_accuracy_is_zero_without_test_posts(spark, tmp_path):
     source = write_posts(tmp_path / "topics.json", PETS[:3])
     result = core.topic_predictions(spark, source, str(tmp_path / "out"), single_file=True)
