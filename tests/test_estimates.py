@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -248,6 +249,18 @@ def test_embeddings_find_synonyms_that_never_meet(spark):
     assert np.linalg.norm(found["cats"][1]) == pytest.approx(1) and not any(found["mute"][1])
 
 
+def test_synonyms_find_each_other_when_thousands_of_tags_share_their_words(spark):
+    words = ["rain", "wind", "snow", "cloud"]
+    texts = [" ".join(chosen) for size in (1, 2) for chosen in combinations(words, size)]
+    twins = {f"{text} {own}": f"{text} {other}" for text in texts for own, other in ("ab", "ba")}
+    rows = [{"text": text, "hashtags": [f"{text} {side}"]} for text in texts for side in "ab"]
+    rows += [{"text": " ".join(words), "hashtags": [f"crowd{number:04d}"]} for number in range(2100)]
+    rows += [{"text": "soup", "hashtags": ["dinner"]}] * 2100
+    similar = dict(rows_of(hashtag_embeddings(posts(spark, rows)).select("hashtag", "similar_hashtag")))
+    assert {tag: similar[tag] for tag in twins} == twins
+    assert [similar[f"crowd{number:04d}"] for number in range(2100)] == ["crowd0001"] + ["crowd0000"] * 2099
+
+
 def test_the_tags_closest_to_one_tag(spark):
     rows = [("a", [1.0, 0.0]), ("b", [0.5, 0.5]), ("c", [0.0, 1.0]), ("d", [0.75, 0.25])]
     vectors = frame(spark, "hashtag STRING, vector ARRAY<FLOAT>", rows)
