@@ -261,6 +261,27 @@ def test_synonyms_find_each_other_when_thousands_of_tags_share_their_words(spark
     assert [similar[f"crowd{number:04d}"] for number in range(2100)] == ["crowd0001"] + ["crowd0000"] * 2099
 
 
+def test_a_synonym_is_found_behind_many_closer_tags_that_share_a_post(salting_spark):
+    cats, felines = ([f"{name}{number}" for number in range(8)] for name in ("cat", "feline"))
+    circles = [("purr whiskers paws", cats), ("purr whiskers tail", felines)]
+    rows = [{"text": text, "hashtags": list(pair)} for text, tags in circles for pair in combinations(tags, 2)]
+    found = hashtag_embeddings(posts(salting_spark, rows + [{"hashtags": ["mute"]}] * 100))
+    expected = [(tag, "feline0") for tag in cats] + [(tag, "cat0") for tag in felines] + [("mute", None)]
+    assert_rows(found.select("hashtag", "similar_hashtag"), expected)
+
+
+def test_every_tag_gets_the_closest_of_all_tags_it_never_meets(spark, any_dir):
+    tags, _, vectors, partners, similarities = zip(*rows_of(estimates.hashtag_embeddings(spark, any_dir)), strict=True)
+    places = {tag: place for place, tag in enumerate(tags)}
+    scores = np.array(vectors) @ np.array(vectors).T
+    for (listed,) in _exact(any_dir, "SELECT list_distinct(hashtags) FROM posts WHERE hashtags NOT NULL"):
+        together = [places[tag] for tag in listed]
+        scores[np.ix_(together, together)] = 0
+    best = pytest.approx(scores.max(axis=1), abs=1e-6)
+    assert [similarity or 0 for similarity in similarities] == best
+    assert [0 if tag is None else scores[place, places[tag]] for place, tag in enumerate(partners)] == best
+
+
 def test_the_tags_closest_to_one_tag(spark):
     rows = [("a", [1.0, 0.0]), ("b", [0.5, 0.5]), ("c", [0.0, 1.0]), ("d", [0.75, 0.25])]
     vectors = frame(spark, "hashtag STRING, vector ARRAY<FLOAT>", rows)
