@@ -1,12 +1,13 @@
 """Comparing Spark results with DuckDB's and with rows written out by hand."""
 
 import math
+from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("posts", "topic_posts", "raw_posts", "post_lines", "post_updates", "report_requests")
 
@@ -59,3 +60,13 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
         expected = connection.sql(sql).to_arrow_table()
     assert frame.columns == expected.column_names
     assert_rows(frame, _rows(expected))
+
+
+def shuffle_files(spark: SparkSession) -> dict[Path, int]:
+    """The shuffle files that a local session has on disk, with their sizes."""
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+        for path in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes

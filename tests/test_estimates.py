@@ -13,14 +13,16 @@ from tagtide.functions.text import terms
 from tagtide.learning.clusters import cluster_countries
 from tagtide.learning.embeddings import hashtag_embeddings, similar_hashtags
 from tagtide.learning.forecast import forecast_country_volume
+from tagtide.learning.neighbours import closest_strangers
 from tagtide.learning.probabilities import TopicProbabilityModel
 from tagtide.learning.suggestions import suggest_hashtags
 from tagtide.learning.text_topics import discover_text_topics
+from tagtide.plans.checkpoints import checkpoint
 from tagtide.queries import estimates
 from tagtide.queries import sql_parts as sql
 from tagtide.queries.inputs import table
 from tests.building import at, frame, posts, topic_posts
-from tests.comparing import assert_rows, duckdb_over, rows_of
+from tests.comparing import assert_rows, duckdb_over, rows_of, shuffle_files
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -282,6 +284,36 @@ def test_every_tag_gets_the_closest_of_all_tags_it_never_meets(spark, any_dir):
     assert [0 if tag is None else scores[place, places[tag]] for place, tag in enumerate(partners)] == best
 
 
+def test_small_blocks_give_the_same_synonyms_without_a_copy_of_the_vectors_for_each(spark, monkeypatch):
+    random, words = Random(5), [f"w{number}" for number in range(500)]
+    rows = [{"text": " ".join(random.sample(words, 12)), "hashtags": [f"a{n}", f"b{n}"]} for n in range(750)]
+    expected = rows_of(hashtag_embeddings(posts(spark, rows)).drop("vector"))
+
+    monkeypatch.setattr("tagtide.learning.embeddings.BLOCK_TAGS", 25)
+    monkeypatch.setattr("pyspark.RDD.cleanShuffleDependencies", lambda *_, **__: None)
+    before = shuffle_files(spark)
+    found = hashtag_embeddings(posts(spark, rows))
+    shuffled = sum(size for path, size in shuffle_files(spark).items() if path not in before)
+    assert shuffled / len(expected) < 3000
+    assert_rows(found.drop("vector"), expected)
+
+
+def test_vectors_that_differ_by_less_than_rounding_error_get_their_exact_partner(spark):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=128) + random.normal(scale=1e-3, size=(1500, 128))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(np.float64)
+    tags, scores = [f"t{number:04}" for number in range(1500)], (vectors @ vectors.T).astype(np.float32)
+    np.fill_diagonal(scores, 0)
+    barred = list(enumerate(scores.argmax(axis=1)))[::2]
+    for one, other in barred:
+        scores[one, other] = scores[other, one] = 0
+
+    stored = frame(spark, "hashtag STRING, vector ARRAY<FLOAT>", list(zip(tags, vectors.tolist(), strict=True)))
+    pairs = frame(spark, "hashtag STRING, partner STRING", [(tags[one], tags[other]) for one, other in barred])
+    expected = [(tag, tags[row.argmax()], float(row.max())) for tag, row in zip(tags, scores, strict=True)]
+    assert sorted(map(tuple, closest_strangers(checkpoint(stored), pairs, 1000).collect())) == expected
+
+
 def test_the_tags_closest_to_one_tag(spark):
     rows = [("a", [1.0, 0.0]), ("b", [0.5, 0.5]), ("c", [0.0, 1.0]), ("d", [0.75, 0.25])]
     vectors = frame(spark, "hashtag STRING, vector ARRAY<FLOAT>", rows)

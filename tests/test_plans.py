@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tagtide.classifier.model import WordModel
 from tagtide.classifier.scoring import predict_held_out, predict_rows
-from tagtide.plans.checkpoints import BROADCAST_LIMIT_SETTING, checkpoint, measure, shared_folder, write_table
+from tagtide.plans.checkpoints import (
+    BROADCAST_LIMIT_SETTING,
+    checkpoint,
+    checkpoint_and_free,
+    measure,
+    shared_folder,
+    write_table,
+)
 from tagtide.plans.joins import Lookups, lookup
 from tagtide.plans.matrix import BLOCK_WIDTH, WeightMatrix
 from tagtide.plans.ranking import number_rows, top_k, top_k_per_group
@@ -16,7 +23,7 @@ from tagtide.queries import classifier, hashtags, reports, storage
 from tagtide.queries.inputs import table
 from tagtide.sources.filesystem import Files
 from tests.building import frame
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, shuffle_files
 
 
 @pytest.fixture
@@ -44,6 +51,14 @@ def test_saved_results_are_measured(spark, save):
     assert save(rows.where("false")).rows == 0
 
 
+def test_a_checkpoint_can_free_the_shuffle_files_that_led_to_it(spark):
+    before = shuffle_files(spark)
+    saved = checkpoint_and_free(spark.range(100).groupBy(F.col("id") % 2).count(), total=F.sum("count"))
+    assert shuffle_files(spark).keys() <= before.keys()
+    assert (saved.rows, saved.metrics) == (2, {"total": 100})
+    assert_rows(saved.frame, [(0, 50), (1, 50)])
+
+
 def test_discarding_removes_the_written_table_and_nothing_else(spark):
     first = write_table(spark.range(10))
     second = write_table(first.frame.where("id < 2"))
