@@ -2,15 +2,18 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.functions.text import terms
 from tagtide.plans.checkpoints import checkpoint
+from tagtide.plans.rows import on_all_cores
 from tagtide.sources.filesystem import check_replaceable
 
 # The weights, one per topic and hashed feature, are broadcast. With more topics, more terms share a feature.
@@ -33,7 +36,8 @@ class TopicProbabilityModel:
         `penalty` is the precision of a normal prior on the weights, so it matters less the more posts there are.
         """
         check_replaceable(topic_posts.sparkSession, path, "{metadata,stages}")
-        examples = checkpoint(_with_terms(topic_posts.where(F.col("topic").isNotNull())).select("topic", "terms"))
+        labeled = on_all_cores(topic_posts.where(F.col("topic").isNotNull()))
+        examples = checkpoint(_with_terms(labeled).select("topic", "terms"))
         uses = examples.frame.select("topic", F.explode_outer("terms").alias("term"))
         topics, distinct_terms = uses.agg(F.approx_count_distinct("topic"), F.approx_count_distinct("term")).first()
         if not 0 < topics <= MAX_TOPICS:
@@ -58,11 +62,33 @@ class TopicProbabilityModel:
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add `predicted_topic` and the `probability` that it is right. Needs no shuffle."""
         topics, hashing, regression = self.stages.stages
-        scored = regression.transform(hashing.transform(_with_terms(posts)))
-        names = IndexToString(inputCol="prediction", outputCol="predicted_topic", labels=topics.labels)
-        return names.transform(scored).select(
-            *posts.columns, "predicted_topic", F.array_max(vector_to_array("probability")).alias("probability")
-        )
+        answer = _likeliest_topic(posts.sparkSession, regression, topics.labels)
+        return hashing.transform(_with_terms(posts)).select(*posts.columns, F.inline(F.array(answer)))
+
+
+def _likeliest_topic(spark: SparkSession, regression: LogisticRegressionModel, topics: list[str]) -> Column:
+    """(predicted_topic, probability) for a row's sparse `features`, from their weights alone.
+
+    The model's `transform` goes through all weights for every row whenever it has stored them as a sparse matrix.
+    """
+    # The intercept of an only topic is infinite.
+    model = regression.coefficientMatrix.toArray().copy(order="C"), np.nan_to_num(regression.interceptVector.toArray())
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("predicted_topic STRING, probability DOUBLE")
+    def likeliest(indices: pa.Array, values: pa.Array) -> pa.Array:
+        owners = pc.list_parent_indices(indices).to_numpy()
+        slots, counts = indices.flatten().to_numpy(), values.flatten().to_numpy()
+        labels, (best, log_total) = np.zeros(len(indices), np.int64), np.full((2, len(indices)), -np.inf)
+        for label, (weights, intercept) in enumerate(zip(*shared.value, strict=True)):
+            margin = intercept + np.bincount(owners, weights[slots] * counts, len(indices))
+            labels[margin > best] = label
+            best, log_total = np.maximum(best, margin), np.logaddexp(log_total, margin)
+        answers = [pa.array(topics).take(labels), np.exp(best - log_total)]
+        return pa.StructArray.from_arrays(answers, ["predicted_topic", "probability"])
+
+    features = F.unwrap_udt("features")
+    return likeliest(features["indices"], features["values"])
 
 
 def _with_terms(posts: DataFrame) -> DataFrame:

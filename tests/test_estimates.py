@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 from random import Random
+from time import perf_counter
 
 import numpy as np
 import pytest
@@ -93,6 +94,32 @@ def test_a_term_seen_once_counts_for_its_topic(spark, tmp_path):
     assert_rows(predictions.select("topic", "predicted_topic"), [("cats", "cats"), ("dogs", "dogs")])
 
 
+@pytest.mark.parametrize("topics", [1, 3])
+def test_learned_probabilities_are_those_of_the_saved_regression(spark, tmp_path, topics):
+    training = [{"topic": theme, "text": words} for theme, words in THEMES.items()][:topics]
+    model = TopicProbabilityModel.train(topic_posts(spark, [*training, training[0]]), str(tmp_path), iterations=5)
+    rows = posts(spark, [{"text": text} for text in ("soup rice", "rain wind paw", "unheard", None)])
+    scored = model.stages.transform(rows.withColumn("terms", terms("text"))).collect()
+    names = model.stages.stages[0].labels
+    expected = [(row.text, names[int(row.prediction)], float(max(row.probability))) for row in scored]
+    assert_rows(model.predict(rows).select("text", "predicted_topic", "probability"), expected)
+
+
+def test_a_large_vocabulary_does_not_slow_down_each_prediction(spark, tmp_path):
+    text = "concat_ws(' ', transform(sequence(id, id + 4), number -> concat('w', number))) AS text"
+    unlabeled = spark.range(0, 40_000, 1, 1).selectExpr(text, "'' AS user_description")
+
+    def seconds_to_predict(words: int) -> float:
+        training = [{"topic": f"t{n}", "text": " ".join(f"w{k}" for k in range(n, words, 20))} for n in range(20)]
+        model = TopicProbabilityModel.train(topic_posts(spark, training), str(tmp_path / str(words)), iterations=1)
+        predictions, start = model.predict(unlabeled), perf_counter()
+        assert_rows(predictions.agg(F.count_if(F.col("probability") > 0)), [(40_000,)])
+        return perf_counter() - start
+
+    with_few_words = seconds_to_predict(100)
+    assert seconds_to_predict(80_000) < 3 * with_few_words
+
+
 @pytest.mark.parametrize(
     "name", ["learned_topic_probabilities", "infer_missing_countries", "discover_text_topics", "hashtag_embeddings"]
 )
