@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.network.tag_sets import members, tag_sets
-from tagtide.plans.checkpoints import checkpoint
+from tagtide.plans.checkpoints import checkpoint, checkpoint_and_free
 from tagtide.plans.joins import Lookups, lookup
 
 _STEPS_PER_CHECKPOINT = 5
@@ -42,7 +42,7 @@ def hashtag_centrality(posts: DataFrame, damping: float = 0.85, tolerance: float
         for boost in islice(boosts, _STEPS_PER_CHECKPOINT):
             state = state.bounding(_step(by_node.join(state), damping, boost))
         residual = F.abs(F.col("score") - F.col("last_guess")) / (1 - damping) / (1 + rate * strength)
-        state = checkpoint(state.frame, residual=F.max(residual), lowest_rate=F.min(F.col("score") / strength))
+        state = checkpoint_and_free(state.frame, residual=F.max(residual), lowest_rate=F.min(F.col("score") / strength))
         if _is_within(tolerance, rate, **state.metrics):
             break
         rate = max(state.metrics["lowest_rate"], 0.0)

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +18,21 @@ class Lookups:
     A small table is broadcast and the rows stay where they are. A large one is joined through a shuffle.
     There, a key with over half the rows of an average task is split into parts of at most that size, and each
     part gets its own copy of the key's entries. The keys are counted on first need, before they are shuffled.
+
+    The limit for broadcasts holds for a whole series, so a loop does not collect its state again at every step.
     """
 
     def __init__(self, rows: DataFrame, keys: str | Sequence[str]):
         self._rows = rows
         self._keys = [keys] if isinstance(keys, str) else list(keys)
+        self._broadcast_bytes = 0
 
     def join(self, table: Measured, how: str = "inner", may_broadcast: bool = True) -> DataFrame:
         """Join the rows with a table. `how` is inner, left, left_semi or left_anti."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be a {how!r} join")
-        if may_broadcast and table.is_small:
+        if may_broadcast and replace(table, size=self._broadcast_bytes + table.size).is_small:
+            self._broadcast_bytes += table.size
             return self._rows.join(F.broadcast(table.frame), self._keys, how)
 
         salt = unused_name("_salt", self._rows, table.frame)

@@ -1,12 +1,15 @@
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
+from unittest.mock import patch
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tagtide.network.centrality import hashtag_centrality
 from tagtide.network.communities import hashtag_communities
 from tagtide.network.groups import connecting_pairs, hashtag_groups
 from tagtide.network.tag_sets import related_hashtags, tag_sets
+from tagtide.plans.checkpoints import BROADCAST_LIMIT_SETTING
 from tagtide.queries import networks
 from tagtide.queries.inputs import table
 from tests.building import tagged
@@ -49,6 +52,16 @@ def test_centrality_solves_the_pagerank_equation(spark, odd_dir):
     np.testing.assert_allclose([score for *_, score in found], exact, rtol=0.01)
 
 
+def test_centrality_gives_the_same_scores_without_broadcasting_them_at_every_step(spark):
+    lists = [["hub", f"leaf{number}"] for number in range(30)]
+    expected = rows_of(hashtag_centrality(tagged(spark, lists)))
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, 5000)
+    with patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        assert_rows(hashtag_centrality(tagged(session, lists)), expected)
+    assert broadcast.call_count <= 4
+
+
 def test_communities_separate_cliques_that_barely_touch(spark):
     cliques = [[f"{name}{number}" for number in range(4)] for name in "abc"]
     lists = cliques * 5 + [["a0", "b0"], ["b0", "c0"]] * 2 + [["a1", "newcomer", None], ["x", "y"], ["alone"], None]

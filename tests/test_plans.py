@@ -80,6 +80,13 @@ def test_the_measured_size_decides_on_a_broadcast(spark, plan_of):
         spark.conf.unset(BROADCAST_LIMIT_SETTING)
 
 
+def test_a_series_of_lookups_broadcasts_no_more_than_the_limit_in_all(spark, plan_of):
+    session = spark.newSession()
+    table, lookups = checkpoint(session.range(100)), Lookups(session.range(10), "id")
+    session.conf.set(BROADCAST_LIMIT_SETTING, 2 * table.size)
+    assert ["Broadcast" in plan_of(lookups.join(table)) for _ in range(4)] == [True, True, False, False]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(salting_spark, how):
     rows = salting_spark.range(0, 3000, 1, 4).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
